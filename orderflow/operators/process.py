@@ -121,3 +121,12 @@ def approx_cycle_time_quantiles(df: DataFrame, dim: str = "region",
     names = [f"p{int(round(p * 100))}_days" for p in probabilities]
     out = base.groupBy(dim).agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
     return out.select(dim, "orders", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def cycle_time_percentiles_by(df: DataFrame, dim: str = "region", probabilities=(0.5, 0.9),
+                              names=("p50_days", "p90_days")) -> DataFrame:
+    """Exact interpolated percentiles of cycle days per group, over rows with an invoice."""
+    from orderflow.operators.ranks import exact_percentiles
+    base = (valid_timeline(df).where(F.col(dim).isNotNull() & F.col("invoice_date").isNotNull())
+            .select(dim, micros_between("order_date", "invoice_date").alias("_us")))
+    return exact_percentiles(base, dim, "_us", probabilities, list(names), float(MICROS_PER_DAY))

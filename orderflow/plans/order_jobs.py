@@ -8,6 +8,7 @@ over the same tables; the test suite checks each job against its statement.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.operators import duplicates, process, quality, report, revenue
 from orderflow.sources.tables import read_table
@@ -506,3 +507,56 @@ UNION ALL SELECT 'Bad amount', bad_amount FROM q
 UNION ALL SELECT 'Bad dates', bad_dates FROM q
 UNION ALL SELECT 'Duplicate rows', duplicate_orders FROM d
 """
+
+
+def cycle_time_percentiles_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of cycle days per region."""
+    return process.cycle_time_percentiles_by(_orders(spark, tables_dir))
+
+
+CYCLE_TIME_PERCENTILES_BY_REGION_SQL = f"""
+SELECT region, count(*) AS orders,
+       quantile_cont({_us('order_date', 'invoice_date')} / 86400000000.0, 0.5) AS p50_days,
+       quantile_cont({_us('order_date', 'invoice_date')} / 86400000000.0, 0.9) AS p90_days
+FROM erp_orders WHERE region IS NOT NULL AND invoice_date IS NOT NULL AND {_VALID} GROUP BY region
+"""
+
+
+# --- the shared star-schema tables -------------------------------------------
+
+def lineitem_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Composite line-item keys seen on more than one row."""
+    li = read_table(spark, tables_dir, "lineitem")
+    return (duplicates.duplicate_key_count(li, ["l_orderkey", "l_linenumber"])
+            .withColumnRenamed("duplicate_orders", "duplicate_keys"))
+
+
+LINEITEM_DUPLICATE_KEYS_SQL = """
+SELECT count(*) AS duplicate_keys FROM (
+  SELECT l_orderkey, l_linenumber FROM lineitem GROUP BY ALL HAVING count(*) > 1)
+"""
+
+
+def lineitem_ship_before_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line items shipped before their order was placed."""
+    li = read_table(spark, tables_dir, "lineitem").select("l_orderkey", "l_shipdate")
+    o = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_orderdate")
+    joined = li.join(o, li.l_orderkey == o.o_orderkey)
+    return joined.agg(F.count_if(F.col("l_shipdate") < F.col("o_orderdate")).alias("bad_dates"))
+
+
+LINEITEM_SHIP_BEFORE_ORDER_SQL = """
+SELECT count(*) FILTER (WHERE l_shipdate < o_orderdate) AS bad_dates
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+"""
+
+
+def customer_nonpositive_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose account balance is zero or negative."""
+    c = read_table(spark, tables_dir, "customer")
+    return c.agg(F.count_if(F.col("c_acctbal") <= 0).alias("bad_balance"))
+
+
+CUSTOMER_NONPOSITIVE_BALANCE_SQL = """
+SELECT count(*) FILTER (WHERE c_acctbal <= 0) AS bad_balance FROM customer
+"""

@@ -165,3 +165,7 @@ SELECT step AS milestone, count(*) AS compared, count(*) FILTER (WHERE ok) AS ag
        count(*) FILTER (WHERE NOT ok) AS disagreeing
 FROM c GROUP BY step
 """
+
+
+# Copies of an event are identical, so distinct rows are distinct events.
+MILESTONE_EVENTS_DEDUP_SQL = "SELECT DISTINCT * FROM milestone_events"

@@ -99,8 +99,9 @@ def order_analysis_run(spark: SparkSession, tables_dir: str, fmt: str = "parquet
     """The whole job from the raw feed: parse, quarantine, document, report tables."""
     lines = read_table(spark, tables_dir, "order_feed")
     run = out_dir or job_dir(spark, "order_analysis_run")
-    orders = write_and_read(feed.parse_feed(lines).drop("feed_file", "line_no"), f"{run}/orders")
-    write_table(feed.quarantine_feed(lines), f"{run}/quarantine")
+    parsed, rejected = feed.split_feed(lines)
+    orders = write_and_read(parsed.drop("feed_file", "line_no"), f"{run}/orders")
+    write_table(rejected, f"{run}/quarantine")
     doc = write_dashboard_json(report.dashboard_document(orders), f"{run}/dashboard.json")
     write_report(orders, f"{run}/report", fmt).collect()
     mark_done(spark, run)

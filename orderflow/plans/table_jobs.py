@@ -45,8 +45,9 @@ def order_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Parse the raw CSV lines into typed rows; write them and the rejected lines as two tables."""
     lines = read_table(spark, tables_dir, "order_feed")
     run = out_dir or job_dir(spark, "order_feed_ingest")
-    rows = write_and_read(feed.parse_feed(lines), f"{run}/orders")
-    write_and_read(feed.quarantine_feed(lines), f"{run}/quarantine")
+    parsed, rejected = feed.split_feed(lines)
+    rows = write_and_read(parsed, f"{run}/orders")
+    write_and_read(rejected, f"{run}/quarantine")
     mark_done(spark, run)
     return rows
 

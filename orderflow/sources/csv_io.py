@@ -9,7 +9,7 @@ from orderflow.schema import ORDER_COLUMNS
 from orderflow.sources.feed import parse_feed, quarantine_feed
 
 # Rows per written file; bounds the text one reader task holds for one file.
-ROWS_PER_FILE = 200_000
+ROWS_PER_FILE = 50_000
 
 
 def write_orders_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> str:

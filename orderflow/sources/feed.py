@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA
+from orderflow.sources.tables import spread
 
 # One CSV field: a double-quoted text with doubled inner quotes, or bare text.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
@@ -65,7 +66,7 @@ def typed(col: str, text: Column) -> Column:
 
 
 def _lines(feed: DataFrame) -> DataFrame:
-    return feed.select("feed_file", "line_no", "line")
+    return spread(feed.select("feed_file", "line_no", "line"))
 
 
 def _headers(feed: DataFrame) -> DataFrame:
@@ -78,35 +79,44 @@ def _headers(feed: DataFrame) -> DataFrame:
 
 
 def classify_lines(feed: DataFrame) -> DataFrame:
-    """Data lines with their raw fields, field count and a reject reason (NULL if parsable)."""
+    """Data lines with their cell values, field count and a reject reason (NULL if parsable)."""
     data = _lines(feed).where(F.col("line_no") > 1)
     blank = F.col("line").rlike(r"^\s*$")
     fields = split_fields(F.col("line"))
     n = F.when(blank, F.lit(0)).otherwise(F.size(fields)).cast("long")
     reason = (F.when(blank, F.lit("empty"))
               .when(~well_formed(F.col("line")) | (n != F.lit(len(ORDER_COLUMNS))), F.lit("field_count")))
-    return data.select("feed_file", "line_no", "line", fields.alias("_fields"),
+    cells = F.transform(fields, lambda x: cell_value(x))
+    return data.select("feed_file", "line_no", "line", cells.alias("_cells"),
                        n.alias("fields"), reason.alias("reason"))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Typed order rows, one per parsable data line, keyed by ``(feed_file, line_no)``.
+    """Typed order rows, one per parsable data line, keyed by ``(feed_file, line_no)``."""
+    return split_feed(feed)[0]
+
+
+def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and quarantined lines from one classification of the lines.
 
     Lines are joined to their file's header row on ``feed_file``. The header
     side has one row per file; adaptive execution broadcasts it when its
     measured size is small and otherwise splits a hot file's partition.
     """
-    ok = classify_lines(feed).where(F.col("reason").isNull())
+    classified = classify_lines(feed)
+    ok = classified.where(F.col("reason").isNull())
     joined = ok.join(_headers(feed), "feed_file")
     cells = []
     for c in ORDER_COLUMNS:
         pos = F.col(f"_pos_{c}")
-        raw = F.when(pos > 0, F.element_at("_fields", F.greatest(pos, F.lit(1)).cast("int")))
-        cells.append(typed(c, cell_value(raw)).alias(c))
-    return joined.select("feed_file", "line_no", *cells)
+        text = F.when(pos > 0, F.element_at("_cells", F.greatest(pos, F.lit(1)).cast("int")))
+        cells.append(typed(c, text).alias(c))
+    rows = joined.select("feed_file", "line_no", *cells)
+    rejects = (classified.where(F.col("reason").isNotNull())
+               .select("feed_file", "line_no", "reason", "fields", "line"))
+    return rows, rejects
 
 
 def quarantine_feed(feed: DataFrame) -> DataFrame:
     """Data lines that cannot become order rows, with ``reason`` and the raw ``line``."""
-    return (classify_lines(feed).where(F.col("reason").isNotNull())
-            .select("feed_file", "line_no", "reason", "fields", "line"))
+    return split_feed(feed)[1]

@@ -51,3 +51,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer tasks.
+
+    Large tables already arrive in many splits and pass through untouched;
+    a table stored as one small file would otherwise run a CPU-heavy
+    narrow step (such as parsing text) in a single task. Such a small input
+    is checkpointed to the shared checkpoint folder after the round-robin:
+    otherwise Catalyst pushes later filters back below the exchange, into
+    the single scan task.
+    """
+    sc = df.sparkSession.sparkContext
+    cores = sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
+    return df.repartition(cores).checkpoint(eager=True)

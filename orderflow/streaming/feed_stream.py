@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.schema import FEED_SCHEMA, ORDER_SCHEMA
-from orderflow.sources.feed import parse_feed, quarantine_feed
+from orderflow.sources.feed import split_feed
 from orderflow.sources.tables import job_dir
 from orderflow.streaming.batches import append_batch, is_committed, read_batches
 
@@ -46,8 +46,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     done = read_batches(spark, f"{root}/done", DONE_SCHEMA).select("feed_file")
     fresh = batch.join(done, "feed_file", "left_anti").persist()
     try:
-        append_batch(parse_feed(fresh), f"{root}/orders", batch_id)
-        append_batch(quarantine_feed(fresh), f"{root}/quarantine", batch_id)
+        parsed, rejected = split_feed(fresh)
+        append_batch(parsed, f"{root}/orders", batch_id)
+        append_batch(rejected, f"{root}/quarantine", batch_id)
         files = fresh.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
         append_batch(files, f"{root}/done", batch_id)
     finally:

@@ -23,8 +23,9 @@ from orderflow.sources.tables import spread
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 # A line whose quoting is well formed from start to end.
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
-# Each field together with the comma before it; quoted fields may hold commas.
-_TOKEN = r',("(?:[^"]|"")*"|[^,]*)'
+# Each field together with the comma before it; quoted fields may hold commas,
+# and a quote that never closes takes the rest of the line as one field.
+_TOKEN = r',("(?:[^"]|"")*(?:"|$)|[^,]*)'
 # Unquoted cells that stand for a missing value (case-sensitive).
 NULL_TOKENS = ["", "NA", "N/A", "null"]
 # Accepted date layouts: a bare date, or date and time separated by a space or 'T'.

@@ -185,3 +185,35 @@ def column_null_profile(df: DataFrame) -> DataFrame:
         F.coalesce("empties", F.lit(0)).cast("long").alias("empties"),
         F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
     )
+
+
+def amount_mismatch_rows(df: DataFrame, key: str = "order_id") -> DataFrame:
+    """Rows whose booked amount differs from quantity times unit price, with the kind of error.
+
+    ``kind`` is ``sign`` when the amount is the negated product, ``zeroed`` when
+    it is zero but the product is not, and ``other`` for any other difference.
+    Rows missing any of the three values are not compared.
+    """
+    expected = (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(38,2)")
+    amount = F.col("amount").cast("decimal(38,2)")
+    kind = (F.when((amount == -expected) & (expected != 0), F.lit("sign"))
+            .when((amount == 0) & (expected != 0), F.lit("zeroed"))
+            .otherwise(F.lit("other")))
+    return (df.where(amount != expected)
+            .select(key, "source_system", "quantity", "unit_price", "amount",
+                    expected.alias("expected_amount"), (amount - expected).alias("difference"),
+                    kind.alias("kind")))
+
+
+def key_space_collisions(df: DataFrame, key: str = "order_id") -> DataFrame:
+    """Keys that differ exactly but are the same once surrounding spaces are trimmed.
+
+    Keys are first counted per raw value, so the second grouping sees one
+    row per spelling of a key; the variant list holds a key's spellings only.
+    """
+    per_raw = (df.where(F.col(key).isNotNull())
+               .groupBy(F.col(key).alias("raw")).agg(F.count(F.lit(1)).alias("n")))
+    return (per_raw.groupBy(F.trim("raw").alias("trimmed_key"))
+            .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"),
+                 F.array_sort(F.collect_list("raw")).alias("spellings"))
+            .where(F.col("variants") > 1))

@@ -560,3 +560,32 @@ def customer_nonpositive_balance(spark: SparkSession, tables_dir: str) -> DataFr
 CUSTOMER_NONPOSITIVE_BALANCE_SQL = """
 SELECT count(*) FILTER (WHERE c_acctbal <= 0) AS bad_balance FROM customer
 """
+
+
+# --- further diagnosis ---------------------------------------------------------
+
+def amount_mismatch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose amount is not quantity times unit price, with the kind of error."""
+    return quality.amount_mismatch_rows(_orders(spark, tables_dir))
+
+
+AMOUNT_MISMATCH_ROWS_SQL = """
+WITH e AS (SELECT *, (quantity * unit_price)::DECIMAL(38,2) AS expected_amount FROM erp_orders)
+SELECT order_id, source_system, quantity, unit_price, amount, expected_amount,
+       (amount::DECIMAL(38,2) - expected_amount) AS difference,
+       CASE WHEN amount = -expected_amount AND expected_amount <> 0 THEN 'sign'
+            WHEN amount = 0 AND expected_amount <> 0 THEN 'zeroed' ELSE 'other' END AS kind
+FROM e WHERE amount <> expected_amount
+"""
+
+
+def key_space_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order keys that collide once surrounding spaces are trimmed."""
+    return quality.key_space_collisions(_orders(spark, tables_dir))
+
+
+KEY_SPACE_COLLISIONS_SQL = """
+SELECT trim(raw) AS trimmed_key, count(*) AS variants, sum(n)::BIGINT AS rows, list_sort(list(raw)) AS spellings
+FROM (SELECT order_id AS raw, count(*) AS n FROM erp_orders WHERE order_id IS NOT NULL GROUP BY order_id)
+GROUP BY trim(raw) HAVING count(*) > 1
+"""

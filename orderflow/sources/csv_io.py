@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.schema import ORDER_COLUMNS
 from orderflow.sources.feed import parse_feed, quarantine_feed
 
-# Rows per written file; bounds the text one reader task holds for one file.
+# Rows per written file; keeps the export in many moderate files.
 ROWS_PER_FILE = 50_000
 
 
@@ -31,16 +31,28 @@ def write_orders_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FIL
 def csv_folder_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every physical line of the CSV files in ``path`` as ``(feed_file, line_no, received_at, line)``.
 
-    Each file is read as one text value and split into numbered lines, so
-    every file keeps its own header; files are bounded by ``rows_per_file``.
+    Files are read line by line in Spark's ordinary splits, so a large file
+    is parsed by many tasks. Line numbers are assigned in two passes, as
+    ``RDD.zipWithIndex`` does: a split's lines come out of its scan task in
+    file order with consecutive row ids, so a small per-split summary (first
+    row id and line count) gives each split its offset within the file.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("feed_file"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-                     F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n").alias("lines")))
-    return files.select("feed_file", "received_at",
-                        F.posexplode("lines").alias("pos", "line")).select(
-        "feed_file", (F.col("pos") + 1).cast("long").alias("line_no"), "received_at", "line")
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("feed_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"))
+    earlier = Window.partitionBy("feed_file").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = (raw.groupBy("feed_file", "_block")
+              .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .select("feed_file", "_block", "_first",
+                      F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    return raw.join(splits, ["feed_file", "_block"]).select(
+        "feed_file",
+        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long").alias("line_no"),
+        "received_at", "line")
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:

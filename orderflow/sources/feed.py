@@ -20,31 +20,41 @@ from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderflow.sources.tables import spread
 
 # One CSV field: a double-quoted text with doubled inner quotes, or bare text.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# The quantifiers are possessive: inside quotes a character either is or is
+# not a quote, so giving back characters never finds another match, and the
+# possessive form keeps the Java regex engine from backtracking on long lines.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 # A line whose quoting is well formed from start to end.
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
+_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # Each field together with the comma before it; quoted fields may hold commas,
 # and a quote that never closes takes the rest of the line as one field.
-_TOKEN = r',("(?:[^"]|"")*(?:"|$)|[^,]*)'
+_TOKEN = r',("(?:[^"]++|"")*+(?:"|$)|[^,]*+)'
 # Unquoted cells that stand for a missing value (case-sensitive).
 NULL_TOKENS = ["", "NA", "N/A", "null"]
 # Accepted date layouts: a bare date, or date and time separated by a space or 'T'.
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
 _BOM = "﻿"
+# Most files whose header rows are broadcast to the line-parsing tasks: one
+# small row per file, so this bounds the broadcast to a few tens of MB.
+# Beyond it the lines shuffle on ``feed_file`` and adaptive execution splits
+# the partition of a hot file.
+BROADCAST_FILES = 100_000
 
 
 def split_fields(line: Column) -> Column:
     """Raw fields of a CSV line, quotes still on: ``array<string>``.
 
-    A comma is put in front of the line so every field, the first included,
-    is matched together with the comma before it; no match is ever empty.
+    A line without any quote is split on its commas directly. Otherwise a
+    comma is put in front of the line so every field, the first included, is
+    matched together with the comma before it; no match is ever empty.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_TOKEN), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_TOKEN), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def well_formed(line: Column) -> Column:
     """True when every quote in the line opens and closes a field."""
-    return line.rlike(_WELL_FORMED)
+    return ~line.contains('"') | line.rlike(_WELL_FORMED)
 
 
 def cell_value(raw: Column) -> Column:
@@ -81,7 +91,11 @@ def _headers(feed: DataFrame) -> DataFrame:
 
 def classify_lines(feed: DataFrame) -> DataFrame:
     """Data lines with their cell values, field count and a reject reason (NULL if parsable)."""
-    data = _lines(feed).where(F.col("line_no") > 1)
+    return _classify(_lines(feed))
+
+
+def _classify(lines: DataFrame) -> DataFrame:
+    data = lines.where(F.col("line_no") > 1)
     blank = F.col("line").rlike(r"^\s*$")
     fields = split_fields(F.col("line"))
     n = F.when(blank, F.lit(0)).otherwise(F.size(fields)).cast("long")
@@ -101,12 +115,16 @@ def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed rows and quarantined lines from one classification of the lines.
 
     Lines are joined to their file's header row on ``feed_file``. The header
-    side has one row per file; adaptive execution broadcasts it when its
-    measured size is small and otherwise splits a hot file's partition.
+    side has one row per file; it is counted first and broadcast when it
+    holds at most ``BROADCAST_FILES`` rows, so the data lines never move.
     """
-    classified = classify_lines(feed)
+    lines = _lines(feed)
+    classified = _classify(lines)
     ok = classified.where(F.col("reason").isNull())
-    joined = ok.join(_headers(feed), "feed_file")
+    headers = _headers(lines)
+    if headers.count() <= BROADCAST_FILES:
+        headers = F.broadcast(headers)
+    joined = ok.join(headers, "feed_file")
     cells = []
     for c in ORDER_COLUMNS:
         pos = F.col(f"_pos_{c}")

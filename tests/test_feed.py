@@ -167,3 +167,27 @@ def test_csv_round_trip(spark):
 def F_lit(value):
     from pyspark.sql import functions as F
     return F.lit(value)
+
+
+def test_csv_lines_numbered_across_splits(spark):
+    # Made-up files: one large enough to be cut into many splits, one tiny, one with CRLF endings.
+    folder = tempfile.mkdtemp(prefix="orderflow-lines-")
+    texts = {
+        "big.csv": "h1,h2\n" + "".join(f"{i},row {i} {'x' * (i % 37)}\n" for i in range(3000)),
+        "small.csv": "h1,h2\n1,a\n\n2,b\n",
+        "crlf.csv": "h1,h2\r\n1,a\r\n2,b\r\n",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = csv_io.csv_folder_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() > 1
+        got = sorted((r.feed_file.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted((name, i + 1, line) for name, text in texts.items()
+                  for i, line in enumerate(text.replace("\r\n", "\n").split("\n")[:-1]))
+    assert got == want

@@ -30,16 +30,26 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
         df.write.mode("append").parquet(batch_path(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All committed batches of ``table`` with their ``batch_id``; empty if none yet."""
+def committed_folders(spark: SparkSession, table: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``table`` starting with ``prefix`` whose write committed."""
     if not path_exists(spark, table):
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
+        return []
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(root)
-            if s.isDirectory() and s.getPath().getName().startswith("batch_id=")
+    return [s.getPath().getName() for s in fs.listStatus(root)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)
             and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+
+
+def committed_batches(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the committed batches of ``table``, in no particular order."""
+    return [int(name.split("=", 1)[1]) for name in committed_folders(spark, table, "batch_id=")]
+
+
+def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
+    """All committed batches of ``table`` with their ``batch_id``; empty if none yet."""
+    done = committed_batches(spark, table)
     if not done:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
     # Partition discovery reads batch_id from the folder names; the filter

@@ -8,10 +8,20 @@ and appends those rows, or a tombstone for a key with no rows left, as a new
 batch of the state table. The current order table is the base table with
 each touched key replaced by its newest state batch; it equals the batch
 merge of all changes, however the stream was split, stopped or restarted.
+
+The state table grows with every micro-batch, so :func:`compact_orders`
+writes the current table as a snapshot covering every committed batch so
+far. Readers start from the newest complete snapshot and apply only the
+batches after it, so reading stays proportional to the table plus the
+recent changes rather than the whole history. A snapshot goes to a new
+folder of its own and commits with ``_SUCCESS``; older snapshots and
+batches are left in place.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +29,8 @@ from pyspark.sql import types as T
 from orderflow.operators.changes import merge_changes
 from orderflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from orderflow.sources.tables import job_dir, read_table
-from orderflow.streaming.batches import append_batch, is_committed, read_batches
+from orderflow.streaming.batches import (append_batch, committed_batches, committed_folders,
+                                         is_committed, read_batches)
 
 STATE_SCHEMA = T.StructType([*ORDER_SCHEMA.fields, T.StructField("_key", T.StringType()),
                              T.StructField("_tombstone", T.BooleanType())])
@@ -56,15 +67,64 @@ def merge_stream(changes: DataFrame, base: DataFrame, root: str, checkpoint: str
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def current_orders(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
-    """The order table now: untouched base rows plus each touched key's newest state."""
+def _snapshot_of(name: str) -> int:
+    """The last state batch a snapshot folder ``upto=<batch>-<tag>`` covers."""
+    return int(name.split("=", 1)[1].split("-", 1)[0])
+
+
+def newest_snapshot(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    """Path and last covered batch of the newest complete snapshot under ``root``, if any."""
+    names = committed_folders(spark, f"{root}/snapshot", "upto=")
+    if not names:
+        return None
+    name = max(names, key=_snapshot_of)
+    return f"{root}/snapshot/{name}", _snapshot_of(name)
+
+
+def _orders_upto(spark: SparkSession, base: DataFrame, root: str, upto: int | None = None) -> DataFrame:
+    """The order table after every committed state batch up to ``upto`` (all when None).
+
+    Untouched rows come from the newest snapshot when there is one (with the
+    state batches after it), else from ``base`` with every state batch.
+    """
     state = read_batches(spark, f"{root}/state", STATE_SCHEMA)
+    if upto is not None:
+        state = state.where(F.col("batch_id") <= upto)
+    snap = newest_snapshot(spark, root)
+    start = base
+    if snap is not None:
+        start = spark.read.schema(ORDER_SCHEMA).parquet(snap[0])
+        state = state.where(F.col("batch_id") > snap[1])
     newest = state.groupBy("_key").agg(F.max("batch_id").alias("batch_id"))
     current = state.join(newest, ["_key", "batch_id"], "left_semi").where(~F.col("_tombstone"))
-    untouched = base.join(newest.select(F.col("_key").alias("order_id")), "order_id", "left_anti")
+    untouched = start.join(newest.select(F.col("_key").alias("order_id")), "order_id", "left_anti")
     return untouched.select(*ORDER_COLUMNS).unionByName(current.select(*ORDER_COLUMNS))
 
 
+def current_orders(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
+    """The order table now: untouched rows plus each touched key's newest state."""
+    return _orders_upto(spark, base, root)
+
+
+def compact_orders(spark: SparkSession, base: DataFrame, root: str) -> str | None:
+    """Write the current order table as a snapshot of every committed state batch.
+
+    Returns the snapshot's path, or None while no batch has committed. Safe
+    to run beside the stream: batches committed after the listing are not
+    covered, and readers apply them on top of the snapshot.
+    """
+    done = committed_batches(spark, f"{root}/state")
+    if not done:
+        return None
+    upto = max(done)
+    snap = newest_snapshot(spark, root)
+    if snap is not None and snap[1] >= upto:
+        return snap[0]
+    path = f"{root}/snapshot/upto={upto}-{uuid.uuid4().hex}"
+    _orders_upto(spark, base, root, upto).write.mode("errorifexists").parquet(path)
+    return path
+
+
 def order_changes_stream_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The order table after streaming all change records onto it."""
     run = out_dir or job_dir(spark, "order_changes_stream_merge")

@@ -119,3 +119,33 @@ def test_change_stream_survives_restart(spark):
     _run(changes_stream.merge_stream(stream(), orders, f"{work}/tables", f"{work}/ckpt"))
     got = changes_stream.current_orders(spark, orders, f"{work}/tables")
     assert rows_of(got) == rows_of(ch.merge_changes(orders, changes))
+
+
+def test_compacted_change_stream_matches_batch_merge(spark):
+    tables_dir = os.path.join(tables_root(), "sf0.001")
+    orders = read_table(spark, tables_dir, "erp_orders")
+    changes = read_table(spark, tables_dir, "order_changes")
+    parts = _chunks(changes.toPandas(), 4)
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    root = f"{work}/tables"
+    def stream():
+        return changes_stream.read_change_stream(spark, land, files_per_batch=1)
+    assert changes_stream.compact_orders(spark, orders, root) is None
+    for n in (0, 1):
+        _drop(parts[n], land, f"c{n}", CHANGE_SCHEMA)
+    _run(changes_stream.merge_stream(stream(), orders, root, f"{work}/ckpt"))
+    first = changes_stream.compact_orders(spark, orders, root)
+    assert first is not None
+    assert changes_stream.compact_orders(spark, orders, root) == first
+    seen = spark.read.schema(CHANGE_SCHEMA).parquet(land)
+    assert rows_of(changes_stream.current_orders(spark, orders, root)) == rows_of(ch.merge_changes(orders, seen))
+    # Later batches land on top of the snapshot, before and after the next compaction.
+    for n in (2, 3):
+        _drop(parts[n], land, f"c{n}", CHANGE_SCHEMA)
+    _drop(parts[0].head(10), land, "c9_redelivered", CHANGE_SCHEMA)
+    _run(changes_stream.merge_stream(stream(), orders, root, f"{work}/ckpt"))
+    expected = rows_of(ch.merge_changes(orders, changes))
+    assert rows_of(changes_stream.current_orders(spark, orders, root)) == expected
+    second = changes_stream.compact_orders(spark, orders, root)
+    assert second != first
+    assert rows_of(changes_stream.current_orders(spark, orders, root)) == expected

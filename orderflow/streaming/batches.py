@@ -9,6 +9,8 @@ batches, so every change is applied exactly once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,3 +58,60 @@ def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
     # prunes folders of batches that never committed.
     with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     return spark.read.schema(with_batch).parquet(table).where(F.col("batch_id").isin(done))
+
+
+def _snapshot_root(table: str) -> str:
+    return f"{table.rstrip('/')}_snapshot"
+
+
+def _covered(name: str) -> int:
+    """The last batch a snapshot folder ``upto=<batch>-<tag>`` covers."""
+    return int(name.split("=", 1)[1].split("-", 1)[0])
+
+
+def newest_keyed_snapshot(spark: SparkSession, table: str) -> tuple[str, int] | None:
+    """Path and last covered batch of the newest complete snapshot of ``table``, if any."""
+    names = committed_folders(spark, _snapshot_root(table), "upto=")
+    if not names:
+        return None
+    name = max(names, key=_covered)
+    return f"{_snapshot_root(table)}/{name}", _covered(name)
+
+
+def read_keyed(spark: SparkSession, table: str, schema) -> DataFrame:
+    """Rows of a keyed batch table with their ``batch_id``: the newest snapshot plus later batches.
+
+    A reader that keeps each key's row of the highest ``batch_id`` gets the
+    same answer with or without a snapshot, since a snapshot holds each
+    key's newest row with the batch it came from.
+    """
+    rows = read_batches(spark, table, schema)
+    snap = newest_keyed_snapshot(spark, table)
+    if snap is None:
+        return rows
+    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    kept = spark.read.schema(with_batch).parquet(snap[0])
+    return kept.unionByName(rows.where(F.col("batch_id") > snap[1]))
+
+
+def compact_keyed(spark: SparkSession, table: str, schema, keys: list[str]) -> str | None:
+    """Write each key's newest row over the committed batches of ``table`` as a snapshot.
+
+    The snapshot goes to a new folder beside the table and commits with
+    ``_SUCCESS``; nothing is deleted. Returns its path, or None while no
+    batch has committed. Batches committed after the listing stay outside
+    the snapshot and are read on top of it.
+    """
+    done = committed_batches(spark, table)
+    if not done:
+        return None
+    upto = max(done)
+    snap = newest_keyed_snapshot(spark, table)
+    if snap is not None and snap[1] >= upto:
+        return snap[0]
+    rows = read_keyed(spark, table, schema).where(F.col("batch_id") <= upto)
+    values = [c for c in schema.names if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_r"))
+    path = f"{_snapshot_root(table)}/upto={upto}-{uuid.uuid4().hex}"
+    newest.select(*keys, "_r.*").write.mode("errorifexists").parquet(path)
+    return path

@@ -20,7 +20,7 @@ from orderflow.functions.rules import normalise_label
 from orderflow.operators.events import TIMELINE_COLUMNS, _latest, known_events
 from orderflow.schema import EVENT_MILESTONES, EVENT_SCHEMA
 from orderflow.sources.tables import job_dir
-from orderflow.streaming.batches import append_batch, read_batches
+from orderflow.streaming.batches import append_batch, compact_keyed, read_keyed
 
 
 def read_event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -90,11 +90,16 @@ def timeline_stream(events: DataFrame, table: str, checkpoint: str):
 
 def current_timelines(spark: SparkSession, table: str) -> DataFrame:
     """The newest timeline row of every order in a table kept by :func:`timeline_stream`."""
-    rows = read_batches(spark, table, TIMELINE_SCHEMA)
+    rows = read_keyed(spark, table, TIMELINE_SCHEMA)
     newest = rows.groupBy("order_id").agg(F.max_by(F.struct(*TIMELINE_SCHEMA.names[1:]), "batch_id").alias("t"))
     return newest.select("order_id", "t.*")
 
 
+def compact_timelines(spark: SparkSession, table: str) -> str | None:
+    """Snapshot the newest timeline row of every order in ``table``; see :func:`compact_keyed`."""
+    return compact_keyed(spark, table, TIMELINE_SCHEMA, ["order_id"])
+
+
 def event_order_timelines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One timeline row per order, folded from the event stream."""
     run = out_dir or job_dir(spark, "event_order_timelines")
@@ -133,12 +138,17 @@ def hourly_stream(events: DataFrame, table: str, checkpoint: str):
 
 def current_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """Distinct events and orders per hour window and milestone from :func:`hourly_stream`'s table."""
-    rows = read_batches(spark, table, HOURLY_SCHEMA)
+    rows = read_keyed(spark, table, HOURLY_SCHEMA)
     newest = rows.groupBy("window_start", "milestone", "order_id").agg(F.max_by("events", "batch_id").alias("n"))
     return newest.groupBy("window_start", "milestone").agg(
         F.sum("n").cast("long").alias("events"), F.count(F.lit(1)).alias("orders"))
 
 
+def compact_hourly_counts(spark: SparkSession, table: str) -> str | None:
+    """Snapshot the newest count of every hour, milestone and order in ``table``."""
+    return compact_keyed(spark, table, HOURLY_SCHEMA, ["window_start", "milestone", "order_id"])
+
+
 def hourly_milestone_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Events and orders per event-time hour and milestone, late events included."""
     run = out_dir or job_dir(spark, "hourly_milestone_counts")

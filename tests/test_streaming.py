@@ -149,3 +149,38 @@ def test_compacted_change_stream_matches_batch_merge(spark):
     second = changes_stream.compact_orders(spark, orders, root)
     assert second != first
     assert rows_of(changes_stream.current_orders(spark, orders, root)) == expected
+
+
+def test_compacted_event_tables_match_batch_results(spark):
+    events = _events(spark)
+    parts = _chunks(events.toPandas(), 4)
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    def stream():
+        return event_streams.read_event_stream(spark, land, files_per_batch=1)
+    def run_both():
+        _run(event_streams.timeline_stream(stream(), f"{work}/tl", f"{work}/c2"))
+        _run(event_streams.hourly_stream(stream(), f"{work}/hr", f"{work}/c3"))
+    assert event_streams.compact_timelines(spark, f"{work}/tl") is None
+    for i in (0, 1):
+        _drop(parts[i], land, f"p{i}", EVENT_SCHEMA)
+    run_both()
+    seen = spark.read.schema(EVENT_SCHEMA).parquet(land)
+    first = event_streams.compact_timelines(spark, f"{work}/tl")
+    assert event_streams.compact_timelines(spark, f"{work}/tl") == first
+    event_streams.compact_hourly_counts(spark, f"{work}/hr")
+    assert rows_of(event_streams.current_timelines(spark, f"{work}/tl")) == rows_of(ev.order_timelines(seen))
+    assert rows_of(event_streams.current_hourly_counts(spark, f"{work}/hr")) == \
+        rows_of(ev.hourly_milestone_counts(seen))
+    # Later events update orders and windows already in the snapshots.
+    for i in (2, 3):
+        _drop(parts[i], land, f"p{i}", EVENT_SCHEMA)
+    _drop(parts[1].head(30), land, "p9_redelivered", EVENT_SCHEMA)  # copies sent again later
+    run_both()
+    for compact in (False, True):
+        if compact:
+            assert event_streams.compact_timelines(spark, f"{work}/tl") != first
+            event_streams.compact_hourly_counts(spark, f"{work}/hr")
+        assert rows_of(event_streams.current_timelines(spark, f"{work}/tl")) == \
+            rows_of(ev.order_timelines(events))
+        assert rows_of(event_streams.current_hourly_counts(spark, f"{work}/hr")) == \
+            rows_of(ev.hourly_milestone_counts(events))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderflow.llm import licenses, line_rules
-from orderflow.sources.tables import read_table
+from orderflow.llm import licenses, line_index, line_rules, mixing, packing
+from orderflow.llm import text as tx
+from orderflow.sources.tables import job_dir, read_table
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,3 +19,26 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences and known licence sentences of every document."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that at least five share, as counts and a hash of what is left."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cleaned = line_index.LineIndex(spark).add(docs).clean(docs)
+    return cleaned.select("doc_id", "n_lines", "n_dropped",
+                          F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words to take of every document so that the sources meet their target weights."""
+    docs = read_table(spark, tables_dir, "documents")
+    path = job_dir(spark, "source_mix")
+    docs.select("doc_id", "source", tx.count_words(F.col("text")).alias("size")).write.parquet(path)
+    mixed = mixing.mix_documents(spark.read.parquet(path))
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 2,048."""
+    return packing.pack(read_table(spark, tables_dir, "documents"))

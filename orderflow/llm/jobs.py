@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import licenses, line_index, line_rules, mixing, packing
+from orderflow.llm import licenses, line_index, line_rules, mixing, near_duplicates, packing, top_vectors
 from orderflow.llm import text as tx
 from orderflow.sources.tables import job_dir, read_table
 
@@ -42,3 +42,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2,048."""
     return packing.pack(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding with all others."""
+    table = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = table.where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x * 256).cast("double")).alias("vector"))
+    return top_vectors.top_vectors(vectors, vectors.where("vec_id % 50 = 0"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import licenses, line_index, line_rules, mixing, near_duplicates, packing, top_vectors
+from orderflow.llm import licenses, line_index, line_rules, mixing, near_duplicates, packing, quality_model, top_vectors
 from orderflow.llm import text as tx
 from orderflow.sources.tables import job_dir, read_table
 
@@ -56,3 +56,8 @@ def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table.where(finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x * 256).cast("double")).alias("vector"))
     return top_vectors.top_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score and verdict of the label-free classifier for every document."""
+    return quality_model.score_quality(read_table(spark, tables_dir, "documents"))

@@ -151,11 +151,12 @@ def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.nda
         yield batch.column(0).slice(lo, hi - lo), data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
 
 
-def score_quality(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def score_quality(docs: DataFrame, min_score: float = 0.25) -> DataFrame:
     """``doc_id, weak_label, score, kept`` for every document.
 
     ``weak_label`` is the probability of being good by the votes, ``score`` that by the
-    trained scorer, and ``kept`` says whether the score reaches ``min_score``. The accuracies
+    trained scorer. ``kept`` is false only for a score below ``min_score``: by default the scorer
+    must hold a text three times as likely to be bad, so one without any vote stays. The accuracies
     come from the votes of all documents; the scorer is fitted on those 8,192 whose ids have
     the smallest hashes. A null or empty text is bad: it scores 0. Repeated rows score
     alike; an empty table gives no rows. Columns besides ``doc_id`` and ``text`` are left out.

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import licenses, line_index, line_rules, mixing, near_duplicates, packing, quality_model, top_vectors
+from orderflow.llm import (
+    licenses, line_index, line_rules, mixing, near_duplicates, packing, quality_model, repeated_bytes,
+    repeated_phrases, top_vectors,
+)
 from orderflow.llm import text as tx
 from orderflow.sources.tables import job_dir, read_table
 
@@ -61,3 +64,16 @@ def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and verdict of the label-free classifier for every document."""
     return quality_model.score_quality(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without 200-byte strings found twice, as counts and a hash of what is left."""
+    left = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_phrase_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without 13-word phrases of earlier ones, as counts and a hash of what is left."""
+    left = repeated_phrases.remove_repeated_phrases(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

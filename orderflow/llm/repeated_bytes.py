@@ -110,7 +110,8 @@ def repeated_ranges(suffixes: Suffixes, group: np.ndarray, start: np.ndarray, fi
     known = np.flatnonzero(repeated)
     rows = [(known, first[known], last[known])]
     item, a, b, done = np.arange(len(group)), first, last, repeated
-    step = 1 << int((last - first).max(initial=0)).bit_length()
+    # No more windows to a block than all still share a byte.
+    step = 1 << min(int((last - first).max(initial=0)).bit_length(), size.bit_length() - 1)
     while step and len(item):
         pieces = b // step - a // step + 1
         item, done, whole_a, whole_b = (np.repeat(x, pieces) for x in (item, done, a, b))

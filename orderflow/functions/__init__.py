@@ -1,18 +0,0 @@
-"""Column expressions shared by the operators: durations, rules, hashing, rounding."""
-
-from orderflow.functions.dates import (
-    add_days, day_floor, days_between, hour_floor, micros_between, month_start,
-)
-from orderflow.functions.hashing import key_hash, sample_hit, shuffle_hash
-from orderflow.functions.rounding import mean_days, round_ratio
-from orderflow.functions.rules import (
-    DEFAULT_RULES, is_missing, is_non_positive, is_out_of_order, normalise_label,
-    rule_hits,
-)
-
-__all__ = [
-    "add_days", "day_floor", "days_between", "hour_floor", "micros_between", "month_start",
-    "key_hash", "sample_hit", "shuffle_hash", "mean_days", "round_ratio",
-    "DEFAULT_RULES", "is_missing", "is_non_positive", "is_out_of_order",
-    "normalise_label", "rule_hits",
-]

@@ -52,7 +52,15 @@ def broken_rules(rules: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules.items()]))
 
 
+#: Every character that counts as white space, no-break and wide spaces included.
+WHITE_SPACE = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
+
+
+def trimmed(c: Column | str) -> Column:
+    """Text without the white space around it."""
+    return F.trim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
+
+
 def normalise_label(c: Column | str) -> Column:
-    """A milestone label trimmed of surrounding spaces and lower-cased."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col))
+    """A milestone label without the white space around it, lower-cased."""
+    return F.lower(trimmed(c))

@@ -38,36 +38,42 @@ def step_measures(steps=STEPS, total: tuple[str, str] | None = ("order_date", "i
     return out
 
 
-def step_durations(df: DataFrame, steps=STEPS, total=("order_date", "invoice_date")) -> DataFrame:
+#: The two milestones that a valid timeline has in order, by default ordering and shipping.
+TIMELINE = ("order_date", "ship_date")
+
+
+def step_durations(df: DataFrame, steps=STEPS, total=("order_date", "invoice_date"), timeline=TIMELINE) -> DataFrame:
     """Mean days of each step and of the whole cycle over rows with a valid timeline."""
-    return valid_timeline(df).agg(*step_measures(steps, total))
+    return valid_timeline(df, *timeline).agg(*step_measures(steps, total))
 
 
-def step_durations_long(df: DataFrame, steps=STEPS) -> DataFrame:
-    """The step means as labelled rows in process order, for charting."""
-    wide = valid_timeline(df).agg(*step_measures(steps, None))
-    pairs = ", ".join(f"'{STEP_LABELS[name]}', `{name}`" for name, _, _ in steps)
+def step_durations_long(df: DataFrame, steps=STEPS, labels: dict[str, str] = STEP_LABELS,
+                        timeline=TIMELINE) -> DataFrame:
+    """The step means as labelled rows in process order, for charting; a step without a label shows its name."""
+    wide = valid_timeline(df, *timeline).agg(*step_measures(steps, None))
+    pairs = ", ".join(f"'{labels.get(name, name)}', `{name}`" for name, _, _ in steps)
     return wide.selectExpr(f"stack({len(steps)}, {pairs}) as (step, days)")
 
 
-def bottleneck_step(df: DataFrame, steps=STEPS) -> DataFrame:
+def bottleneck_step(df: DataFrame, steps=STEPS, timeline=TIMELINE) -> DataFrame:
     """The slowest step by rounded mean; the earliest step wins a tie; no row if all NULL."""
-    wide = valid_timeline(df).agg(*step_measures(steps, None))
+    wide = valid_timeline(df, *timeline).agg(*step_measures(steps, None))
     pairs = ", ".join(f"{i}, '{name}', `{name}`" for i, (name, _, _) in enumerate(steps))
     long = wide.selectExpr(f"stack({len(steps)}, {pairs}) as (ordinal, step, days)").where("days is not null")
     best = long.agg(F.max_by(F.struct("step", "days"), F.struct(F.col("days"), -F.col("ordinal"))).alias("b"))
     return best.where(F.col("b").isNotNull()).select("b.step", "b.days")
 
 
-def avg_cycle_time(df: DataFrame, start: str = "order_date", end: str = "invoice_date") -> DataFrame:
+def avg_cycle_time(df: DataFrame, start: str = "order_date", end: str = "invoice_date",
+                   timeline=TIMELINE) -> DataFrame:
     """Mean order-to-invoice days over all rows with a valid timeline."""
-    return valid_timeline(df).agg(mean_days_of(micros_between(start, end)).alias("avg_cycle_days"))
+    return valid_timeline(df, *timeline).agg(mean_days_of(micros_between(start, end)).alias("avg_cycle_days"))
 
 
 def cycle_time_by(df: DataFrame, dims: list[Column | str], start: str = "order_date",
-                  end: str = "invoice_date") -> DataFrame:
+                  end: str = "invoice_date", timeline=TIMELINE) -> DataFrame:
     """Row count and rounded mean cycle days per group over valid-timeline rows."""
-    return (valid_timeline(df).groupBy(*dims)
+    return (valid_timeline(df, *timeline).groupBy(*dims)
             .agg(F.count(F.lit(1)).alias("orders"),
                  mean_days_of(micros_between(start, end)).alias("avg_cycle_days")))
 

@@ -2,75 +2,54 @@
 
 ``percentile`` keeps every distinct value of a group in one task's memory,
 which fails when one group holds a third of a very large table. Here the
-value at a given rank is found by narrowing: values are counted per
-coarse bucket (days), the bucket holding the rank is kept, then its values
-are counted per finer bucket (seconds), then per microsecond. Every window
-sees only the populated buckets of one level (at most the day range, 86,400
-or 1,000,000 of them), never the rows of a group, and every count is a
-partial aggregate.
+value at a given rank is found by narrowing: values are counted per day, the
+day holding the rank is kept, then its values are counted per second, then per
+microsecond. Every window sees only the populated buckets of one level (at most
+the day range, 86,400 or 1,000,000 of them), never the rows of a group, and every
+count is a partial aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import MICROS_PER_DAY
 
 # Bucket widths in microseconds, coarse to exact.
 LEVELS = [MICROS_PER_DAY, 1_000_000, 1]
-# Largest target table that is broadcast; beyond it the joins shuffle on
-# (group, bucket) and adaptive execution splits skewed partitions.
-BROADCAST_TARGETS = 100_000
 
 
-def _bucket(v: str, width: int):
-    return F.col(v) if width == 1 else F.floor(F.col(v) / F.lit(width)).cast("long")
-
-
-def values_at_ranks(base: DataFrame, group: str, value: str, ranks: DataFrame) -> DataFrame:
-    """For each ``(group, rank)`` of ``ranks`` (0-based, within range), the value of that rank.
-
-    ``base`` holds ``(group, value)`` with ``value`` a non-NULL long.
-    """
-    small = ranks.count() <= BROADCAST_TARGETS
-    state = ranks.select(group, F.col("rank").alias("_r"), F.lit(None).cast("long").alias("_prefix"),
-                         F.col("rank").alias("_k"))
-    prev = None
-    for width in LEVELS:
-        rows = base.select(group, _bucket(value, width).alias("_b"),
-                           (_bucket(value, prev) if prev else F.lit(None).cast("long")).alias("_pb"))
-        side = F.broadcast(state) if small else state
-        cond = [group] if prev is None else [rows[group] == side[group], rows["_pb"] == side["_prefix"]]
-        joined = rows.join(side, cond) if prev is None else rows.join(side, cond).drop(side[group])
-        counts = joined.groupBy(group, "_r", "_k", "_b").agg(F.count(F.lit(1)).alias("_c"))
-        w = Window.partitionBy(group, "_r").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        cum = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-        state = (cum.where((F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_before") + F.col("_c")))
-                 .select(group, "_r", F.col("_b").alias("_prefix"), (F.col("_k") - F.col("_before")).alias("_k")))
-        prev = width
-    return state.select(group, F.col("_r").alias("rank"), F.col("_prefix").alias("value"))
+def _bucket(value: str, width: int) -> Column:
+    return F.floor(F.col(value) / F.lit(width)).cast("long") if width > 1 else F.col(value)
 
 
 def exact_percentiles(base: DataFrame, group: str, value: str, probabilities, names,
                       scale: float = 1.0) -> DataFrame:
     """Per group: row count and linearly interpolated percentiles of ``value`` divided by ``scale``.
 
-    For ``n`` values and fraction ``p`` the position is ``p * (n - 1)``; the
-    result interpolates between the values at its floor and ceiling ranks.
+    ``base`` holds ``group`` and ``value``, a non-NULL long in microseconds. For ``n`` values and
+    fraction ``p`` the position is ``p * (n - 1)``; the result interpolates between the values at
+    its floor and ceiling ranks.
     """
-    counts = base.groupBy(group).agg(F.count(F.lit(1)).alias("orders"))
-    wanted = counts.select(group, "orders", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("orders") - 1)).alias("pos"))
-        for i, p in enumerate(probabilities)])).alias("t")).select(
-        group, "orders", "t.i", "t.pos",
-        F.floor("t.pos").cast("long").alias("lo"), F.ceil("t.pos").cast("long").alias("hi"))
-    ranks = (wanted.select(group, F.explode(F.array("lo", "hi")).alias("rank")).distinct())
-    found = values_at_ranks(base, group, value, ranks)
-    lo = found.select(group, F.col("rank").alias("lo"), (F.col("value") / F.lit(scale)).alias("v_lo"))
-    hi = found.select(group, F.col("rank").alias("hi"), (F.col("value") / F.lit(scale)).alias("v_hi"))
-    per_p = (wanted.join(lo, [group, "lo"]).join(hi, [group, "hi"])
-             .select(group, "orders", "i",
-                     (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.col("lo"))).alias("q")))
-    return per_p.groupBy(group, "orders").agg(
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(n) for i, n in enumerate(names)])
+    places = [F.lit(float(p)) * (F.col("orders") - 1) for p in probabilities]
+    ranks = F.array_distinct(F.array(*[f(p).cast("long") for p in places for f in (F.floor, F.ceil)]))
+    days = base.groupBy(group, _bucket(value, LEVELS[0]).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    counts = days.withColumn("orders", F.sum("n").over(Window.partitionBy(group))) \
+        .withColumn("rank", F.explode(ranks)).withColumn("place", F.col("rank"))
+    for coarse, fine in zip(LEVELS, [*LEVELS[1:], None]):
+        earlier = Window.partitionBy(group, "rank").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+        held = counts.withColumn("place", F.col("place") - F.coalesce(F.sum("n").over(earlier), F.lit(0))) \
+            .where("place >= 0 and place < n").select(group, "orders", "rank", "place", F.col("bucket").alias("within"))
+        if fine:
+            rows = base.select(group, _bucket(value, coarse).alias("within"), _bucket(value, fine).alias("bucket"))
+            counts = rows.join(held, [group, "within"]).groupBy(group, "orders", "rank", "place", "bucket") \
+                .agg(F.count(F.lit(1)).alias("n"))
+    found = held.groupBy(group, "orders").agg(  # two ranks at most for each percentile
+        F.map_from_entries(F.collect_list(F.struct("rank", F.col("within") / F.lit(scale)))).alias("at"))
+
+    def between(place: Column) -> Column:
+        low, high = (F.element_at("at", f(place).cast("long")) for f in (F.floor, F.ceil))
+        return low + (high - low) * (place - F.floor(place))
+
+    return found.select(group, "orders", *[between(p).alias(n) for p, n in zip(places, names)])

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import micros_between
-from orderflow.functions.rounding import mean_days
+from orderflow.functions.rounding import mean_days, sum_micros
 from orderflow.functions.rules import default_rules, rule_hits
-from orderflow.operators.process import STEPS, step_durations_long, timeline_ok
-from orderflow.operators.process import cycle_time_by_region
+from orderflow.operators.process import cycle_time_by_region, timeline_ok
 from orderflow.operators.revenue import revenue_by_category
-from orderflow.schema import STEP_LABELS
+from orderflow.schema import STEP_LABELS, STEPS
 
 # Chart labels of the four issue counts, in display order.
 ISSUE_LABELS = [
@@ -29,20 +28,21 @@ ISSUE_LABELS = [
 
 
 def _headline(df: DataFrame, key: str = "order_id") -> DataFrame:
-    """One row: rows, rule hits, repeated keys and the valid-timeline cycle mean."""
+    """One row: rows, rule hits, repeated keys and the valid-timeline means of the cycle and its steps."""
     rules = default_rules()
-    us = F.when(timeline_ok(), micros_between("order_date", "invoice_date"))
+    spans = [("avg_cycle_days", "order_date", "invoice_date"), *STEPS]
+    timed = {name: F.when(timeline_ok(), micros_between(a, b)) for name, a, b in spans}
     per_key = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_rows"), *rule_hits(rules),
-        F.sum(us.cast("decimal(38,0)")).alias("_us"), F.count(us).alias("_n"))
+        *[sum_micros(us).alias(f"_us_{name}") for name, us in timed.items()],
+        *[F.count(us).alias(f"_n_{name}") for name, us in timed.items()])
     out = per_key.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_orders"),
         *[F.coalesce(F.sum(r), F.lit(0)).cast("long").alias(r) for r in rules],
         F.count_if(F.col("_rows") > 1).alias("duplicate_orders"),
-        F.sum("_us").alias("_us"), F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"))
+        *[mean_days(F.sum(f"_us_{name}"), F.coalesce(F.sum(f"_n_{name}"), F.lit(0))).alias(name) for name in timed])
     issues = sum((F.col(r) for r in rules), F.lit(0).cast("long"))
-    return (out.withColumn("data_quality_issues", issues.cast("long"))
-            .withColumn("avg_cycle_days", mean_days(F.col("_us"), F.col("_n"))))
+    return out.withColumn("data_quality_issues", issues.cast("long"))
 
 
 def kpi_summary(df: DataFrame) -> DataFrame:
@@ -66,18 +66,13 @@ def dashboard_document(df: DataFrame) -> DataFrame:
     single final aggregation; arrays are sorted inside the row, so array
     order is part of the result whatever the partitioning.
     """
-    h = _headline(df)
-    kpis = h.select(
-        F.struct("total_orders", "data_quality_issues", "duplicate_orders", "avg_cycle_days").alias("kpis"))
-    breakdown = h.select(F.array(*[
-        F.struct(F.lit(i).alias("k"), F.struct(F.lit(label).alias("issue"), F.col(col).cast("long").alias("count"))
-                 .alias("v"))
-        for i, (label, col) in enumerate(ISSUE_LABELS)]).alias("quality_breakdown"))
-
-    step_key = F.create_map(*[x for i, (name, _, _) in enumerate(STEPS)
-                              for x in (F.lit(STEP_LABELS[name]), F.lit(i))])
-    steps = step_durations_long(df).select(F.struct(
-        step_key[F.col("step")].alias("k"), F.struct("step", "days").alias("v")).alias("step"))
+    def listed(*rows: tuple[str, str], name: str, value: str):
+        return F.array(*[F.struct(F.lit(label).alias(name), F.col(col).alias(value)) for label, col in rows])
+
+    headline = _headline(df).select(F.struct(
+        F.struct("total_orders", "data_quality_issues", "duplicate_orders", "avg_cycle_days").alias("kpis"),
+        listed(*[(STEP_LABELS[name], name) for name, _, _ in STEPS], name="step", value="days").alias("steps"),
+        listed(*ISSUE_LABELS, name="issue", value="count").alias("issues")).alias("headline"))
 
     regions = cycle_time_by_region(df).select(F.struct(
         F.struct(F.col("avg_cycle_days").isNull().alias("a"), F.coalesce(-F.col("avg_cycle_days"), F.lit(0.0)).alias("b"),
@@ -88,19 +83,14 @@ def dashboard_document(df: DataFrame) -> DataFrame:
                  F.coalesce(F.col("category"), F.lit("")).alias("d")).alias("k"),
         F.struct("category", "orders", "total_revenue").alias("v")).alias("revenue"))
 
-    parts = (kpis.unionByName(breakdown, allowMissingColumns=True)
-             .unionByName(steps, allowMissingColumns=True)
+    parts = (headline
              .unionByName(regions, allowMissingColumns=True)
              .unionByName(revenue, allowMissingColumns=True))
 
     def nested(col: str):
         return F.transform(F.array_sort(F.collect_list(col)), lambda x: x["v"])
 
-    doc = parts.agg(
-        F.first("kpis", ignorenulls=True).alias("kpis"),
-        nested("step").alias("step_durations"),
-        nested("region").alias("cycle_by_region"),
-        nested("revenue").alias("revenue_by_category"),
-        F.first("quality_breakdown", ignorenulls=True).alias("_qb"))
-    return doc.select("kpis", "step_durations", "cycle_by_region", "revenue_by_category",
-                      F.transform("_qb", lambda x: x["v"]).alias("quality_breakdown"))
+    doc = parts.agg(F.first("headline", ignorenulls=True).alias("h"), nested("region").alias("cycle_by_region"),
+                    nested("revenue").alias("revenue_by_category"))
+    return doc.select("h.kpis", F.col("h.steps").alias("step_durations"), "cycle_by_region", "revenue_by_category",
+                      F.col("h.issues").alias("quality_breakdown"))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from orderflow.operators import duplicates, process, quality, report, revenue
 from orderflow.sources import feed
 from orderflow.sources.tables import job_dir, read_table
-from orderflow.sources.writers import mark_done, read_table_at, write_and_read, write_table
+from orderflow.sources.writers import mark_done, read_table_at, write_table
 
 DOCUMENT_SCHEMA = T.StructType([
     T.StructField("kpis", T.StructType([
@@ -78,7 +78,7 @@ def write_report(orders: DataFrame, run_dir: str, fmt: str = "parquet") -> DataF
 
 def dashboard_document(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The dashboard document of the order table, written as one JSON file and read back."""
-    run = out_dir or job_dir(spark, "dashboard_document")
+    run = job_dir(spark, "dashboard_document", out_dir)
     doc = write_dashboard_json(report.dashboard_document(read_table(spark, tables_dir, "erp_orders")),
                                f"{run}/dashboard.json")
     mark_done(spark, run)
@@ -88,7 +88,7 @@ def dashboard_document(spark: SparkSession, tables_dir: str, out_dir: str | None
 def analysis_report_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet",
                            out_dir: str | None = None) -> DataFrame:
     """Write the five report datasets of the order table; return their row counts."""
-    run = out_dir or job_dir(spark, "analysis_report_tables")
+    run = job_dir(spark, "analysis_report_tables", out_dir)
     counts = write_report(read_table(spark, tables_dir, "erp_orders"), run, fmt)
     mark_done(spark, run)
     return counts
@@ -98,10 +98,9 @@ def order_analysis_run(spark: SparkSession, tables_dir: str, fmt: str = "parquet
                        out_dir: str | None = None) -> DataFrame:
     """The whole job from the raw feed: parse, quarantine, document, report tables."""
     lines = read_table(spark, tables_dir, "order_feed")
-    run = out_dir or job_dir(spark, "order_analysis_run")
-    parsed, rejected = feed.split_feed(lines)
-    orders = write_and_read(parsed.drop("feed_file", "line_no"), f"{run}/orders")
-    write_table(rejected, f"{run}/quarantine")
+    run = job_dir(spark, "order_analysis_run", out_dir)
+    feed.parse_lines(lines).write.partitionBy("kind").parquet(f"{run}/lines")
+    orders = feed.order_rows(spark.read.schema(feed.LINE_SCHEMA).parquet(f"{run}/lines")).drop("feed_file", "line_no")
     doc = write_dashboard_json(report.dashboard_document(orders), f"{run}/dashboard.json")
     write_report(orders, f"{run}/report", fmt).collect()
     mark_done(spark, run)
@@ -115,6 +114,12 @@ def analysis_statements() -> list[tuple[str, str]]:
     return [(parts[i], parts[i + 1].strip().rstrip(";")) for i in range(1, len(parts), 2)]
 
 
+def run_sql(orders: DataFrame, text: str, view: str = "orders") -> DataFrame:
+    """Register ``orders`` under ``view`` and run any SQL statement over it."""
+    orders.createOrReplaceTempView(view)
+    return orders.sparkSession.sql(text)
+
+
 def run_analysis_sql(orders: DataFrame, view: str = "orders") -> dict[str, DataFrame]:
     """Register ``orders`` under ``view`` and run every statement against it by name."""
     orders.createOrReplaceTempView(view)

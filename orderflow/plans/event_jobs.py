@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.functions.rules import WHITE_SPACE
 from orderflow.operators import events as ev
 from orderflow.sources.tables import read_table
 
@@ -18,11 +19,12 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, EVENTS)
 
 
-# DuckDB building blocks: distinct events, known labels, latest report per milestone.
-_KNOWN_SQL = """
+# DuckDB building blocks: a normalised label, distinct events, known labels, latest report per milestone.
+_LABEL_SQL = f"lower(trim(milestone, '{WHITE_SPACE}'))"
+_KNOWN_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM milestone_events),
-k AS (SELECT *, lower(trim(milestone)) AS step FROM d
-      WHERE lower(trim(milestone)) IN ('created', 'approved', 'shipped', 'invoiced') AND event_time IS NOT NULL),
+k AS (SELECT *, {_LABEL_SQL} AS step FROM d
+      WHERE step IN ('created', 'approved', 'shipped', 'invoiced') AND event_time IS NOT NULL),
 l AS (SELECT order_id, step, event_time AS reported_at FROM (
         SELECT *, row_number() OVER (PARTITION BY order_id, step ORDER BY ingest_time DESC, event_id DESC) AS rn
         FROM k) WHERE rn = 1),
@@ -85,9 +87,9 @@ def late_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.late_event_counts(_events(spark, tables_dir))
 
 
-LATE_EVENT_COUNTS_SQL = """
+LATE_EVENT_COUNTS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM milestone_events)
-SELECT lower(trim(milestone)) AS milestone, count(*) AS events,
+SELECT {_LABEL_SQL} AS milestone, count(*) AS events,
        count(*) FILTER (WHERE epoch_us(ingest_time) - epoch_us(event_time) > 86400000000) AS late_events,
        max(epoch_us(ingest_time) - epoch_us(event_time)) / 3600000000.0 AS max_delay_hours
 FROM d GROUP BY 1
@@ -111,9 +113,9 @@ def milestone_label_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.milestone_label_profile(_events(spark, tables_dir))
 
 
-MILESTONE_LABEL_PROFILE_SQL = """
-SELECT milestone, count(DISTINCT event_id) AS events, lower(trim(milestone)) AS normalised,
-       lower(trim(milestone)) IN ('created', 'approved', 'shipped', 'invoiced') AS known
+MILESTONE_LABEL_PROFILE_SQL = f"""
+SELECT milestone, count(DISTINCT event_id) AS events, {_LABEL_SQL} AS normalised,
+       {_LABEL_SQL} IN ('created', 'approved', 'shipped', 'invoiced') AS known
 FROM milestone_events GROUP BY milestone
 """
 

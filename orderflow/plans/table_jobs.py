@@ -42,14 +42,11 @@ def _replace(col: str, expr: str) -> str:
 # --- feed ------------------------------------------------------------------
 
 def order_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the raw CSV lines into typed rows; write them and the rejected lines as two tables."""
-    lines = read_table(spark, tables_dir, "order_feed")
-    run = out_dir or job_dir(spark, "order_feed_ingest")
-    parsed, rejected = feed.split_feed(lines)
-    rows = write_and_read(parsed, f"{run}/orders")
-    write_and_read(rejected, f"{run}/quarantine")
+    """Parse the raw CSV lines once into a table of typed rows and rejected lines; return the rows."""
+    run = job_dir(spark, "order_feed_ingest", out_dir)
+    feed.parse_lines(read_table(spark, tables_dir, "order_feed")).write.partitionBy("kind").parquet(f"{run}/lines")
     mark_done(spark, run)
-    return rows
+    return feed.order_rows(spark.read.schema(feed.LINE_SCHEMA).parquet(f"{run}/lines"))
 
 
 def order_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +56,7 @@ def order_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_orders_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the order table as headed CSV and return the rows read back with the feed's rules."""
-    path = f"{out_dir or job_dir(spark, 'write_orders_csv')}/orders_csv"
+    path = f"{job_dir(spark, 'write_orders_csv', out_dir)}/orders_csv"
     csv_io.write_orders_csv(_orders(spark, tables_dir), path)
     return csv_io.read_orders_csv(spark, path)
 
@@ -83,7 +80,7 @@ SELECT order_id, change_id, op, changed_at, category, region, quantity, unit_pri
 def order_changes_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the change records to the order table and write the merged table."""
     merged = ch.merge_changes(_orders(spark, tables_dir), read_table(spark, tables_dir, "order_changes"))
-    run = out_dir or job_dir(spark, "order_changes_merge")
+    run = job_dir(spark, "order_changes_merge", out_dir)
     out = write_and_read(merged, f"{run}/orders")
     mark_done(spark, run)
     return out
@@ -93,7 +90,7 @@ def order_changes_merge(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def drop_exact_duplicates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the order table with identical rows kept once."""
-    run = out_dir or job_dir(spark, "drop_exact_duplicates")
+    run = job_dir(spark, "drop_exact_duplicates", out_dir)
     out = write_and_read(duplicates.drop_exact_duplicates(_orders(spark, tables_dir)), f"{run}/orders")
     mark_done(spark, run)
     return out
@@ -105,7 +102,7 @@ DROP_EXACT_DUPLICATES_SQL = "SELECT DISTINCT * FROM erp_orders"
 def split_clean_and_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write clean rows and quarantined rows (with the rules they break) as two tables."""
     tagged = quality.with_issues(_orders(spark, tables_dir))
-    run = out_dir or job_dir(spark, "split_clean_and_quarantine")
+    run = job_dir(spark, "split_clean_and_quarantine", out_dir)
     clean = write_and_read(tagged.where(F.size("issues") == 0), f"{run}/clean")
     held = write_and_read(tagged.where(F.size("issues") > 0), f"{run}/quarantine")
     mark_done(spark, run)

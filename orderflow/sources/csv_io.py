@@ -1,65 +1,33 @@
-"""Headed CSV export of the order table and reading CSV folders with the feed's rules."""
+"""Headed CSV export of the order table and reading it back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.schema import ORDER_COLUMNS
-from orderflow.sources.feed import parse_feed, quarantine_feed
+from orderflow.sources.feed import NULL_TOKENS, typed
 
-# Rows per written file; keeps the export in many moderate files.
-ROWS_PER_FILE = 50_000
+_LAYOUT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_orders_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> str:
+def write_orders_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> str:
     """Write the order columns as headed CSV files into the new folder ``path``.
 
     Fields holding a comma or quote are quoted with doubled inner quotes;
     spaces are kept; timestamps keep microseconds. NULL and the empty string
-    are both written as an empty cell.
+    are both written as an empty cell. ``rows_per_file`` cuts the files that
+    Spark's tasks write; 0 leaves them whole.
     """
-    (df.select(*ORDER_COLUMNS).write.mode("errorifexists")
-     .option("maxRecordsPerFile", rows_per_file)
-     .options(header=True, escape='"', emptyValue="", nullValue="",
-              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-              timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-     .csv(path))
+    (df.select(*ORDER_COLUMNS).write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
+     .options(**_LAYOUT, emptyValue="", nullValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
     return path
 
 
-def csv_folder_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every physical line of the CSV files in ``path`` as ``(feed_file, line_no, received_at, line)``.
-
-    Files are read line by line in Spark's ordinary splits, so a large file
-    is parsed by many tasks. Line numbers are assigned in two passes, as
-    ``RDD.zipWithIndex`` does: a split's lines come out of its scan task in
-    file order with consecutive row ids, so a small per-split summary (first
-    row id and line count) gives each split its offset within the file.
-    """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("feed_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"))
-    earlier = Window.partitionBy("feed_file").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    splits = (raw.groupBy("feed_file", "_block")
-              .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-              .select("feed_file", "_block", "_first",
-                      F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
-    return raw.join(splits, ["feed_file", "_block"]).select(
-        "feed_file",
-        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long").alias("line_no"),
-        "received_at", "line")
-
-
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Order rows from a folder of headed CSV files, parsed with the feed's rules."""
-    return parse_feed(csv_folder_lines(spark, path)).select(*ORDER_COLUMNS)
-
+    """Order rows from a folder of headed CSV files that all have the same columns, in any order.
 
-def rejected_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a CSV folder that cannot become order rows, with the reason."""
-    return quarantine_feed(csv_folder_lines(spark, path))
+    Cells are typed as those of the feed; one that is not a valid value, or is NA, N/A or null, is NULL.
+    """
+    cells = spark.read.options(**_LAYOUT).csv(path)
+    return cells.select(*[typed(c, F.when(~F.col(c).isin(NULL_TOKENS), F.col(c))).alias(c) for c in ORDER_COLUMNS])

@@ -8,16 +8,18 @@ split with RFC 4180 quoting entirely in built-in expressions
 JVM on every executor with no Python in the hot path.
 
 Each data line either becomes an order row or lands in quarantine with a
-reason, never both.
+reason, never both. Where a file has no header, nothing tells what its cells
+mean: its well-formed lines are rows with all order columns NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from orderflow.functions.rules import trimmed
 from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA
-from orderflow.sources.tables import spread
 
 # One CSV field: a double-quoted text with doubled inner quotes, or bare text.
 # The quantifiers are possessive: inside quotes a character either is or is
@@ -34,11 +36,14 @@ NULL_TOKENS = ["", "NA", "N/A", "null"]
 # Accepted date layouts: a bare date, or date and time separated by a space or 'T'.
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
 _BOM = "﻿"
-# Most files whose header rows are broadcast to the line-parsing tasks: one
-# small row per file, so this bounds the broadcast to a few tens of MB.
-# Beyond it the lines shuffle on ``feed_file`` and adaptive execution splits
-# the partition of a hot file.
-BROADCAST_FILES = 100_000
+
+#: What becomes of a line. ``kind`` is ``header``, ``order``, ``rejected`` (with ``reason`` and
+#: ``fields``) or ``headless`` (well formed, in a file without a header); ``line`` is NULL for orders.
+LINE_SCHEMA = T.StructType([
+    T.StructField("feed_file", T.StringType()), T.StructField("line_no", T.LongType()), *ORDER_SCHEMA.fields,
+    T.StructField("reason", T.StringType()), T.StructField("fields", T.LongType()),
+    T.StructField("line", T.StringType()), T.StructField("kind", T.StringType()),
+])
 
 
 def split_fields(line: Column) -> Column:
@@ -76,66 +81,49 @@ def typed(col: str, text: Column) -> Column:
     return text.try_cast(dtype)
 
 
-def _lines(feed: DataFrame) -> DataFrame:
-    return spread(feed.select("feed_file", "line_no", "line"))
-
-
-def _headers(feed: DataFrame) -> DataFrame:
-    """One row per file: the position (1-based, 0 if absent) of each order column."""
-    head = feed.where(F.col("line_no") == 1).select(
-        "feed_file", F.regexp_replace("line", f"^{_BOM}", "").alias("h"))
-    names = F.transform(split_fields(F.col("h")), lambda x: cell_value(x))
-    return head.select("feed_file", *[F.array_position(names, F.lit(c)).alias(f"_pos_{c}")
-                                      for c in ORDER_COLUMNS])
-
-
-def classify_lines(feed: DataFrame) -> DataFrame:
-    """Data lines with their cell values, field count and a reject reason (NULL if parsable)."""
-    return _classify(_lines(feed))
-
-
 def _classify(lines: DataFrame) -> DataFrame:
-    data = lines.where(F.col("line_no") > 1)
-    blank = F.col("line").rlike(r"^\s*$")
+    """Lines with their cell values, field count and a reject reason (NULL if parsable)."""
+    blank = trimmed("line") == ""
     fields = split_fields(F.col("line"))
     n = F.when(blank, F.lit(0)).otherwise(F.size(fields)).cast("long")
     reason = (F.when(blank, F.lit("empty"))
               .when(~well_formed(F.col("line")) | (n != F.lit(len(ORDER_COLUMNS))), F.lit("field_count")))
-    cells = F.transform(fields, lambda x: cell_value(x))
-    return data.select("feed_file", "line_no", "line", cells.alias("_cells"),
-                       n.alias("fields"), reason.alias("reason"))
+    return lines.select("feed_file", "line_no", "line", F.transform(fields, cell_value).alias("cells"),
+                        n.alias("fields"), reason.alias("reason"))
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Typed order rows, one per parsable data line, keyed by ``(feed_file, line_no)``."""
-    return split_feed(feed)[0]
+def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Every line as a row of LINE_SCHEMA, typed where it is an order.
+
+    ``headers`` has the ``feed_file`` and ``line`` of first lines, by default those in ``lines``.
+    Each line is split once, then joined to the one row of its file that says where each column
+    is; Spark broadcasts that side if it is small, and splits a hot file's partition if not.
+    """
+    headers = lines.where("line_no = 1") if headers is None else headers
+    names = F.transform(split_fields(F.regexp_replace("line", f"^{_BOM}", "")), cell_value)
+    places = headers.groupBy("feed_file").agg(F.min("line").alias("line")).select(
+        "feed_file", F.array(*[F.array_position(names, F.lit(c)).cast("int") for c in ORDER_COLUMNS]).alias("places"))
+    kind = (F.when(F.col("line_no") == 1, "header").when(F.col("reason").isNotNull(), "rejected")
+            .when(F.col("places").isNull(), "headless").otherwise("order"))
+    placed = _classify(lines).join(places, "feed_file", "left").withColumn("kind", kind)
+    is_order = F.col("kind") == "order"
+    cells = [F.when(is_order, typed(c, F.get("cells", F.get("places", F.lit(i)) - 1))).alias(c)
+             for i, c in enumerate(ORDER_COLUMNS)]
+    return placed.select("feed_file", "line_no", *cells, "reason", "fields",
+                         F.when(~is_order, F.col("line")).alias("line"), "kind")
 
 
-def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantined lines from one classification of the lines.
+def order_rows(lines: DataFrame) -> DataFrame:
+    """The order rows of a table of parsed lines, keyed by ``(feed_file, line_no)``."""
+    return lines.where("kind in ('order', 'headless')").select("feed_file", "line_no", *ORDER_COLUMNS)
 
-    Lines are joined to their file's header row on ``feed_file``. The header
-    side has one row per file; it is counted first and broadcast when it
-    holds at most ``BROADCAST_FILES`` rows, so the data lines never move.
-    """
-    lines = _lines(feed)
-    classified = _classify(lines)
-    ok = classified.where(F.col("reason").isNull())
-    headers = _headers(lines)
-    if headers.count() <= BROADCAST_FILES:
-        headers = F.broadcast(headers)
-    joined = ok.join(headers, "feed_file")
-    cells = []
-    for c in ORDER_COLUMNS:
-        pos = F.col(f"_pos_{c}")
-        text = F.when(pos > 0, F.element_at("_cells", F.greatest(pos, F.lit(1)).cast("int")))
-        cells.append(typed(c, text).alias(c))
-    rows = joined.select("feed_file", "line_no", *cells)
-    rejects = (classified.where(F.col("reason").isNotNull())
-               .select("feed_file", "line_no", "reason", "fields", "line"))
-    return rows, rejects
+
+def parse_feed(feed: DataFrame) -> DataFrame:
+    """Typed order rows, one per parsable data line, keyed by ``(feed_file, line_no)``."""
+    return order_rows(parse_lines(feed))
 
 
 def quarantine_feed(feed: DataFrame) -> DataFrame:
     """Data lines that cannot become order rows, with ``reason`` and the raw ``line``."""
-    return split_feed(feed)[1]
+    return _classify(feed.where("line_no > 1")).where("reason is not null") \
+        .select("feed_file", "line_no", "reason", "fields", "line")

@@ -6,6 +6,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -13,6 +14,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``<tables_dir>/<name>.parquet``, oldest first.
+
+    The table may be one file or a folder of part files. A stream only takes folders and
+    patterns, so the last letter is written as a pattern that matches itself.
+    """
+    return stream_files(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema, files_per_batch)
+
+
+def stream_files(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files at ``path``, a folder or a pattern, as they arrive."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -35,38 +54,30 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def job_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
-    """A fresh folder for one run of ``job``: ``<base>/<job>/<run id>``.
+def job_root(spark: SparkSession, job: str, base: str | None = None) -> str:
+    """The folder that holds all runs of ``job``: ``<base>/<job>``.
 
-    ``base`` defaults to ``<spark.checkpoint.dir>/orderflow``. A run never
-    writes into a folder an earlier run made, so nothing needs deleting.
+    ``base`` defaults to ``<spark.checkpoint.dir>/orderflow``.
     """
-    root = (base or f"{shared_dir(spark)}/orderflow").rstrip("/")
-    return f"{root}/{job}/{new_run_id()}"
+    return f"{(base or f'{shared_dir(spark)}/orderflow').rstrip('/')}/{job}"
+
 
+def job_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
+    """A fresh folder for one run of ``job``: ``<base>/<job>/<run id>``.
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    A run never writes into a folder an earlier run made, so nothing needs deleting.
+    """
+    return f"{job_root(spark, job, base)}/{new_run_id()}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer tasks.
+def sub_folders(spark: SparkSession, path: str, prefix: str = "", files: bool = False) -> list[str]:
+    """Paths of the folders (or files) directly below ``path`` whose names begin with ``prefix``.
 
-    Large tables already arrive in many splits and pass through untouched;
-    a table stored as one small file would otherwise run a CPU-heavy
-    narrow step (such as parsing text) in a single task. Such a small input
-    is checkpointed to the shared checkpoint folder after the round-robin:
-    otherwise Catalyst pushes later filters back below the exchange, into
-    the single scan task.
+    Works on whatever file system ``path`` names; empty if ``path`` does not exist.
     """
-    sc = df.sparkSession.sparkContext
-    cores = sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
-    return df.repartition(cores).checkpoint(eager=True)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return [f"{path}/{x.getPath().getName()}" for x in fs.listStatus(root)
+            if x.isDirectory() != files and x.getPath().getName().startswith(prefix)]

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from orderflow.sources.tables import sub_folders
+
 FORMATS = ("parquet", "csv", "json")
 
 
@@ -50,18 +52,12 @@ def write_and_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def latest_run(spark: SparkSession, job_root: str) -> str | None:
-    """The newest run folder under ``job_root`` that was marked complete by :func:`mark_done`."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(job_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    runs = sorted((s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory()), reverse=True)
-    for run in runs:
-        marker = jvm.org.apache.hadoop.fs.Path(f"{run}/_DONE")
-        if fs.exists(marker):
-            return run
-    return None
+    """The newest run folder under ``job_root`` that was marked complete by :func:`mark_done`.
+
+    Run folders have names that sort by time, so this is how a rerun replaces earlier outputs.
+    """
+    runs = [x for x in sub_folders(spark, job_root) if sub_folders(spark, x, "_DONE", files=True)]
+    return max(runs, default=None)
 
 
 def mark_done(spark: SparkSession, run_dir: str) -> None:

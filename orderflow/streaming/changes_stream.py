@@ -1,137 +1,45 @@
 """Applying change records as a stream onto the order table.
 
-Each micro-batch appends its change records to a change log, then
-recomputes the rows of every key it touched from the key's base rows and
-its whole logged history (so a late change still takes its place in
-``(changed_at, change_id)`` order, and a redelivered change applies once),
-and appends those rows, or a tombstone for a key with no rows left, as a new
-batch of the state table. The current order table is the base table with
-each touched key replaced by its newest state batch; it equals the batch
-merge of all changes, however the stream was split, stopped or restarted.
-
-The state table grows with every micro-batch, so :func:`compact_orders`
-writes the current table as a snapshot covering every committed batch so
-far. Readers start from the newest complete snapshot and apply only the
-batches after it, so reading stays proportional to the table plus the
-recent changes rather than the whole history. A snapshot goes to a new
-folder of its own and commits with ``_SUCCESS``; older snapshots and
-batches are left in place.
+Each micro-batch sums up its changes as one row for each key it touches (see
+:mod:`orderflow.operators.changes`) and appends those rows to a table of histories.
+Neither the order table nor earlier changes are read for that. The current order table
+is the base table with the combined histories applied; it equals the batch merge of all
+changes, however the stream was split, stopped or restarted, and in whatever order the
+changes arrived. :func:`compact_histories` keeps the number of rows for each key low.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from orderflow.operators.changes import merge_changes
-from orderflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
-from orderflow.sources.tables import job_dir, read_table
-from orderflow.streaming.batches import (append_batch, committed_batches, committed_folders,
-                                         is_committed, read_batches)
-
-STATE_SCHEMA = T.StructType([*ORDER_SCHEMA.fields, T.StructField("_key", T.StringType()),
-                             T.StructField("_tombstone", T.BooleanType())])
+from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.operators.changes import HISTORY_SCHEMA, apply_histories, combine_histories, key_histories
+from orderflow.schema import CHANGE_SCHEMA
+from orderflow.sources.tables import job_dir, read_table, stream_table
+from orderflow.streaming.batches import append_batch, compact, finish, read_keyed
 
-def read_change_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                       files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(CHANGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", file_glob).parquet(folder)
 
-
-def apply_batch(batch: DataFrame, batch_id: int, base: DataFrame, root: str) -> None:
-    """Log one micro-batch of changes and write the new rows of the keys it touched."""
-    spark = batch.sparkSession
-    if is_committed(spark, f"{root}/state", batch_id):
-        return
-    append_batch(batch, f"{root}/log", batch_id)
-    touched = batch.select("order_id").distinct()
-    log = read_batches(spark, f"{root}/log", CHANGE_SCHEMA).drop("batch_id")
-    history = log.join(touched, "order_id", "left_semi")
-    rows = merge_changes(base.join(touched, "order_id", "left_semi"), history)
-    live = rows.select(*ORDER_COLUMNS, F.col("order_id").alias("_key"), F.lit(False).alias("_tombstone"))
-    gone = (touched.join(rows.select("order_id").distinct(), "order_id", "left_anti")
-            .select(*[F.lit(None).cast(ORDER_SCHEMA[c].dataType).alias(c) for c in ORDER_COLUMNS],
-                    F.col("order_id").alias("_key"), F.lit(True).alias("_tombstone")))
-    append_batch(live.unionByName(gone), f"{root}/state", batch_id)
-
-
-def merge_stream(changes: DataFrame, base: DataFrame, root: str, checkpoint: str):
-    """Start applying the change stream onto ``base``, keeping tables under ``root``."""
-    return (changes.writeStream.foreachBatch(lambda df, i: apply_batch(df, i, base, root))
+def merge_stream(changes: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Start keeping the histories of all changed keys in ``table``."""
+    return (changes.writeStream.foreachBatch(lambda batch, i: append_batch(key_histories(batch), table, i))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _snapshot_of(name: str) -> int:
-    """The last state batch a snapshot folder ``upto=<batch>-<tag>`` covers."""
-    return int(name.split("=", 1)[1].split("-", 1)[0])
-
-
-def newest_snapshot(spark: SparkSession, root: str) -> tuple[str, int] | None:
-    """Path and last covered batch of the newest complete snapshot under ``root``, if any."""
-    names = committed_folders(spark, f"{root}/snapshot", "upto=")
-    if not names:
-        return None
-    name = max(names, key=_snapshot_of)
-    return f"{root}/snapshot/{name}", _snapshot_of(name)
-
-
-def _orders_upto(spark: SparkSession, base: DataFrame, root: str, upto: int | None = None) -> DataFrame:
-    """The order table after every committed state batch up to ``upto`` (all when None).
-
-    Untouched rows come from the newest snapshot when there is one (with the
-    state batches after it), else from ``base`` with every state batch.
-    """
-    state = read_batches(spark, f"{root}/state", STATE_SCHEMA)
-    if upto is not None:
-        state = state.where(F.col("batch_id") <= upto)
-    snap = newest_snapshot(spark, root)
-    start = base
-    if snap is not None:
-        start = spark.read.schema(ORDER_SCHEMA).parquet(snap[0])
-        state = state.where(F.col("batch_id") > snap[1])
-    newest = state.groupBy("_key").agg(F.max("batch_id").alias("batch_id"))
-    current = state.join(newest, ["_key", "batch_id"], "left_semi").where(~F.col("_tombstone"))
-    untouched = start.join(newest.select(F.col("_key").alias("order_id")), "order_id", "left_anti")
-    return untouched.select(*ORDER_COLUMNS).unionByName(current.select(*ORDER_COLUMNS))
-
-
-def current_orders(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
-    """The order table now: untouched rows plus each touched key's newest state."""
-    return _orders_upto(spark, base, root)
-
+def current_orders(spark: SparkSession, base: DataFrame, table: str) -> DataFrame:
+    """The order table now: ``base`` with all changes applied that ``table`` knows of."""
+    return apply_histories(base, combine_histories(read_keyed(spark, table, HISTORY_SCHEMA)))
 
-def compact_orders(spark: SparkSession, base: DataFrame, root: str) -> str | None:
-    """Write the current order table as a snapshot of every committed state batch.
 
-    Returns the snapshot's path, or None while no batch has committed. Safe
-    to run beside the stream: batches committed after the listing are not
-    covered, and readers apply them on top of the snapshot.
-    """
-    done = committed_batches(spark, f"{root}/state")
-    if not done:
-        return None
-    upto = max(done)
-    snap = newest_snapshot(spark, root)
-    if snap is not None and snap[1] >= upto:
-        return snap[0]
-    path = f"{root}/snapshot/upto={upto}-{uuid.uuid4().hex}"
-    _orders_upto(spark, base, root, upto).write.mode("errorifexists").parquet(path)
-    return path
+def compact_histories(spark: SparkSession, table: str) -> str | None:
+    """Snapshot one row for each changed key; see :func:`orderflow.streaming.batches.compact`."""
+    return compact(spark, table, HISTORY_SCHEMA, lambda rows: combine_histories(rows).join(
+        rows.groupBy("order_id").agg(F.max("batch_id").alias("batch_id")), "order_id"))
 
 
 def order_changes_stream_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The order table after streaming all change records onto it."""
     run = out_dir or job_dir(spark, "order_changes_stream_merge")
-    base = read_table(spark, tables_dir, "erp_orders")
-    changes = read_change_stream(spark, tables_dir, "order_changes.parquet")
-    q = merge_stream(changes, base, f"{run}/tables", f"{run}/_checkpoint")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return current_orders(spark, base, f"{run}/tables")
+    changes = stream_table(spark, tables_dir, "order_changes", CHANGE_SCHEMA)
+    finish(merge_stream(changes, f"{run}/histories", f"{run}/_checkpoint"))
+    return current_orders(spark, read_table(spark, tables_dir, "erp_orders"), f"{run}/histories")

@@ -1,85 +1,65 @@
-"""Incremental ingest of the raw CSV feed, file by file, surviving restarts.
-
-Feed lines arrive grouped in files. Each micro-batch takes whole files in
-order of arrival, skips any file already recorded as done, parses the rest
-with the same rules as the batch ingest and appends typed rows, rejected
-lines and the names of the finished files as one committed batch. A restart
-resumes from the checkpoint at the first unfinished batch; a replayed batch
-is skipped when it was committed, so no line is lost or repeated.
+"""Incremental ingest of the raw CSV feed, surviving restarts.
+
+Each micro-batch first stores its raw lines, then parses them in one pass with the rules
+of the batch ingest into one table, partitioned by what became of a line. Lines already
+taken are known by file and line number, so a file that arrives again adds nothing, and
+one that arrives in parts loses nothing: headers are kept, and lines that came before
+their file's header are bound to it when the table is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.schema import FEED_SCHEMA, ORDER_SCHEMA
-from orderflow.sources.feed import split_feed
-from orderflow.sources.tables import job_dir
-from orderflow.streaming.batches import append_batch, is_committed, read_batches
+from orderflow.schema import FEED_SCHEMA, ORDER_COLUMNS
+from orderflow.sources.feed import LINE_SCHEMA, parse_lines
+from orderflow.sources.tables import job_dir, stream_table
+from orderflow.streaming.batches import append_batch, finish, read_batches, state_on_disk
 
-INGESTED_SCHEMA = T.StructType([T.StructField("feed_file", T.StringType()),
-                                T.StructField("line_no", T.LongType()), *ORDER_SCHEMA.fields])
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("feed_file", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("reason", T.StringType()), T.StructField("fields", T.LongType()),
-    T.StructField("line", T.StringType())])
-DONE_SCHEMA = T.StructType([T.StructField("feed_file", T.StringType()),
-                            T.StructField("received_at", T.TimestampNTZType())])
+#: Files of a micro-batch, so that none has to hold a whole backlog.
+FILES_PER_BATCH = 1000
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                     files_per_batch: int | None = None) -> DataFrame:
-    """Feed lines in the Parquet files of ``folder`` matching ``file_glob``, as a stream, oldest first."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", file_glob).parquet(folder)
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_batches(spark, f"{root}/lines", LINE_SCHEMA)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Parse one micro-batch of whole files into the orders, quarantine and done tables."""
+    """Store one micro-batch of raw lines and parse it into the table of lines."""
     spark = batch.sparkSession
-    if is_committed(spark, f"{root}/done", batch_id):
-        return
-    done = read_batches(spark, f"{root}/done", DONE_SCHEMA).select("feed_file")
-    fresh = batch.join(done, "feed_file", "left_anti").persist()
-    try:
-        parsed, rejected = split_feed(fresh)
-        append_batch(parsed, f"{root}/orders", batch_id)
-        append_batch(rejected, f"{root}/quarantine", batch_id)
-        files = fresh.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
-        append_batch(files, f"{root}/done", batch_id)
-    finally:
-        fresh.unpersist()
-
-
-def ingest_stream(lines: DataFrame, root: str, checkpoint: str):
+    append_batch(batch, f"{root}/raw", batch_id)
+    raw = read_batches(spark, f"{root}/raw", FEED_SCHEMA, after=batch_id - 1)
+    headers = _lines(spark, root).where("kind = 'header'").select("feed_file", "line") \
+        .unionByName(raw.where("line_no = 1").select("feed_file", "line"))
+    append_batch(parse_lines(raw, headers), f"{root}/lines", batch_id, partition_by=("kind",))
+
+
+def ingest_stream(lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Start the incremental ingest of ``lines`` into the tables under ``root``."""
-    return (lines.writeStream.foreachBatch(lambda df, i: ingest_batch(df, i, root))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_on_disk(lines.sparkSession):
+        return (lines.dropDuplicates(["feed_file", "line_no"]).writeStream
+                .foreachBatch(lambda df, i: ingest_batch(df, i, root))
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def ingested_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of the committed batches; a batch counts once its files are recorded done."""
-    done = read_batches(spark, f"{root}/done", DONE_SCHEMA).select("batch_id").distinct()
-    rows = read_batches(spark, f"{root}/orders", INGESTED_SCHEMA)
-    return rows.join(done, "batch_id", "left_semi").drop("batch_id")
+    """Typed rows of all parsable lines so far."""
+    lines = _lines(spark, root)
+    early = parse_lines(lines.where("kind = 'headless'"), lines.where("kind = 'header'"))
+    return lines.where("kind = 'order'").drop("batch_id").unionByName(early) \
+        .select("feed_file", "line_no", *ORDER_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    done = read_batches(spark, f"{root}/done", DONE_SCHEMA).select("batch_id").distinct()
-    rows = read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-    return rows.join(done, "batch_id", "left_semi").drop("batch_id")
+    """Lines so far that cannot become order rows, with the reason."""
+    return _lines(spark, root).where("kind = 'rejected'").select("feed_file", "line_no", "reason", "fields", "line")
 
 
 def order_feed_incremental_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All parsable feed lines, ingested file by file from the feed stream."""
+    """All parsable feed lines, ingested batch by batch from the feed stream."""
     run = out_dir or job_dir(spark, "order_feed_incremental_ingest")
-    lines = read_feed_stream(spark, tables_dir, "order_feed.parquet")
-    q = ingest_stream(lines, f"{run}/tables", f"{run}/_checkpoint")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return ingested_rows(spark, f"{run}/tables")
+    lines = stream_table(spark, tables_dir, "order_feed", FEED_SCHEMA, FILES_PER_BATCH)
+    finish(ingest_stream(lines, run, f"{run}/_checkpoint"))
+    return ingested_rows(spark, run)

@@ -139,3 +139,17 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert rows(process.step_durations(again)) == rows(process.step_durations(df))
         assert sorted(rows(revenue.revenue_by_category(again)), key=str) == \
             sorted(rows(revenue.revenue_by_category(df)), key=str)
+
+
+def test_process_measures_on_other_columns(spark):
+    names = {"order_date": "opened", "approval_date": "checked", "ship_date": "sent", "invoice_date": "billed",
+             "region": "area"}
+    df = edge_orders(spark).withColumnsRenamed(names)
+    steps = [("open_to_check", "opened", "checked"), ("check_to_send", "checked", "sent"), ("send_to_bill", "sent", "billed")]
+    timeline, whole = ("opened", "sent"), ("opened", "billed")
+    assert rows(process.step_durations(df, steps, whole, timeline)) == [(1.36, 1.29, 1.64, 4.29)]
+    assert rows(process.step_durations_long(df, steps, {"open_to_check": "Check"}, timeline)) == [
+        ("Check", 1.36), ("check_to_send", 1.29), ("send_to_bill", 1.64)]
+    assert rows(process.bottleneck_step(df, steps, timeline)) == [("send_to_bill", 1.64)]
+    assert rows(process.avg_cycle_time(df, *whole, timeline)) == [(4.29,)]
+    assert ("North", 3, 6.0) in rows(process.cycle_time_by(df, ["area"], *whole, timeline))

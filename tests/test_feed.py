@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
-from conftest import normalise, tables_root
+from conftest import normalise, rows_of, tables_root
 from edge_rows import edge_orders
 from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderflow.sources import csv_io
@@ -169,25 +169,24 @@ def F_lit(value):
     return F.lit(value)
 
 
-def test_csv_lines_numbered_across_splits(spark):
-    # Made-up files: one large enough to be cut into many splits, one tiny, one with CRLF endings.
-    folder = tempfile.mkdtemp(prefix="orderflow-lines-")
-    texts = {
-        "big.csv": "h1,h2\n" + "".join(f"{i},row {i} {'x' * (i % 37)}\n" for i in range(3000)),
-        "small.csv": "h1,h2\n1,a\n\n2,b\n",
-        "crlf.csv": "h1,h2\r\n1,a\r\n2,b\r\n",
-    }
-    for name, text in texts.items():
-        with open(os.path.join(folder, name), "w", newline="") as fh:
-            fh.write(text)
+def test_large_csv_file_is_read_in_splits(spark):
+    df = edge_orders(spark).crossJoin(spark.range(300)).select(*ORDER_COLUMNS)
+    out = tempfile.mkdtemp(prefix="orderflow-csv-") + "/orders"
+    csv_io.write_orders_csv(df.coalesce(1), out)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
-        lines = csv_io.csv_folder_lines(spark, folder)
-        assert lines.rdd.getNumPartitions() > 1
-        got = sorted((r.feed_file.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+        back = csv_io.read_orders_csv(spark, out)
+        assert back.rdd.getNumPartitions() > 5
+        assert rows_of(back) == rows_of(df.replace("", None, ["region"]))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    want = sorted((name, i + 1, line) for name, text in texts.items()
-                  for i, line in enumerate(text.replace("\r\n", "\n").split("\n")[:-1]))
-    assert got == want
+
+
+def test_file_without_header_and_odd_white_space(spark):
+    # Made-up lines: a file whose header is missing, and one line of a no-break space.
+    line = ",".join("abcdefghijklm")
+    feed = spark.createDataFrame([("f.csv", 2, None, line), ("f.csv", 3, None, "\u00a0"), ("f.csv", 4, None, "a,b")],
+                                 "feed_file string, line_no bigint, received_at timestamp_ntz, line string")
+    assert [tuple(r) for r in parse_feed(feed).collect()] == [("f.csv", 2, *[None] * 13)]
+    assert sorted((r.line_no, r.reason) for r in quarantine_feed(feed).collect()) == [(3, "empty"), (4, "field_count")]

@@ -40,3 +40,9 @@ def test_revenue_reads_two_columns_and_pushes_the_filter(spark):
 
 def test_headline_reads_each_table_once(spark):
     assert _plan(report.kpi_summary(_orders(spark))).count("FileScan parquet") == 1
+
+
+def test_document_and_percentiles_scan_three_times(spark):
+    df = _orders(spark)
+    assert _plan(report.dashboard_document(df)).count("FileScan parquet") == 3
+    assert _plan(process.cycle_time_percentiles_by(df)).count("FileScan parquet") == 3

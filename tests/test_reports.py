@@ -13,7 +13,9 @@ from conftest import tables_root
 from edge_rows import edge_orders
 from orderflow.operators import process, report, revenue
 from orderflow.plans import analysis_run
-from orderflow.sources.tables import read_table
+from orderflow.plans import order_jobs, table_jobs
+from orderflow.sources.tables import job_root, read_table
+from orderflow.sources.writers import latest_run
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
@@ -72,3 +74,56 @@ def test_approximate_measures_stay_within_bounds(spark):
             lo = vals[max(0, int((p - 0.01) * n) - 1)]
             hi = vals[min(n - 1, int((p + 0.01) * n) + 1)]
             assert lo <= got <= hi
+
+
+def test_any_statement_runs_over_the_order_table(spark):
+    got = analysis_run.run_sql(edge_orders(spark), "select count(*) as n from mine where region = 'North'", "mine")
+    assert [r.n for r in got.collect()] == [5]
+
+
+def test_rerun_replaces_earlier_outputs(spark):
+    base = tempfile.mkdtemp(prefix="tables-")
+    out = tempfile.mkdtemp(prefix="reports-")
+    edge_orders(spark).write.parquet(f"{base}/1/erp_orders.parquet")
+    edge_orders(spark).limit(1).write.parquet(f"{base}/2/erp_orders.parquet")
+    for run, rows in (("1", 12), ("2", 1)):
+        analysis_run.analysis_report_tables(spark, f"{base}/{run}", out_dir=out)
+        newest = latest_run(spark, job_root(spark, "analysis_report_tables", out))
+        assert [r.total_rows for r in spark.read.parquet(f"{newest}/data_quality").collect()] == [rows]
+
+
+def test_whole_run_from_raw_lines(spark):
+    # Made-up feed of two good lines, one short line and an empty one.
+    header = "order_id,customer_id,category,region,source_system,quantity,unit_price,order_date,approval_date," \
+             "ship_date,invoice_date,status,amount"
+    lines = [header, "A,C,Tea,North,WEB,2,5,2025-01-01,2025-01-02,2025-01-04,2025-01-07,Invoiced,10",
+             "A,C,tea,,WEB,1,5,2025-01-05,2025-01-05,2025-01-04,2025-01-07,Invoiced,-5", "A,B", ""]
+    base, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="runs-")
+    spark.createDataFrame([("f.csv", i + 1, None, x) for i, x in enumerate(lines)],
+                          "feed_file string, line_no bigint, received_at timestamp_ntz, line string") \
+        .write.parquet(f"{base}/order_feed.parquet")
+    for _ in range(2):
+        doc = analysis_run.order_analysis_run(spark, base, out_dir=out).collect()[0]
+    assert tuple(doc.kpis) == (2, 3, 1, 6.0)
+    assert [tuple(x) for x in doc.step_durations] == [
+        ("Order → Approval", 1.0), ("Approval → Ship", 2.0), ("Ship → Invoice", 3.0)]
+    assert [tuple(x) for x in doc.cycle_by_region] == [("North", 1, 6.0)]
+    assert [(x.category, x.orders, float(x.total_revenue)) for x in doc.revenue_by_category] == [("tea", 1, 10.0)]
+    assert [x["count"] for x in doc.quality_breakdown] == [1, 1, 1, 1]
+    newest = latest_run(spark, job_root(spark, "order_analysis_run", out))
+    assert spark.read.parquet(f"{newest}/lines").where("kind = 'rejected'").count() == 2
+
+
+def test_split_keeps_every_row_once(spark):
+    base = tempfile.mkdtemp(prefix="tables-")
+    edge_orders(spark).write.parquet(f"{base}/erp_orders.parquet")
+    got = table_jobs.split_clean_and_quarantine(spark, base).collect()
+    assert len(got) == 12 and sum(not r.issues for r in got) == 7
+    assert {r.order_id for r in got if r.issues} == {"C", "D", "E", "F", None}
+
+
+def test_star_schema_counts(spark):
+    tables = os.path.join(tables_root(), "sf0.001")
+    jobs = (order_jobs.lineitem_duplicate_keys, order_jobs.lineitem_ship_before_order,
+            order_jobs.customer_nonpositive_balance)
+    assert [job(spark, tables).collect()[0][0] for job in jobs] == [1161, 2815, 11]

@@ -8,10 +8,12 @@ re-sends some rows or files already processed).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -19,9 +21,9 @@ from conftest import rows_of, tables_root
 from orderflow.operators import changes as ch
 from orderflow.operators import events as ev
 from orderflow.schema import CHANGE_SCHEMA, EVENT_SCHEMA, FEED_SCHEMA
-from orderflow.sources.feed import parse_feed
-from orderflow.sources.tables import read_table
-from orderflow.streaming import changes_stream, event_streams, feed_stream
+from orderflow.sources.feed import parse_feed, quarantine_feed
+from orderflow.sources.tables import read_table, stream_files
+from orderflow.streaming import batches, changes_stream, event_streams, feed_stream
 
 ARROW = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(),
          "decimal(18,2)": pa.decimal128(18, 2), "timestamp_ntz": pa.timestamp("us")}
@@ -59,7 +61,7 @@ def test_event_streams_survive_restart(spark):
     for i, part in enumerate(parts[:3]):
         _drop(part, land, f"p{i}", EVENT_SCHEMA)
     def stream():
-        return event_streams.read_event_stream(spark, land, files_per_batch=1)
+        return stream_files(spark, land, EVENT_SCHEMA, files_per_batch=1)
     jobs = {
         "dedup": lambda: event_streams.dedup_stream(stream(), f"{work}/dedup", f"{work}/c1"),
         "timelines": lambda: event_streams.timeline_stream(stream(), f"{work}/tl", f"{work}/c2"),
@@ -90,7 +92,7 @@ def test_feed_ingest_survives_restart_and_skips_resent_files(spark):
     for i, f in enumerate(files[:half]):
         _drop(f, land, f"f{i:03d}", FEED_SCHEMA)
     def stream():
-        return feed_stream.read_feed_stream(spark, land, files_per_batch=1)
+        return stream_files(spark, land, FEED_SCHEMA, files_per_batch=1)
     _run(feed_stream.ingest_stream(stream(), f"{work}/tables", f"{work}/ckpt"))
     for i, f in enumerate(files[half:], start=half):
         _drop(f, land, f"f{i:03d}", FEED_SCHEMA)
@@ -109,14 +111,14 @@ def test_change_stream_survives_restart(spark):
     # The later half goes first, so older changes arrive late after the restart.
     order = [3, 4, 0, 1, 2]
     def stream():
-        return changes_stream.read_change_stream(spark, land, files_per_batch=1)
+        return stream_files(spark, land, CHANGE_SCHEMA, files_per_batch=1)
     for n, i in enumerate(order[:2]):
         _drop(parts[i], land, f"c{n}", CHANGE_SCHEMA)
-    _run(changes_stream.merge_stream(stream(), orders, f"{work}/tables", f"{work}/ckpt"))
+    _run(changes_stream.merge_stream(stream(), f"{work}/tables", f"{work}/ckpt"))
     for n, i in enumerate(order[2:], start=2):
         _drop(parts[i], land, f"c{n}", CHANGE_SCHEMA)
     _drop(parts[3].head(20), land, "c9_redelivered", CHANGE_SCHEMA)
-    _run(changes_stream.merge_stream(stream(), orders, f"{work}/tables", f"{work}/ckpt"))
+    _run(changes_stream.merge_stream(stream(), f"{work}/tables", f"{work}/ckpt"))
     got = changes_stream.current_orders(spark, orders, f"{work}/tables")
     assert rows_of(got) == rows_of(ch.merge_changes(orders, changes))
 
@@ -129,24 +131,24 @@ def test_compacted_change_stream_matches_batch_merge(spark):
     land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
     root = f"{work}/tables"
     def stream():
-        return changes_stream.read_change_stream(spark, land, files_per_batch=1)
-    assert changes_stream.compact_orders(spark, orders, root) is None
+        return stream_files(spark, land, CHANGE_SCHEMA, files_per_batch=1)
+    assert changes_stream.compact_histories(spark, root) is None
     for n in (0, 1):
         _drop(parts[n], land, f"c{n}", CHANGE_SCHEMA)
-    _run(changes_stream.merge_stream(stream(), orders, root, f"{work}/ckpt"))
-    first = changes_stream.compact_orders(spark, orders, root)
+    _run(changes_stream.merge_stream(stream(), root, f"{work}/ckpt"))
+    first = changes_stream.compact_histories(spark, root)
     assert first is not None
-    assert changes_stream.compact_orders(spark, orders, root) == first
+    assert changes_stream.compact_histories(spark, root) == first
     seen = spark.read.schema(CHANGE_SCHEMA).parquet(land)
     assert rows_of(changes_stream.current_orders(spark, orders, root)) == rows_of(ch.merge_changes(orders, seen))
     # Later batches land on top of the snapshot, before and after the next compaction.
     for n in (2, 3):
         _drop(parts[n], land, f"c{n}", CHANGE_SCHEMA)
     _drop(parts[0].head(10), land, "c9_redelivered", CHANGE_SCHEMA)
-    _run(changes_stream.merge_stream(stream(), orders, root, f"{work}/ckpt"))
+    _run(changes_stream.merge_stream(stream(), root, f"{work}/ckpt"))
     expected = rows_of(ch.merge_changes(orders, changes))
     assert rows_of(changes_stream.current_orders(spark, orders, root)) == expected
-    second = changes_stream.compact_orders(spark, orders, root)
+    second = changes_stream.compact_histories(spark, root)
     assert second != first
     assert rows_of(changes_stream.current_orders(spark, orders, root)) == expected
 
@@ -156,7 +158,7 @@ def test_compacted_event_tables_match_batch_results(spark):
     parts = _chunks(events.toPandas(), 4)
     land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
     def stream():
-        return event_streams.read_event_stream(spark, land, files_per_batch=1)
+        return stream_files(spark, land, EVENT_SCHEMA, files_per_batch=1)
     def run_both():
         _run(event_streams.timeline_stream(stream(), f"{work}/tl", f"{work}/c2"))
         _run(event_streams.hourly_stream(stream(), f"{work}/hr", f"{work}/c3"))
@@ -184,3 +186,63 @@ def test_compacted_event_tables_match_batch_results(spark):
             rows_of(ev.order_timelines(events))
         assert rows_of(event_streams.current_hourly_counts(spark, f"{work}/hr")) == \
             rows_of(ev.hourly_milestone_counts(events))
+
+
+def test_tables_in_part_files_give_the_rows_of_one_file(spark):
+    whole = os.path.join(tables_root(), "sf0.001")
+    parts = tempfile.mkdtemp(prefix="parts-")
+    for name in ("milestone_events", "order_feed", "order_changes", "erp_orders"):
+        read_table(spark, whole, name).repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    for job in (event_streams.milestone_events_dedup, event_streams.event_order_timelines,
+                event_streams.hourly_milestone_counts, event_streams.watermarked_daily_cycle_time,
+                feed_stream.order_feed_incremental_ingest, changes_stream.order_changes_stream_merge):
+        want = rows_of(job(spark, whole))
+        assert want and rows_of(job(spark, parts)) == want, job.__name__
+
+
+def test_feed_file_in_parts_loses_no_line(spark):
+    feed = read_table(spark, os.path.join(tables_root(), "sf0.001"), "order_feed")
+    pdf = feed.toPandas().sort_values(["feed_file", "line_no"])
+    first = pdf[pdf.feed_file == pdf.feed_file.iloc[0]]
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    # The end of the file comes first, before the header.
+    for i, part in enumerate([first.iloc[20:], first.iloc[:10], first.iloc[5:20]]):
+        _drop(part, land, f"f{i}", FEED_SCHEMA)
+    _run(feed_stream.ingest_stream(stream_files(spark, land, FEED_SCHEMA, 1), f"{work}/tables", f"{work}/ckpt"))
+    only = feed.where(feed.feed_file == first.feed_file.iloc[0])
+    assert rows_of(feed_stream.ingested_rows(spark, f"{work}/tables")) == rows_of(parse_feed(only))
+    assert rows_of(feed_stream.quarantined_lines(spark, f"{work}/tables")) == rows_of(quarantine_feed(only))
+
+
+def test_half_written_batch_is_replayed_once(spark):
+    table = tempfile.mkdtemp(prefix="table-")
+    rows = spark.range(10).selectExpr("id as change_id")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{table}/batch_id=0/attempt=died")
+    schema = rows.schema
+    assert batches.read_batches(spark, table, schema).count() == 0
+    for _ in range(2):
+        batches.append_batch(rows, table, 0)
+    assert batches.read_batches(spark, table, schema).count() == 10
+
+
+def test_each_final_day_is_emitted_once(spark):
+    # Made-up events: order, milestone, day of 2025 on which it happened; each list arrives as one file.
+    files = [
+        [("A", "created", 1), ("B", "created", 2), ("A", "invoiced", 5)],
+        [("C", "created", 140), ("B", "invoiced", 150), ("B", "invoiced", 150), ("D", "created", 151)],
+        [("D", "invoiced", 5), ("C", "invoiced", 150), ("D", "approved", 160)],  # D's invoice is far too late
+        [("C", "approved", 170), ("D", "invoiced", 170)],
+    ]
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    start = dt.datetime(2025, 1, 1, 12)
+    seen = []
+    for i, events in enumerate(files):
+        rows = [(100 * i + n, order, step, start + dt.timedelta(days=day - 1), start + dt.timedelta(days=200 + i), "WEB")
+                for n, (order, step, day) in enumerate(events)]
+        _drop(pd.DataFrame(rows, columns=EVENT_SCHEMA.names), land, f"e{i}", EVENT_SCHEMA)
+        _run(event_streams.daily_cycle_stream(stream_files(spark, land, EVENT_SCHEMA, 1), work, f"{work}/ckpt"))
+        days = batches.read_batches(spark, f"{work}/days", event_streams.DAILY_SCHEMA)
+        seen.append(sorted(tuple(r)[:3] for r in days.collect()))
+    fifth, late = (dt.date(2025, 1, 5), 1, 4.0), (dt.date(2025, 5, 30), 2, 79.0)  # 148 and 10 days
+    assert seen == [[], [fifth], [fifth, late], [fifth, late]]

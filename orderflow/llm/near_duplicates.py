@@ -1,10 +1,11 @@
 """Finding near-duplicate documents with b-bit MinHash.
 
-A document is the set of its word shingles. 256 minima of that set give 40 band keys,
+A document is the set of its word shingles. 200 minima of that set give 40 band keys,
 five minima each, that two documents of similarity 0.8 share at least one of in all but
-one of ten million cases, and a signature of 256 bits: the lowest bit of each minimum.
-Two signatures' equal bits, less those equal by chance, estimate the similarity; pairs
-that may reach the threshold are confirmed on their full sets.
+one of ten million cases. Documents that share a key with another get a signature: the
+two lowest bits of each of 1,024 further minima. The share of equal pairs of bits in two
+signatures, less those equal by chance, estimates the similarity; pairs that may reach
+the threshold are confirmed on their full sets.
 
 Documents with equal sets are one node from the start. Of each bucket of nodes that
 share a band key, first every node is compared with one other, the hub. Only nodes that
@@ -28,13 +29,10 @@ from orderflow.sources.tables import job_dir
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-MINIMA = 256
 BANDS, BAND_ROWS = 40, 5
-#: Five standard errors of the similarity that 256 single bits estimate at 0.8.
-MARGIN = 0.19
-
-_SEEDS = tx.mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
-_MASKS, _FACTORS = _SEEDS[:MINIMA], _SEEDS[MINIMA:] | np.uint64(1)
+SIGNED = 1024
+#: Five standard errors of the similarity that 1,024 pairs of bits estimate at 0.8.
+MARGIN = 0.075
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -57,13 +55,14 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
-def _minima(sets: list[np.ndarray]) -> np.ndarray:
-    """MINIMA rows with the minimum of each set under one permutation."""
+def _minima(sets: list[np.ndarray], count: int, seed: int) -> np.ndarray:
+    """``count`` rows with the minimum of each set under one permutation."""
     flat = np.concatenate(sets)
     starts = np.cumsum([0] + [len(x) for x in sets[:-1]])
-    out = np.empty((MINIMA, len(sets)), np.uint64)
-    for i in range(MINIMA):
-        out[i] = np.minimum.reduceat((flat ^ _MASKS[i]) * _FACTORS[i], starts)
+    seeds = tx.mix(np.arange(seed, seed + 2 * count, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
+    out = np.empty((count, len(sets)), np.uint64)
+    for i in range(count):
+        out[i] = np.minimum.reduceat((flat ^ seeds[i]) * (seeds[count + i] | np.uint64(1)), starts)
     return out
 
 
@@ -80,32 +79,31 @@ def _groups(sets: list[np.ndarray], most: int = 200_000) -> Iterator[tuple[int,
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles``, two hashes of the whole set, band keys and signature of each text."""
+    """``doc_id, n_shingles``, two hashes of the whole set and band keys of each text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(1), words)
             for lo, hi in _groups(sets):
                 own = [x if len(x) else np.zeros(1, np.uint64) for x in sets[lo:hi]]
-                minima = _minima(own)
-                bands = _bands(minima)
-                bits = np.packbits((minima & np.uint64(1)).astype(np.uint8), axis=0).T
+                bands = _bands(_minima(own, BANDS * BAND_ROWS, 1))
                 flat = np.concatenate(own)
                 starts = np.cumsum([0] + [len(x) for x in own[:-1]])
                 total = [np.add.reduceat(tx.mix(flat ^ np.uint64(c)), starts).view(np.int64) for c in (1, 2)]
 
-                def lists(x: np.ndarray) -> pa.Array:
-                    x = np.ascontiguousarray(x).view(np.int64)
-                    ends = np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]
-                    return pa.ListArray.from_arrays(pa.array(ends), pa.array(x.ravel()))
-
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array([len(x) for x in sets[lo:hi]], pa.int64()),
-                     *map(pa.array, total), lists(bands), lists(bits)],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
+                     *map(pa.array, total), _lists(bands)],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+
+    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
-    return docs.mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """A list of 64-bit integers from the bytes of each row."""
+    rows = np.ascontiguousarray(rows).view(np.int64)
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))
 
 
 def _bands(minima: np.ndarray) -> np.ndarray:
@@ -119,11 +117,22 @@ def _bands(minima: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of packed bits for each set: the lowest bits of all its minima, then the second lowest."""
+    minima = _minima(sets, SIGNED, 1_000_003)
+    low, high = (np.packbits((minima >> np.uint64(i) & np.uint64(1)).astype(np.uint8), axis=0).T for i in (0, 1))
+    return np.hstack([low, high])
+
+
 def similarity(a: Column, b: Column) -> Column:
-    """Estimated similarity of two signatures: half of the bits of unlike minima agree by chance."""
-    apart = sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(MINIMA // 64)),
-                F.lit(0))
-    return 1 - 2 * apart / MINIMA
+    """Estimated similarity of two signatures: a quarter of unlike minima agree in both bits by chance."""
+    half = SIGNED // 64
+
+    def differs(i: int) -> Column:
+        return F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+
+    apart = sum((F.bit_count(differs(i).bitwiseOR(differs(half + i))) for i in range(half)), F.lit(0))
+    return 1 - 4 / 3 * apart / SIGNED
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,7 +165,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     full = every.where("n_shingles > 0 and doc_id is not null")
     alike = full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     nodes = stored(full.join(alike, ["set_a", "set_b"]).where("doc_id = node")
-                   .select("node", "bands", "bits").dropDuplicates(["node"]), "nodes")
+                   .select("node", "bands").dropDuplicates(["node"]), "nodes")
 
     banded = nodes.select("node", F.explode("bands").alias("key"))
     hubs = banded.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -164,7 +173,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     compared = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(_sets(docs.join(compared, "doc_id"), words), "sets")
 
-    bits = nodes.select("node", "bits")
+    bits = sets.select(F.col("id").alias("node"), "bits")
     near = percent / 100 - MARGIN
     to_hub = members.where("node != hub").select("node", "hub").distinct().join(bits, "node") \
         .join(bits.select(F.col("node").alias("hub"), F.col("bits").alias("hub_bits")), "hub") \
@@ -174,13 +183,17 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     groups = connected_components(links)
 
     group = F.coalesce("component", "node")
-    placed = stored(members.join(groups, "node", "left").join(bits, "node")
-                    .select("key", "node", "hub", "bits", group.alias("group")), "placed")
     hub_groups = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
-    outside = placed.join(hub_groups, "hub", "left").where(F.col("group") != F.coalesce("hub_group", "hub")) \
+    placed = stored(members.join(groups, "node", "left").join(bits, "node")
+                    .join(hub_groups, "hub", "left")
+                    .select("key", "node", "bits", group.alias("group"),
+                            (group != F.coalesce("hub_group", "hub")).alias("outside")), "placed")
+    outside = placed.where("outside") \
         .select("key", F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("group").alias("group_a"))
+    # Two nodes outside meet once, from the smaller one.
     across = outside.join(placed, "key").where(
-        (F.col("group") != F.col("group_a")) & (similarity(F.col("bits_a"), F.col("bits")) >= near)) \
+        (F.col("group") != F.col("group_a")) & (~F.col("outside") | (F.col("a") < F.col("node")))
+        & (similarity(F.col("bits_a"), F.col("bits")) >= near)) \
         .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
     links = links.unionByName(stored(_confirm(across, sets, percent), "cross_links"))
     groups = connected_components(links)
@@ -193,16 +206,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """The full shingle set of each document, as ``id, shingles``."""
+    """The full shingle set and the signature of each document, as ``id, shingles, bits``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(1), words)
-            for lo, hi in _groups(sets, 1_000_000):
+            for lo, hi in _groups(sets):
                 ends = np.cumsum([0] + [len(x) for x in sets[lo:hi]]).astype(np.int32)
                 values = pa.array(np.concatenate(sets[lo:hi]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(ends), values)],
-                    ["id", "shingles"])
+                    [batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(ends), values),
+                     _lists(_signatures(sets[lo:hi]))], ["id", "shingles", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(build, "id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(build, "id long, shingles array<long>, bits array<long>")

@@ -2,8 +2,8 @@
 
 A document is the set of its word shingles. 200 minima of that set give 40 band keys,
 five minima each, that two documents of similarity 0.8 share at least one of in all but
-one of ten million cases. Documents that share a key with another get a signature: the
-two lowest bits of each of 1,024 further minima. The share of equal pairs of bits in two
+one of ten million cases. Documents that share a key with another get a signature: two
+bits of a hash of each of 1,024 further minima. The share of equal pairs of bits in two
 signatures, less those equal by chance, estimates the similarity; pairs that may reach
 the threshold are confirmed on their full sets.
 
@@ -118,8 +118,12 @@ def _bands(minima: np.ndarray) -> np.ndarray:
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of packed bits for each set: the lowest bits of all its minima, then the second lowest."""
-    minima = _minima(sets, SIGNED, 1_000_003)
+    """A row of packed bits for each set: the lowest bits of its hashed minima, then the second lowest.
+
+    The low bits of a minimum itself depend only on those of the shingle, so two unlike
+    shingles would agree under all permutations or under none.
+    """
+    minima = tx.mix(_minima(sets, SIGNED, 1_000_003))
     low, high = (np.packbits((minima >> np.uint64(i) & np.uint64(1)).astype(np.uint8), axis=0).T for i in (0, 1))
     return np.hstack([low, high])
 

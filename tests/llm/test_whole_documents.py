@@ -70,6 +70,15 @@ def test_chains_and_large_groups_of_near_copies(spark):
     assert rows(near_duplicates(df, words=4).drop("kept")) == Counter(bf.groups(docs, 4))
 
 
+def test_short_texts_at_the_threshold_are_linked(spark):
+    docs = []
+    for i in range(0, 600, 2):  # four shingles and the same with a fifth
+        words = [f"w{i}x{k}" for k in range(8)]
+        docs += [(i, " ".join(words[:7])), (i + 1, " ".join(words))]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert rows(near_duplicates(df, words=4).drop("kept")) == Counter(bf.groups(docs, 4))
+
+
 def test_source_mix(spark, corpus, corpus_rows):
     sizes = corpus.select("doc_id", "source", F.size(F.regexp_extract_all(
         F.coalesce("text", F.lit("")), F.lit("([^\\x20\\x09-\\x0D]+)"))).alias("size"))

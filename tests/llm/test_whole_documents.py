@@ -208,6 +208,37 @@ def test_licenses(spark):
     assert got[6].sentence_ids == ["apache-use"] and got[1].n_licenses == 1
 
 
+def test_license_notices_and_texts(spark):
+    bsd = "Copyright (c) 2020 Someone\n\nRedistribution and use in source and binary forms, with or without\nmodification, are " \
+          "permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above " \
+          "copyright notice, this\n   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must " \
+          "reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n" \
+          "   and/or other materials provided with the distribution.\n"
+    gnu = "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General " \
+          "Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) " \
+          "any later version.\n"
+    wanted = {
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": ["MIT"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;": ["Apache-2.0", "MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "License: BSD-3-Clause": ["BSD-3-Clause"],
+        "The code is released under the terms of the GNU Affero General Public License v3.0.": ["AGPL-3.0"],
+        "Distributed under the GPLv3.": ["GPL-3.0"],
+        "It is available under the GPL.": ["GPL"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Photos are published under a Creative Commons Attribution-ShareAlike 3.0 licence.": ["CC-BY-SA-3.0"],
+        "This is not licensed under the MIT License.": [],
+        "The study was published under MIT supervision.": [],
+        gnu: ["LGPL-2.1"],
+        bsd: ["BSD-2-Clause"],
+        bsd + "\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or "
+              "promote products derived from\n   this software without specific prior written permission.\n": ["BSD-3-Clause"],
+    }
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in find_licenses(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(wanted)} == wanted
+
+
 def test_quality_scorer_on_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

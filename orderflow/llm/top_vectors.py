@@ -23,16 +23,16 @@ SLICES = 2
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 4096
 
-PAIRS = "query_id long, vec_id long, score long"
+PAIRS = "query_id long, search long, vec_id long, score long"
 
 
-def _matrix(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors and cutoffs of one block."""
+def _matrix(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, vectors, cutoffs and search keys of one block."""
     block = column[row].values
     parts = block.field(1)
     return (block.field(0).to_numpy(zero_copy_only=False),
             parts.flatten().to_numpy(zero_copy_only=False).reshape(len(block), -1),
-            block.field(2).to_numpy(zero_copy_only=False))
+            block.field(2).to_numpy(zero_copy_only=False), block.field(3).to_numpy(zero_copy_only=False))
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -51,20 +51,21 @@ def _search(k: int, slices: int, choose: Callable) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                ids, queries, cutoffs = _matrix(batch.column(0), row)
-                others, vectors, _ = _matrix(batch.column(1), row)
+                ids, queries, cutoffs, searches = _matrix(batch.column(0), row)
+                others, vectors, *_ = _matrix(batch.column(1), row)
                 cuts = np.linspace(0, vectors.shape[1], slices + 1).astype(int)
                 parts = np.stack([queries[:, a:b] @ vectors[:, a:b].T for a, b in zip(cuts, cuts[1:])])
-                found: list[tuple[int, int, int]] = []
+                found: list[tuple[int, int, int, int]] = []
                 for i, query in enumerate(ids.tolist()):
                     at = choose(parts[:, i], cutoffs[i])
                     at = at[others[at] != query]
                     totals = parts[:, i, at].sum(0)
                     best = _best(totals, others[at], k)
-                    found += [(query, *x) for x in zip(others[at][best].tolist(), totals[best].astype(int).tolist())]
-                columns = list(zip(*found)) or [(), (), ()]
+                    found += [(query, int(searches[i]), *x)
+                              for x in zip(others[at][best].tolist(), totals[best].astype(int).tolist())]
+                columns = list(zip(*found)) or [(), (), (), ()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                                 ["query_id", "vec_id", "score"])
+                                                 ["query_id", "search", "vec_id", "score"])
 
     return search
 
@@ -75,16 +76,20 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: int
     Both inputs have ``vec_id`` (integer) and ``vector`` (array of whole numbers as double,
     all of one length); a query never finds rows with its own id. Ranks start at 1, and ties
     go to the smaller ``vec_id``. A query with fewer candidates gets them all, and one
-    without any gets no row. Rows with a null id or vector take no part. ``vectors`` is
-    read more than once, so pass a stored table or a cheap projection of one.
+    without any gets no row. Queries alike in id and vector are one search; each further
+    vector under an id is a search of its own, with its own ranks. Every row of ``vectors``
+    is a candidate. Rows with a null id or vector take no part. ``vectors`` is read more than once, so pass a stored table or a cheap projection of one.
     """
     known = "vec_id is not null and vector is not null"
     vectors, queries = (tx.only(x, "vec_id", "vector").where(known) for x in (vectors, queries))
     blocks = -(-vectors.count() // CANDIDATE_BLOCK) or 1
     query_blocks = -(-queries.count() // QUERY_BLOCK) or 1
 
+    queries = queries.dropDuplicates(["vec_id", "vector"]).withColumn("search", F.xxhash64("vector"))
+
     def packed(df: DataFrame, n: int, name: str) -> DataFrame:
-        rows = F.struct("vec_id", "vector", *(["cutoff"] if "cutoff" in df.columns else [F.lit(0.0).alias("cutoff")]))
+        rows = F.struct("vec_id", "vector", *[c if c in df.columns else F.lit(0).cast(kind).alias(c)
+                                              for c, kind in (("cutoff", "double"), ("search", "long"))])
         return df.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(name)).agg(F.collect_list(rows).alias(f"{name}_rows"))
 
     candidates = packed(vectors, blocks, "block")
@@ -102,10 +107,10 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: int
     def sufficient(parts: np.ndarray, cutoff: float) -> np.ndarray:
         return np.flatnonzero((parts >= cutoff / len(parts)).any(0))
 
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "search").orderBy(F.desc("score"), "vec_id")
     first = run(queries, leaders).withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k) \
-        .select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("cutoff"))
-    asked = queries.join(first.dropDuplicates(["vec_id"]), "vec_id", "left") \
+        .select(F.col("query_id").alias("vec_id"), "search", F.col("score").cast("double").alias("cutoff"))
+    asked = queries.join(first, ["vec_id", "search"], "left") \
         .withColumn("cutoff", F.coalesce("cutoff", F.lit(float("-inf"))))
     return run(asked, sufficient).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

@@ -188,6 +188,13 @@ def test_top_vectors(spark):
     assert top_vectors(few.limit(0), few).isEmpty() and top_vectors(few, few.limit(0)).isEmpty()
 
 
+def test_repeated_queries_are_searched_once_for_each_vector(spark):
+    vectors = spark.createDataFrame([(i, [float(i), float(-i)]) for i in range(9)], "vec_id long, vector array<double>")
+    queries = spark.createDataFrame([(0, [1.0, 0.0])] * 3 + [(0, [0.0, 1.0])], vectors.schema)
+    up, down = [(0, r, 9 - r, 9 - r) for r in (1, 2, 3)], [(0, r, r, -r) for r in (1, 2, 3)]
+    assert rows(top_vectors(vectors, queries, k=3)) == Counter(up + down)
+
+
 def test_vectors_with_missing_parts_take_no_part(spark, tmp_path):
     bad = [(50, None), (51, [1.0, None]), (52, [float("nan"), 1.0]), (53, [float("inf"), 1.0])]
     good = [(0, [0.5, -0.001]), (1, [0.25, 1.0]), (2, [0.25, 1.0])]

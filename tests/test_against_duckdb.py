@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, tables_root
+from comparing import assert_same_rows, tables_root
 from orderflow.plans import event_jobs, order_jobs, table_jobs
 
 TABLES = ("erp_orders", "milestone_events", "order_changes", "orders", "customer", "lineitem")

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import normalise, tables_root
+from comparing import normalise, tables_root
 from edge_rows import edge_orders
 from orderflow.operators.changes import latest_changes, merge_changes
 from orderflow.schema import CHANGE_SCHEMA, CHANGE_VALUE_COLUMNS, ORDER_COLUMNS

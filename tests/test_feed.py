@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
-from conftest import normalise, rows_of, tables_root
+from comparing import normalise, rows_of, tables_root
 from edge_rows import edge_orders
 from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderflow.sources import csv_io

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import tables_root
+from comparing import tables_root
 from orderflow.operators import process, quality, report, revenue
 from orderflow.sources.tables import read_table
 

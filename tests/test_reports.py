@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_root
+from comparing import tables_root
 from edge_rows import edge_orders
 from orderflow.operators import process, report, revenue
 from orderflow.plans import analysis_run

@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import rows_of, tables_root
+from comparing import rows_of, tables_root
 from orderflow.operators import changes as ch
 from orderflow.operators import events as ev
 from orderflow.schema import CHANGE_SCHEMA, EVENT_SCHEMA, FEED_SCHEMA

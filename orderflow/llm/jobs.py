@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import (
-    licenses, line_index, line_rules, mixing, near_duplicates, packing, quality_model, repeated_bytes,
-    repeated_phrases, top_vectors,
+    divergence, jaccard_join, lexical_search, licenses, line_index, line_rules, mixing, near_duplicates, packing,
+    quality_model, repeated_bytes, repeated_phrases, top_vectors,
 )
 from orderflow.llm import text as tx
 from orderflow.sources.tables import job_dir, read_table
@@ -77,3 +77,18 @@ def repeated_phrase_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without 13-word phrases of earlier ones, as counts and a hash of what is left."""
     left = repeated_phrases.remove_repeated_phrases(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles, found by an exact join."""
+    return jaccard_join.jaccard_groups(read_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words, and by which words."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, hour_floor, micros_between
-from orderflow.functions.rounding import mean_days_of, round_ratio
+from orderflow.functions.rounding import mean_days, mean_days_of, round_ratio, sum_micros
 from orderflow.functions.rules import normalise_label
+from orderflow.operators.history import carry_forward
 from orderflow.schema import EVENT_MILESTONES, EVENT_TO_COLUMN
 
 TIMELINE_COLUMNS = {"created": "created_at", "approved": "approved_at",
@@ -156,3 +157,25 @@ def reconcile_with_orders(events: DataFrame, orders: DataFrame, tolerance_days:
     out = per_key.groupBy("step").agg(F.count(F.lit(1)).alias("compared"), F.count_if("_ok").alias("agreeing"))
     return out.select(F.col("step").alias("milestone"), "compared", "agreeing",
                       (F.col("compared") - F.col("agreeing")).alias("disagreeing"))
+
+
+def transition_graph(events: DataFrame) -> DataFrame:
+    """Which milestone directly follows which, how often, for how many orders and after how many days.
+
+    An order's path is all its events by time, repeats and unknown labels included; events
+    without a time are left out. A path begins with a transition from NULL and ends with one to NULL.
+    """
+    label = normalise_label("milestone")
+    path = dedup_events(events).where(F.col("event_time").isNotNull()).select(
+        "order_id", "event_time", "event_id", label.alias("label"), F.struct(label.alias("label"), "event_time").alias("last"))
+    steps = carry_forward(path, "order_id", "event_time", ["event_id"], ["last"], before=True).select(
+        "order_id", F.col("last.label").alias("from_milestone"), F.col("label").alias("to_milestone"),
+        micros_between("last.event_time", "event_time").alias("us"))
+    ends = path.groupBy("order_id").agg(F.max_by("label", F.struct("event_time", "event_id")).alias("from_milestone")) \
+        .select("order_id", "from_milestone", F.lit(None).cast("string").alias("to_milestone"), F.lit(None).cast("long").alias("us"))
+    pair = ["from_milestone", "to_milestone"]
+    # By order first: distinct orders are then counted without gathering them.
+    per_order = steps.unionByName(ends).groupBy(*pair, "order_id").agg(F.count(F.lit(1)).alias("n"), sum_micros(F.col("us")).alias("us"))
+    return per_order.groupBy(*pair).agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("orders"),
+                                        F.sum("us").alias("us")) \
+        .select(*pair, "transitions", "orders", mean_days(F.col("us"), F.col("transitions")).alias("avg_days"))

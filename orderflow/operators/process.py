@@ -136,3 +136,29 @@ def cycle_time_percentiles_by(df: DataFrame, dim: str = "region", probabilities=
     base = (valid_timeline(df).where(F.col(dim).isNotNull() & F.col("invoice_date").isNotNull())
             .select(dim, micros_between("order_date", "invoice_date").alias("_us")))
     return exact_percentiles(base, dim, "_us", probabilities, list(names), float(MICROS_PER_DAY))
+
+
+def optimization_potential(df: DataFrame, dim: str = "region", steps=STEPS, timeline=TIMELINE) -> DataFrame:
+    """Days spent beyond the typical duration, per group and process step.
+
+    ``typical_days`` is the median of a step over all groups. ``slow_orders`` took longer, and
+    ``excess_days`` is the median of how much longer. ``potential_days``, their product, ranks
+    where speeding up saves most; a few wrong dates don't decide it. Rows without a group or
+    without both milestones of a step are left out.
+    """
+    from orderflow.operators.ranks import exact_percentiles
+    per_step = F.explode(F.array(*[F.struct(F.lit(name).alias("step"), micros_between(a, b).alias("us")) for name, a, b in steps]))
+    base = valid_timeline(df, *timeline).where(F.col(dim).isNotNull()).select(F.col(dim).alias("dim"), per_step.alias("s")) \
+        .where("s.us is not null").select(F.struct("dim", "s.step").alias("cell"), "s.step", "s.us")
+    # Twice the median is a whole number of microseconds, so all comparisons are exact.
+    typical = exact_percentiles(base.select("step", "us"), "step", "us", [0.5], ["half"], 0.5) \
+        .select("step", F.col("half").cast("long").alias("twice_typical"))
+    measured = base.join(F.broadcast(typical), "step")  # one row for each step
+    counts = measured.groupBy("cell").agg(F.count(F.lit(1)).alias("orders"), F.max("twice_typical").alias("twice_typical"))
+    excess = measured.select("cell", (2 * F.col("us") - F.col("twice_typical")).alias("twice_excess")).where("twice_excess > 0")
+    slow = exact_percentiles(excess, "cell", "twice_excess", [0.5], ["excess_days"], 2.0 * MICROS_PER_DAY) \
+        .withColumnRenamed("orders", "slow_orders")
+    return counts.join(slow, "cell", "left").na.fill(0, ["slow_orders", "excess_days"]).select(
+        F.col("cell.dim").alias(dim), "cell.step", "orders",
+        (F.col("twice_typical") / F.lit(2.0 * MICROS_PER_DAY)).alias("typical_days"), "slow_orders", "excess_days",
+        (F.col("slow_orders") * F.col("excess_days")).alias("potential_days"))

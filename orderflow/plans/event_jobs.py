@@ -171,3 +171,21 @@ FROM c GROUP BY step
 
 # Copies of an event are identical, so distinct rows are distinct events.
 MILESTONE_EVENTS_DEDUP_SQL = "SELECT DISTINCT * FROM milestone_events"
+
+
+def process_transition_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The process as it really runs: transitions between consecutive events, loops included."""
+    return ev.transition_graph(_events(spark, tables_dir))
+
+
+PROCESS_TRANSITION_GRAPH_SQL = f"""
+WITH d AS (SELECT DISTINCT order_id, event_id, event_time, {_LABEL_SQL} AS label FROM milestone_events
+    WHERE event_time IS NOT NULL),
+s AS (SELECT *, lag(label) OVER w AS before, lag(event_time) OVER w AS since, lead(event_id) OVER w AS next
+    FROM d WINDOW w AS (PARTITION BY order_id ORDER BY event_time, event_id)),
+t AS (SELECT order_id, before, label, epoch_us(event_time) - epoch_us(since) AS us FROM s
+    UNION ALL SELECT order_id, label, NULL, NULL FROM s WHERE next IS NULL)
+SELECT before AS from_milestone, label AS to_milestone, count(*) AS transitions, count(DISTINCT order_id) AS orders,
+       round(sum(us)::DOUBLE / (count(us) * 864e6), 0) / 100 AS avg_days
+FROM t GROUP BY before, label
+"""

@@ -589,3 +589,24 @@ SELECT trim(raw) AS trimmed_key, count(*) AS variants, sum(n)::BIGINT AS rows, l
 FROM (SELECT order_id AS raw, count(*) AS n FROM erp_orders WHERE order_id IS NOT NULL GROUP BY order_id)
 GROUP BY trim(raw) HAVING count(*) > 1
 """
+
+
+def process_optimization_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where speeding up the process would save most: days beyond the typical duration, per region and step."""
+    return process.optimization_potential(_orders(spark, tables_dir))
+
+
+PROCESS_OPTIMIZATION_POTENTIAL_SQL = f"""
+WITH steps AS (SELECT region, unnest([
+        {{'step': 'order_to_approval', 'us': {_us('order_date', 'approval_date')}}},
+        {{'step': 'approval_to_ship', 'us': {_us('approval_date', 'ship_date')}}},
+        {{'step': 'ship_to_invoice', 'us': {_us('ship_date', 'invoice_date')}}}]) AS s
+    FROM erp_orders WHERE {_VALID} AND region IS NOT NULL),
+measured AS (SELECT region, s.step AS step, s.us AS us, median(s.us) OVER (PARTITION BY s.step) AS typical
+    FROM steps WHERE s.us IS NOT NULL),
+found AS (SELECT region, step, count(*) AS orders, any_value(typical) / 864e8 AS typical_days,
+        count(*) FILTER (us > typical) AS slow_orders,
+        coalesce(median(us - typical) FILTER (us > typical), 0) / 864e8 AS excess_days
+    FROM measured GROUP BY region, step)
+SELECT *, slow_orders * excess_days AS potential_days FROM found
+"""

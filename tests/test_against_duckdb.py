@@ -11,13 +11,13 @@ import os
 import pytest
 
 from comparing import assert_same_rows, tables_root
-from orderflow.plans import event_jobs, order_jobs, table_jobs
+from orderflow.plans import event_jobs, history_jobs, order_jobs, table_jobs
 
 TABLES = ("erp_orders", "milestone_events", "order_changes", "orders", "customer", "lineitem")
 
 
 def _cases():
-    for module in (order_jobs, event_jobs, table_jobs):
+    for module in (order_jobs, event_jobs, history_jobs, table_jobs):
         for name in sorted(dir(module)):
             if not name.endswith("_SQL") or name.startswith("_"):
                 continue

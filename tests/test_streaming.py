@@ -16,10 +16,13 @@ import time
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from comparing import rows_of, tables_root
 from orderflow.operators import changes as ch
 from orderflow.operators import events as ev
+from orderflow.operators import report
 from orderflow.schema import CHANGE_SCHEMA, EVENT_SCHEMA, FEED_SCHEMA
 from orderflow.sources.feed import parse_feed, quarantine_feed
 from orderflow.sources.tables import read_table, stream_files
@@ -83,23 +86,40 @@ def test_event_streams_survive_restart(spark):
         rows_of(ev.hourly_milestone_counts(events))
 
 
-def test_feed_ingest_survives_restart_and_skips_resent_files(spark):
+def _landed_feed(spark, files):
+    land = tempfile.mkdtemp(prefix="land-")
+    for i, f in enumerate(files):
+        _drop(f, land, f"f{i:03d}", FEED_SCHEMA)
+    return spark.read.schema(FEED_SCHEMA).parquet(land)
+
+
+def test_feed_files_are_taken_whole_and_once(spark, monkeypatch):
     feed = read_table(spark, os.path.join(tables_root(), "sf0.01"), "order_feed")
     pdf = feed.toPandas().sort_values(["received_at", "feed_file", "line_no"])
     files = [g for _, g in pdf.groupby("feed_file", sort=False)]
-    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
-    half = len(files) // 2
-    for i, f in enumerate(files[:half]):
-        _drop(f, land, f"f{i:03d}", FEED_SCHEMA)
-    def stream():
-        return stream_files(spark, land, FEED_SCHEMA, files_per_batch=1)
-    _run(feed_stream.ingest_stream(stream(), f"{work}/tables", f"{work}/ckpt"))
-    for i, f in enumerate(files[half:], start=half):
-        _drop(f, land, f"f{i:03d}", FEED_SCHEMA)
-    _drop(files[0], land, "f999_resent", FEED_SCHEMA)  # a finished file arrives again
-    _run(feed_stream.ingest_stream(stream(), f"{work}/tables", f"{work}/ckpt"))
-    got = feed_stream.ingested_rows(spark, f"{work}/tables")
-    assert rows_of(got) == rows_of(parse_feed(feed))
+    work, half = tempfile.mkdtemp(prefix="work-"), len(files) // 2
+    # Each file lies in two parts, the later one first.
+    early = _landed_feed(spark, [part for f in files[:half] for part in (f.iloc[9:], f.iloc[:9])])
+    feed_stream.ingest_files(early, work, files_per_batch=1, batches=1)
+    names = [f.feed_file.iloc[0] for f in files]
+    assert {r.feed_file for r in feed_stream.ingested_rows(spark, work).select("feed_file").distinct().collect()} == set(names[:1])
+    with monkeypatch.context() as patch:  # stop after the next files are written down
+        patch.setattr(feed_stream, "parse_lines", None)
+        with pytest.raises(TypeError):
+            feed_stream.ingest_files(early, work, files_per_batch=1)
+    feed_stream.update_figures(spark, work)
+    resent = files[0].assign(line_no=files[0].line_no + 1000)  # a finished file comes again with new lines
+    everything = _landed_feed(spark, [*files, resent])
+    feed_stream.ingest_files(everything, work, files_per_batch=2)
+    assert rows_of(feed_stream.ingested_rows(spark, work)) == rows_of(parse_feed(feed))
+    assert rows_of(feed_stream.quarantined_lines(spark, work)) == rows_of(quarantine_feed(feed))
+
+    feed_stream.update_figures(spark, work)
+    figures = {r.feed_file: tuple(r)[3:] for r in feed_stream.running_figures(spark, work).collect()}
+    assert list(figures) and set(figures) == set(names)
+    for upto in (1, 2, half, len(files)):
+        so_far = parse_feed(feed.where(F.col("feed_file").isin(names[:upto])))
+        assert figures[names[upto - 1]] == tuple(report.kpi_summary(so_far).first())
 
 
 def test_change_stream_survives_restart(spark):
@@ -200,20 +220,6 @@ def test_tables_in_part_files_give_the_rows_of_one_file(spark):
         assert want and rows_of(job(spark, parts)) == want, job.__name__
 
 
-def test_feed_file_in_parts_loses_no_line(spark):
-    feed = read_table(spark, os.path.join(tables_root(), "sf0.001"), "order_feed")
-    pdf = feed.toPandas().sort_values(["feed_file", "line_no"])
-    first = pdf[pdf.feed_file == pdf.feed_file.iloc[0]]
-    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
-    # The end of the file comes first, before the header.
-    for i, part in enumerate([first.iloc[20:], first.iloc[:10], first.iloc[5:20]]):
-        _drop(part, land, f"f{i}", FEED_SCHEMA)
-    _run(feed_stream.ingest_stream(stream_files(spark, land, FEED_SCHEMA, 1), f"{work}/tables", f"{work}/ckpt"))
-    only = feed.where(feed.feed_file == first.feed_file.iloc[0])
-    assert rows_of(feed_stream.ingested_rows(spark, f"{work}/tables")) == rows_of(parse_feed(only))
-    assert rows_of(feed_stream.quarantined_lines(spark, f"{work}/tables")) == rows_of(quarantine_feed(only))
-
-
 def test_half_written_batch_is_replayed_once(spark):
     table = tempfile.mkdtemp(prefix="table-")
     rows = spark.range(10).selectExpr("id as change_id")

@@ -10,9 +10,9 @@ unlike sizes can't be similar. Each document has a bitmap of its hashed shingles
 the bits that only one of two bitmaps has bounds their overlap from above, and only pairs
 that pass are settled by intersecting the sorted sets.
 
-Only groups are wanted, not pairs. So each document is first compared with one other of its
-tile, twice, and all pairs of a tile are compared only where its documents then still
-belong to several groups. Documents with equal sets are one node from the start.
+Only groups are wanted, not pairs. So documents with equal sets are one node from the start,
+each node is first compared with one other of its tiles, and a tile is compared as a whole
+only where its nodes then still belong to several groups.
 """
 
 from __future__ import annotations
@@ -31,12 +31,12 @@ from orderflow.sources.tables import job_dir
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-#: Bits of a bitmap.
-BITS = 2048
+#: A bitmap has at least this many bits for each shingle, and its length is a power of two.
+BITS_EACH = 4
 #: Documents of a tile that one task compares with others at a time.
 TILE = 4096
 #: Shingles known as frequent. Their number decides how many documents meet in vain, not what is found.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 18
 
 
 def _portions(sets: list[np.ndarray], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
@@ -62,7 +62,7 @@ def _profile(words: int):
             for lo, hi in _portions(sets):
                 own = sets[lo:hi]
                 shingle, n = np.unique(np.concatenate(own), return_counts=True)
-                often = n > 2
+                often = n > max(2, (hi - lo) // 1000)
                 rest = [None] * (hi - lo - 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array([len(x) for x in own], pa.int64()),
@@ -84,9 +84,7 @@ def _signature(words: int, percent: int, frequent: np.ndarray):
             sets = [x for x in shingle_sets(batch.column(1), words) if len(x)]
             bits, keys = [], []
             for x in sets:
-                marks = np.zeros(BITS, np.uint8)
-                marks[(x & np.uint64(BITS - 1)).astype(np.int64)] = 1
-                bits.append(np.packbits(marks).tobytes())
+                bits.append(_bitmap(x).tobytes())
                 first = len(x) - -(-percent * len(x) // 100) + 1
                 if len(known):
                     at = np.minimum(np.searchsorted(known, x), len(known) - 1)
@@ -99,44 +97,100 @@ def _signature(words: int, percent: int, frequent: np.ndarray):
     return sign
 
 
-def _bitmaps(column: pa.Array) -> np.ndarray:
-    """A row of 64-bit integers for each bitmap."""
-    return tx.text_buffer(column)[0].copy().view(np.uint64).reshape(-1, BITS // 64)
+def _bitmap(x: np.ndarray) -> np.ndarray:
+    """The bitmap of a set. Sets of similar size have bitmaps of one length, or one twice as long."""
+    marks = np.zeros(max(64, 1 << (BITS_EACH * len(x) - 1).bit_length()), np.uint8)
+    marks[(x & np.uint64(len(marks) - 1)).astype(np.int64)] = 1
+    return np.packbits(marks).view(np.uint64)
 
 
-def _may_link(size_a: np.ndarray, a: np.ndarray, size_b: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether two sets can be similar enough, by the greatest overlap that their bitmaps allow."""
+class Bitmaps:
+    """The bitmaps of a column, those of each length together."""
+
+    def __init__(self, column: pa.Array):
+        data, offsets = tx.text_buffer(column)
+        self.words = np.diff(offsets) // 8
+        self._at, self._rows = np.zeros(len(self.words), np.int64), {}
+        for words in np.unique(self.words).tolist():
+            which = np.flatnonzero(self.words == words)
+            self._at[which] = np.arange(len(which))
+            self._rows[words] = data[offsets[which][:, None] + np.arange(8 * words)].view(np.uint64)
+
+    def of(self, rows: np.ndarray) -> np.ndarray:
+        """The bitmaps of some rows, which all have the same length."""
+        return self._rows[int(self.words[rows[0]])][self._at[rows]]
+
+
+def _similarity_bound(size_a: np.ndarray, a: np.ndarray, size_b: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The greatest similarity in percent that the bitmaps ``a`` and ``b`` of two sets allow."""
+    words = min(a.shape[-1], b.shape[-1])
+    while max(a.shape[-1], b.shape[-1]) > words:  # the longer ones are folded to the length of the others
+        a, b = (x if x.shape[-1] == words else x[..., :x.shape[-1] // 2] | x[..., x.shape[-1] // 2:] for x in (a, b))
     both = np.bitwise_count(a & b).sum(axis=-1, dtype=np.int64)
     only_a, only_b = (np.bitwise_count(x).sum(axis=-1, dtype=np.int64) - both for x in (a, b))
     overlap = np.minimum(size_a - only_a, size_b - only_b)
-    return 100 * overlap >= percent * (size_a + size_b - overlap)
+    return 100 * overlap / (size_a + size_b - overlap)
+
+
+def _by_length(*lengths: np.ndarray) -> list[np.ndarray]:
+    """Rows of equal lengths together."""
+    if not len(lengths[0]):
+        return []
+    _, which = np.unique(np.stack(lengths), axis=1, return_inverse=True)
+    order = np.argsort(which.ravel(), kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(which.ravel()[order])) + 1)
 
 
-def _compare_tiles(percent: int):
+def _best_of_groups(pairs: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of (a, b, group, group) have the greatest bound of their two groups, and whether these have other pairs."""
+    order = np.lexsort((-bound, pairs[:, 3], pairs[:, 2]))
+    pairs = pairs[order]
+    first = np.flatnonzero(np.append(True, (pairs[1:, 2:] != pairs[:-1, 2:]).any(axis=1))[:len(order)])
+    unlike = (pairs[:, :2] != np.repeat(pairs[first, :2], np.diff(np.append(first, len(order))), axis=0)).any(axis=1)
+    return order[first], np.logical_or.reduceat(unlike, first) if len(first) else unlike
+
+
+def _compare_tiles(percent: int, best: bool):
     """Pairs within tiles that belong to different groups and pass the bound.
 
-    Rows with ``probe`` are compared with all others of their ``key`` and ``part``.
+    Rows with ``probe`` are compared with all others of their ``key`` and ``part``. With
+    ``best``, only the likeliest pair of each two groups is returned. ``more`` tells whether
+    these have others.
     """
     def compare(table: pa.Table) -> pa.Table:
         key, part, node, group, size = (table[c].to_numpy() for c in ("key", "part", "node", "group", "size"))
-        probe, bits = table["probe"].to_numpy(), _bitmaps(table["bits"])
+        probe, bits = table["probe"].to_numpy(), Bitmaps(table["bits"])
         order = np.lexsort((size, probe, part, key))
         bounds = np.flatnonzero(np.append(True, (np.diff(key[order]) != 0) | (np.diff(part[order]) != 0)))
-        found = [np.zeros((0, 2), np.int64)]
+        found, reached, others = [np.zeros((0, 4), np.int64)], [np.zeros(0)], [np.zeros(0, bool)]
         for tile in np.split(order, bounds[1:]):
             probes, members = tile[probe[tile]], tile[~probe[tile]]
             sizes = size[members]
-            for at in range(0, len(probes), 64):
-                band = probes[at:at + 64]
+            for band in (own[at:at + 64] for own in (probes[x] for x in _by_length(bits.words[probes]))
+                         for at in range(0, len(own), 64)):
                 lo = np.searchsorted(sizes, -(-percent * size[band[0]] // 100))
                 hi = np.searchsorted(sizes, 100 * size[band[-1]] // percent, "right")
-                near = members[lo:hi]
-                alike = (group[band][:, None] != group[near]) & _may_link(
-                    size[band][:, None], bits[band][:, None], size[near], bits[near], percent)
-                i, j = np.nonzero(alike)
-                found.append(np.sort(np.stack([node[band[i]], node[near[j]]], axis=1), axis=1))
-        a, b = np.unique(np.concatenate(found), axis=0).T
-        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+                for near in (members[lo:hi][x] for x in _by_length(bits.words[members[lo:hi]])):
+                    like = _similarity_bound(size[band][:, None], bits.of(band)[:, None], size[near], bits.of(near))
+                    i, j = np.nonzero((like >= percent - 1e-9) & (group[band][:, None] != group[near]))
+                    swap = group[band[i]] > group[near[j]]
+                    a, b = np.where(swap, near[j], band[i]), np.where(swap, band[i], near[j])
+                    pairs = np.stack([node[a], node[b], group[a], group[b]], axis=1)
+                    kept, more = _best_of_groups(pairs, like[i, j]) if best else (slice(None), np.zeros(len(pairs), bool))
+                    found.append(pairs[kept])
+                    reached.append(like[i, j][kept])
+                    others.append(more)
+        pairs, bound = np.concatenate(found), np.concatenate(reached)
+        several = np.concatenate(others)
+        if best:
+            kept, more = _best_of_groups(pairs, bound)
+            marked = {tuple(x) for x in pairs[several, 2:].tolist()}
+            several = more | np.array([tuple(x) in marked for x in pairs[kept, 2:].tolist()], bool)
+        else:
+            kept = np.unique(pairs, axis=0, return_index=True)[1]
+            several = several[kept]
+        return pa.table([*map(pa.array, pairs[kept].T), pa.array(bound[kept]), pa.array(several)],
+                        ["a", "b", "group_a", "group_b", "bound", "more"])
 
     return compare
 
@@ -168,57 +222,62 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
     nodes = stored(with_id.mapInArrow(_signature(words, percent, frequent), "node long, size long, bits binary, keys array<long>")
                    .dropDuplicates(["node"]), "nodes")
     spread = nodes.select("node", F.explode("keys").alias("key"))
-    tiles = spread.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"),
-                                      F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1") \
+    tiles = stored(spread.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"),
+                                             F.bit_xor("node").alias("members")).where("n > 1")
         .groupBy("hub", "n", "members").agg(F.min("key").alias("key"))  # one of the tiles with the same documents
-    members = stored(spread.join(tiles.select("key", "hub", "n").hint("merge"), "key"), "members")
+        .select("key", "hub", "n"), "tiles")
+    members = stored(spread.join(tiles, "key"), "members")
 
     signed = nodes.select("node", "size", "bits")
     owners = every.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    met = members.select("node").distinct()
-    sets = stored(_sets(docs.join(owners.join(met, "node").select("doc_id").distinct(), "doc_id"), words)
-                  .join(met, "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that are links. Only the texts in question are read again."""
+        pairs = stored(pairs, f"{name}_asked")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        # Stored, so that Spark knows its size and need not shuffle the texts for a short list.
+        asked = stored(owners.join(ends, "node"), f"{name}_nodes")
+        sets = stored(_sets(docs.join(asked.select("doc_id"), "doc_id", "left_semi"), words)
+                      .join(asked, "node", "left_semi").dropDuplicates(["node"]), f"{name}_sets")
         a, b = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
         # Merge joins: small as they are when compressed, whole sets are no table to broadcast.
         return stored(pairs.join(a.hint("merge"), "a").join(b.hint("merge"), "b").select("a", "b", "of_a", "of_b")
                       .mapInArrow(_intersect(percent), "a long, b long"), name)
 
-    def linked_to_hubs(pairs: DataFrame, name: str) -> DataFrame:
-        """Links of nodes ``a`` to one of the hubs ``b`` that they were given."""
-        a, b = (signed.select(*[F.col(x).alias(y) for x, y in zip(signed.columns, (c, f"size_{c}", f"bits_{c}"))]) for c in "ab")
-        near = pairs.distinct().join(a, "a").join(b, "b").select("a", "b", "size_a", "bits_a", "size_b", "bits_b") \
-            .mapInArrow(_bounded(percent), "a long, b long, overlap double")
-        return confirmed(near.groupBy("a").agg(F.max_by("b", F.struct("overlap", "b")).alias("b")), name)
-
-    links = linked_to_hubs(members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), "links_1")
+    # Each document with the likeliest of the hubs that its tiles have.
+    a, b = (signed.select(*[F.col(x).alias(y) for x, y in zip(signed.columns, (c, f"size_{c}", f"bits_{c}"))]) for c in "ab")
+    near = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct() \
+        .join(a, "a").join(b, "b").select("a", "b", "size_a", "bits_a", "size_b", "bits_b") \
+        .mapInArrow(_bounded(percent), "a long, b long, bound double")
+    links = confirmed(near.groupBy("a").agg(F.max_by("b", F.struct("bound", "b")).alias("b")), "hub_links")
 
-    def grouped(name: str) -> DataFrame:
-        """Members of the tiles that still have several groups."""
+    # Then the likeliest pair of each two groups that still share a tile, and at last all pairs of such groups.
+    buckets = 1 + members.count() // 20_000
+    for best in (True, False):
+        name = "group_links" if best else "other_links"
         groups = connected_components(links)
         of_hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
-        placed = members.join(groups, "node", "left").join(of_hub, "hub", "left") \
-            .select("key", "node", "hub", "n", F.coalesce("component", "node").alias("group"),
-                    F.coalesce("hub_group", "hub").alias("hub_group"))
-        placed = stored(placed, name)
-        return placed.join(placed.where("`group` != hub_group").groupBy("key").agg(F.min("node").alias("second")), "key")
-
-    left = grouped("grouped_1")
-    second = left.where("node = second").select("key", F.col("group").alias("second_group"))
-    links = links.unionByName(linked_to_hubs(
-        left.join(second, "key").where("`group` != second_group")
-        .select(F.col("node").alias("a"), F.col("second").alias("b")), "links_2"))
-
-    parts = F.expr(f"n div {TILE}")
-    rows = grouped("grouped_2").join(signed, "node").select("key", "node", "group", "hub_group", "size", "bits", parts.alias("parts"))
-    held = rows.select("*", F.expr("pmod(xxhash64(node), parts + 1)").alias("part"), F.lit(False).alias("probe"))
-    probes = rows.where("`group` != hub_group").select("*", F.explode(F.expr("sequence(0L, parts)")).alias("part"),
-                                                       F.lit(True).alias("probe"))
-    buckets = 1 + members.count() // 20_000
-    across = held.unionByName(probes).select("key", "part", "node", "group", "size", "bits", "probe") \
-        .groupBy(F.pmod(F.xxhash64("key", "part"), F.lit(buckets))).applyInArrow(_compare_tiles(percent), "a long, b long")
-    links = links.unionByName(confirmed(across.distinct(), "links_3"))
+        placed = stored(members.join(groups, "node", "left").join(of_hub, "hub", "left").select(
+            "key", "node", F.expr(f"n div {TILE}").alias("parts"), F.coalesce("component", "node").alias("group"),
+            (F.coalesce("component", "node") != F.coalesce("hub_group", "hub")).alias("outside")), f"{name}_placed")
+        if not best:
+            of_open = open_groups.join(groups, "node", "left").select(F.coalesce("component", "node").alias("group")).distinct()
+            placed = placed.join(of_open, "group", "left_semi")
+        rows = placed.join(placed.where("outside").select("key").distinct(), "key", "left_semi").join(signed, "node")
+        held = rows.select("*", F.expr("pmod(xxhash64(node), parts + 1)").alias("part"), F.lit(False).alias("probe"))
+        probes = rows.where("outside").select("*", F.explode(F.expr("sequence(0L, parts)")).alias("part"), F.lit(True).alias("probe"))
+        across = held.unionByName(probes).select("key", "part", "node", "group", "size", "bits", "probe") \
+            .groupBy(F.pmod(F.xxhash64("key", "part"), F.lit(buckets))) \
+            .applyInArrow(_compare_tiles(percent, best), "a long, b long, group_a long, group_b long, bound double, more boolean")
+        if best:
+            pair = F.struct("a", "b")
+            across = stored(across.groupBy("group_a", "group_b").agg(
+                F.max_by(pair, F.struct("bound", "a", "b")).alias("p"), (F.max("more") | (F.min(pair) != F.max(pair))).alias("more")),
+                "group_pairs")
+            # Where a pair was the only one of its groups, these are settled.
+            open_groups = across.where("more").select(F.explode(F.array("p.a", "p.b")).alias("node"))
+            across = across.select("p.*")
+        links = links.unionByName(confirmed(across.select("a", "b").distinct(), name))
 
     reached = owners.join(connected_components(links), "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("group"))
     first = reached.groupBy("group").agg(F.min("doc_id").alias("first"))
@@ -228,15 +287,17 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
 
 
 def _bounded(percent: int):
-    """The pairs that pass the bound, with the share of the union that they may have in common."""
+    """The pairs that can be similar enough, with the greatest similarity that their bitmaps allow."""
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size_a, size_b = (batch.column(i).to_numpy() for i in (2, 4))
-            a, b = (_bitmaps(batch.column(i)) for i in (3, 5))
-            pass_ = np.flatnonzero(_may_link(size_a, a, size_b, b, percent))
-            both = np.bitwise_count(a & b).sum(axis=1) / np.maximum(np.bitwise_count(a | b).sum(axis=1), 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(pass_)), batch.column(1).take(pa.array(pass_)),
-                                              pa.array(both[pass_], pa.float64())], ["a", "b", "overlap"])
+            a, b = (Bitmaps(batch.column(i)) for i in (3, 5))
+            like = np.zeros(len(batch))
+            for rows in _by_length(a.words, b.words):
+                like[rows] = _similarity_bound(size_a[rows], a.of(rows), size_b[rows], b.of(rows))
+            kept = np.flatnonzero(like >= percent - 1e-9)
+            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(pa.array(kept)) for i in (0, 1)), pa.array(like[kept])],
+                                             ["a", "b", "bound"])
 
     return bound
 

@@ -56,13 +56,10 @@ def test_bitmaps_never_rule_out_a_link():
     rng = np.random.default_rng(1)
     for size in (1, 4, 40, 900, 6000):
         a = rng.integers(0, 2**63, size).astype(np.uint64)
-        b = np.concatenate([a[size // 10:], rng.integers(0, 2**63, size // 10).astype(np.uint64)])
-        marks = []
-        for x in (a, b):
-            bits = np.zeros(jaccard_join.BITS, np.uint8)
-            bits[(x & np.uint64(jaccard_join.BITS - 1)).astype(int)] = 1
-            marks.append(np.packbits(bits).view(np.uint64)[None])
-        assert jaccard_join._may_link(np.array([size]), marks[0], np.array([size]), marks[1], 80).all()
+        b = np.concatenate([a[size // 10:], rng.integers(0, 2**63, size // 5).astype(np.uint64)])
+        shared = len(np.intersect1d(a, b))
+        bound = jaccard_join._similarity_bound(np.array([size]), jaccard_join._bitmap(a)[None], np.array([len(b)]), jaccard_join._bitmap(b)[None])
+        assert bound[0] >= 100 * shared / (size + len(b) - shared) - 1e-9
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -110,10 +110,10 @@ NAMES = {
 GRANT = "(?:(?<!not )(?<!never )\\b(?:licen[cs]ed|released|distributed|redistributed|available|published|provided|offered|" \
         "covered|governed|modify it)(?: \\w+){0,3}? (?:under|by)|\\blicen[cs]es (?:\\w+ ){1,6}under|\\bis subject to|" \
         "\\bspdx licen[cs]e identifier|^licen[cs]e)"
-#: Words that may stand before a name, those of other names in a list included.
+#: Words that may stand before a name, those of other names in a list included. A name further off isn't what is granted.
 _BETWEEN = "(?: (?:the|an?|of|terms|conditions|either|both|or|and|later|only|any|version|v?\\d+|licen[cs]es?|open|source|" \
            "permissive|mit|expat|isc|zlib|apache|software|gnu|[al]?gpl(?:v?\\d)?|lesser|library|affero|general|public|mpl|mozilla|" \
-           "epl|eclipse|bsd|clause|two|three|new|cc0?|by|creative|commons|attribution|sa|nc|nd|international))*"
+           "epl|eclipse|bsd|clause|two|three|new|cc0?|by|creative|commons|attribution|sa|nc|nd|international)){0,200}"
 
 #: Licence and the sentences that must follow one another, with only unknown ones between them.
 RULES = [
@@ -153,7 +153,7 @@ RULES = [
 ]
 
 #: A sentence ends at a mark followed by white space or the end; "2.0", "v. 2" and "License: MIT" hold none.
-SENTENCE_BREAK = r"[.!?;:]+(?<!\bv\.)(?<!(?i:licen[sc]e|identifier):)(?:\s+|$)"
+SENTENCE_BREAK = r"(?<![.!?;:])[.!?;:]++(?<!\bv\.)(?<!(?i:licen[sc]e|identifier):)(?:\s+|$)"
 
 
 def normalise(sentence: Column) -> Column:
@@ -208,8 +208,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.split(text, rf"{SENTENCE_BREAK}|\n")
-    paragraphs = F.regexp_replace(text, r"\n[ \t\r*#/]*\n[\s*#/]*", ". ")
-    joined = F.split(F.regexp_replace(paragraphs, r"\s*\n[\s*#/]*", " "), SENTENCE_BREAK)
+    paragraphs = F.regexp_replace(text, r"\n[ \t\r*#/]*+\n[\s*#/]*+", ". ")
+    joined = F.split(F.regexp_replace(paragraphs, r"(?<![^\S\n])[^\S\n]*+\n[\s*#/]*", " "), SENTENCE_BREAK)
     read = tx.only(docs, id_col, text_col).select(
         F.col(id_col), _known(lines).alias("by_line"), _known(joined).alias("by_flow"))
 

@@ -32,7 +32,7 @@ SYMBOLS = np.zeros(256, bool)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 
 #: Words that end in a pile of marks, such as "now!!" or "price$$$"; dots may pile up.
-PILED_MARKS = re.compile(r"[^\w\s.…\"'»”)]{2,}(?=\s|$)")
+PILED_MARKS = re.compile(r"[^\w\s.…\"'»”)]{2}(?=\s|$)")
 SEPARATORS = frozenset("|>»•·/<«-–—")
 SENTENCE_END = (".", "!", "?", "…", ":", ";", '"', "'", "”", "»", ")", "。", "！", "？")
 BOILERPLATE = re.compile(

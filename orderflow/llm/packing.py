@@ -41,6 +41,22 @@ def load_tokenizer(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=2)
+def load_patient_tokenizer(path: str):
+    """The same encoder, slower but for texts of any kind, from the ``.json`` file beside ``path``."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json")
+
+
+def encode_text(text: str, path: str) -> np.ndarray:
+    """The token ids of a text, without an end."""
+    try:
+        return load_tokenizer(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # it gives up on very long runs of white space
+        return np.array(load_patient_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, limit: int = SEQUENCE_TOKENS,
                  keep_ids: bool = False) -> DataFrame:
     """Token pieces of every document: ``doc_id, piece, start, length, ids_crc32`` and, if wanted, ``ids``.
@@ -50,17 +66,17 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, limit: int = SEQ
     the piece's ids as little-endian 32-bit integers. A null or empty text is one piece of
     one token. ``part`` and ``nth`` number the pieces of one length within a task.
     ``tokenizer`` is a file of ranks, by default ``byte_bpe_50k.tiktoken`` in the folder
-    that the environment variable TOKENIZER_DIR names on each machine.
+    that the environment variable TOKENIZER_DIR names on each machine. Texts with very long
+    white space also need the ``.json`` file of the same name.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(
-            tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_to_numpy
+        ranks = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         part, seen = TaskContext.get().partitionId(), np.zeros(limit + 1, np.int64)
         for batch in batches:
             rows, ids = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                tokens = encode(text or "", allowed_special="all")
+                tokens = encode_text(text or "", ranks)
                 tokens = np.append(tokens, np.uint32(END_ID)).astype("<u4")
                 start, end = 0, len(tokens) % limit or limit
                 for piece in range(-(-len(tokens) // limit)):

@@ -17,6 +17,7 @@ only where its nodes then still belong to several groups.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -263,7 +264,13 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
         if not best:
             of_open = open_groups.join(groups, "node", "left").select(F.coalesce("component", "node").alias("group")).distinct()
             placed = placed.join(of_open, "group", "left_semi")
-        rows = placed.join(placed.where("outside").select("key").distinct(), "key", "left_semi").join(signed, "node")
+        # Similar sets are at most one band apart; most documents of a tile have nobody to compare with.
+        width = math.log(100 / percent) * (1 + 1e-9) if percent < 100 else 1.0
+        banded = placed.join(nodes.select("node", F.floor(F.log("size") / width).alias("band")), "node")
+        around = banded.groupBy("key", "band").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
+            .select("key", F.explode(F.expr("array(band - 1, band, band + 1)")).alias("band"), "low", "high") \
+            .groupBy("key", "band").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
+        rows = banded.join(around, ["key", "band"], "left_semi").join(signed, "node")
         held = rows.select("*", F.expr("pmod(xxhash64(node), parts + 1)").alias("part"), F.lit(False).alias("probe"))
         probes = rows.where("outside").select("*", F.explode(F.expr("sequence(0L, parts)")).alias("part"), F.lit(True).alias("probe"))
         across = held.unionByName(probes).select("key", "part", "node", "group", "size", "bits", "probe") \

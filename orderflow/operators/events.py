@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, hour_floor, micros_between
+from orderflow.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, days_between, hour_floor, micros_between
 from orderflow.functions.rounding import mean_days, mean_days_of, round_ratio, sum_micros
 from orderflow.functions.rules import normalise_label
 from orderflow.operators.history import carry_forward
@@ -179,3 +179,42 @@ def transition_graph(events: DataFrame) -> DataFrame:
     return per_order.groupBy(*pair).agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("orders"),
                                         F.sum("us").alias("us")) \
         .select(*pair, "transitions", "orders", mean_days(F.col("us"), F.col("transitions")).alias("avg_days"))
+
+
+def open_orders(events: DataFrame) -> DataFrame:
+    """Orders not yet invoiced: the furthest milestone they have reached and the days since then.
+
+    Waiting is measured up to the newest arrival in the whole stream, whatever event that was.
+    """
+    stages = [F.when(F.col(TIMELINE_COLUMNS[s]).isNotNull(), F.struct(F.lit(s).alias("milestone"), F.col(TIMELINE_COLUMNS[s]).alias("since")))
+              for s in reversed(EVENT_MILESTONES)]
+    now = events.agg(F.max("ingest_time")).scalar()
+    return order_timelines(events).where(F.col(TIMELINE_COLUMNS[EVENT_MILESTONES[-1]]).isNull()) \
+        .select("order_id", F.coalesce(*stages).alias("at")) \
+        .select("order_id", F.col("at.milestone").alias("last_milestone"), "at.since", days_between("at.since", now).alias("waiting_days"))
+
+
+#: What the orders that stand at each milestone wait for.
+STAGES = {"created": "awaiting_approval", "approved": "awaiting_shipping", "shipped": "awaiting_invoice", "invoiced": "invoiced"}
+
+
+def work_in_progress(events: DataFrame) -> DataFrame:
+    """How many orders stand at each stage at the end of every day, days without any news included.
+
+    An order stands at the furthest milestone dated that day or earlier. It enters a stage on the
+    milestone's day and leaves when a further one is reached, so daily counts are running
+    sums of arrivals less departures. Only these sums, one row for each day, meet in one task.
+    """
+    days = [F.col(TIMELINE_COLUMNS[s]).cast("date") for s in EVENT_MILESTONES]
+    moves = []
+    for i, day in enumerate(days):
+        left = F.array_min(F.array(*days[i + 1:])) if days[i + 1:] else F.lit(None).cast("date")
+        stands = day.isNotNull() & (left.isNull() | (left > day))
+        for when, change in ((day, F.when(stands, 1).otherwise(0)), (left, F.when(stands, -1).otherwise(0))):
+            moves.append(F.struct(when.alias("day"), F.lit(EVENT_MILESTONES[i]).alias("step"), change.alias("change")))
+    by_day = order_timelines(events).select(F.explode(F.array(*moves)).alias("m")).where("m.day is not null").groupBy("m.day") \
+        .agg(*[F.sum(F.when(F.col("m.step") == s, F.col("m.change")).otherwise(0)).alias(name) for s, name in STAGES.items()])
+    in_order = Window.partitionBy(F.lit(0)).orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.col("day"))
+    return by_day.select("day", until.alias("until"), *[F.sum(name).over(in_order).alias(name) for name in STAGES.values()]) \
+        .select(F.explode(F.sequence("day", "until")).alias("day"), *STAGES.values())

@@ -189,3 +189,32 @@ SELECT before AS from_milestone, label AS to_milestone, count(*) AS transitions,
        round(sum(us)::DOUBLE / (count(us) * 864e6), 0) / 100 AS avg_days
 FROM t GROUP BY before, label
 """
+
+
+def open_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders not yet invoiced, with the milestone they are stuck at and how long they have waited."""
+    return ev.open_orders(_events(spark, tables_dir))
+
+
+OPEN_ORDER_BACKLOG_SQL = _KNOWN_SQL + """
+SELECT order_id, CASE WHEN shipped_at IS NOT NULL THEN 'shipped' WHEN approved_at IS NOT NULL THEN 'approved'
+           ELSE 'created' END AS last_milestone,
+       coalesce(shipped_at, approved_at, created_at) AS since,
+       (epoch_us((SELECT max(ingest_time) FROM milestone_events)) - epoch_us(since)) / 864e8 AS waiting_days
+FROM t WHERE invoiced_at IS NULL
+"""
+
+
+def work_in_progress_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many orders stood at each stage of the process at the end of every day."""
+    return ev.work_in_progress(_events(spark, tables_dir))
+
+
+WORK_IN_PROGRESS_BY_DAY_SQL = _KNOWN_SQL + """,
+days AS (SELECT unnest(generate_series(min(reported_at)::DATE, max(reported_at)::DATE, INTERVAL 1 DAY))::DATE AS day FROM l),
+stands AS (SELECT day, order_id, max(CASE step WHEN 'created' THEN 0 WHEN 'approved' THEN 1 WHEN 'shipped' THEN 2 ELSE 3 END) AS stage
+    FROM days JOIN l ON reported_at::DATE <= day GROUP BY day, order_id)
+SELECT day, count(*) FILTER (WHERE stage = 0) AS awaiting_approval, count(*) FILTER (WHERE stage = 1) AS awaiting_shipping,
+       count(*) FILTER (WHERE stage = 2) AS awaiting_invoice, count(*) FILTER (WHERE stage = 3) AS invoiced
+FROM stands GROUP BY day
+"""

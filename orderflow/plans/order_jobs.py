@@ -7,10 +7,12 @@ over the same tables; the test suite checks each job against its statement.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import duplicates, process, quality, report, revenue
+from orderflow.operators import causes, duplicates, process, quality, report, revenue
 from orderflow.sources.tables import read_table
 
 ORDERS = "erp_orders"
@@ -610,3 +612,49 @@ found AS (SELECT region, step, count(*) AS orders, any_value(typical) / 864e8 AS
     FROM measured GROUP BY region, step)
 SELECT *, slow_orders * excess_days AS potential_days FROM found
 """
+
+
+def issue_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which kinds of orders have more errors or slow cycles than their share."""
+    return causes.excess_hits(_orders(spark, tables_dir))
+
+
+def _root_causes_sql() -> str:
+    sets = [(a, None) for a in causes.ATTRIBUTES] + list(combinations(causes.ATTRIBUTES, 2))
+    issues = {"missing_region": ("true", _MISSING), "bad_amount": ("true", _BAD_AMOUNT), "bad_dates": ("true", _BAD_DATES),
+              "slow_cycle": (f"{_VALID} AND invoice_date IS NOT NULL", f"{_us('order_date', 'invoice_date')} > 864000000000")}
+    judged = " UNION ALL ".join(f"SELECT *, '{name}' AS issue, coalesce({hit}, false) AS hit FROM o WHERE {which}"
+                                for name, (which, hit) in issues.items())
+    groups = " UNION ALL ".join(
+        f"SELECT issue, '{a}' AS attribute_1, {a}_ AS value_1, {f"'{b}'" if b else 'NULL'} AS attribute_2, {f'{b}_' if b else 'NULL'} AS value_2, hit "
+        f"FROM j{" WHERE issue <> 'missing_region'" if 'region' in (a, b) else ''}" for a, b in sets)
+    return f"""
+WITH o AS (SELECT *, lower(category) AS category_, region AS region_, source_system AS source_system_,
+        strftime(order_date, '%Y-%m') AS order_month_ FROM erp_orders),
+j AS ({judged}),
+totals AS (SELECT issue, count(*) AS n, count(*) FILTER (WHERE hit) AS h FROM j GROUP BY issue),
+g AS (SELECT issue, attribute_1, value_1, attribute_2, value_2, count(*) AS rows, count(*) FILTER (WHERE hit) AS hits
+    FROM ({groups}) GROUP BY ALL)
+SELECT g.*, (hits * n - rows * h) / n::DOUBLE AS excess_hits FROM g JOIN totals USING (issue)
+"""
+
+
+ISSUE_ROOT_CAUSES_SQL = _root_causes_sql()
+
+
+def ship_time_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from order to shipping per order priority, over the line items of the shared tables."""
+    items = read_table(spark, tables_dir, "lineitem").select("l_orderkey", "l_shipdate")
+    orders = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_orderdate", "o_orderpriority")
+    times = process.cycle_time_by(items.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).where("o_orderpriority is not null"),
+                                  ["o_orderpriority"], "o_orderdate", "l_shipdate", ("o_orderdate", "l_shipdate"))
+    return times.select("o_orderpriority", F.col("orders").alias("items"), F.col("avg_cycle_days").alias("avg_ship_days")) \
+        .orderBy(F.desc("avg_ship_days"), "o_orderpriority")
+
+
+SHIP_TIME_BY_PRIORITY_SQL = f"""
+SELECT o_orderpriority, count(*) AS items, {_mean(_us('o_orderdate', 'l_shipdate'))} AS avg_ship_days
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+WHERE l_shipdate >= o_orderdate AND o_orderpriority IS NOT NULL
+GROUP BY o_orderpriority ORDER BY avg_ship_days DESC, o_orderpriority
+"""

@@ -54,6 +54,11 @@ def order_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.quarantine_feed(read_table(spark, tables_dir, "order_feed"))
 
 
+def order_feed_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed cells whose text is no valid value of their column, which are NULL in the order rows."""
+    return feed.cell_errors(read_table(spark, tables_dir, "order_feed"))
+
+
 def write_orders_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the order table as headed CSV and return the rows read back with the feed's rules."""
     path = f"{job_dir(spark, 'write_orders_csv', out_dir)}/orders_csv"

@@ -92,10 +92,9 @@ def _classify(lines: DataFrame) -> DataFrame:
                         n.alias("fields"), reason.alias("reason"))
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Every line as a row of LINE_SCHEMA, typed where it is an order.
+def _placed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Every line with its ``kind``, its cells and where each order column is among them.
 
-    ``headers`` has the ``feed_file`` and ``line`` of first lines, by default those in ``lines``.
     Each line is split once, then joined to the one row of its file that says where each column
     is; Spark broadcasts that side if it is small, and splits a hot file's partition if not.
     """
@@ -105,12 +104,36 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         "feed_file", F.array(*[F.array_position(names, F.lit(c)).cast("int") for c in ORDER_COLUMNS]).alias("places"))
     kind = (F.when(F.col("line_no") == 1, "header").when(F.col("reason").isNotNull(), "rejected")
             .when(F.col("places").isNull(), "headless").otherwise("order"))
-    placed = _classify(lines).join(places, "feed_file", "left").withColumn("kind", kind)
+    return _classify(lines).join(places, "feed_file", "left").withColumn("kind", kind)
+
+
+def _cell(column: str) -> Column:
+    """The text of an order column in a line of :func:`_placed_lines`; NULL where the file lacks the column."""
+    return F.get("cells", F.get("places", F.lit(ORDER_COLUMNS.index(column))) - 1)
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Every line as a row of LINE_SCHEMA, typed where it is an order.
+
+    ``headers`` has the ``feed_file`` and ``line`` of first lines, by default those in ``lines``.
+    """
     is_order = F.col("kind") == "order"
-    cells = [F.when(is_order, typed(c, F.get("cells", F.get("places", F.lit(i)) - 1))).alias(c)
-             for i, c in enumerate(ORDER_COLUMNS)]
-    return placed.select("feed_file", "line_no", *cells, "reason", "fields",
-                         F.when(~is_order, F.col("line")).alias("line"), "kind")
+    cells = [F.when(is_order, typed(c, _cell(c))).alias(c) for c in ORDER_COLUMNS]
+    return _placed_lines(lines, headers).select("feed_file", "line_no", *cells, "reason", "fields",
+                                                F.when(~is_order, F.col("line")).alias("line"), "kind")
+
+
+def cell_errors(lines: DataFrame) -> DataFrame:
+    """Cells of order rows whose text is no valid value of their column, which makes them NULL there.
+
+    A cell that is empty or holds a null token, quoted or not, is missing and no error.
+    """
+    columns = [f.name for f in ORDER_SCHEMA if f.dataType != T.StringType()]
+    wrong = [F.when(~_cell(c).isin(NULL_TOKENS) & typed(c, _cell(c)).isNull(),
+                    F.struct(F.lit(c).alias("column_name"), _cell(c).alias("value"))) for c in columns]
+    return _placed_lines(lines).where("kind = 'order'") \
+        .select("feed_file", "line_no", F.explode(F.array_compact(F.array(*wrong))).alias("cell")) \
+        .select("feed_file", "line_no", "cell.*")
 
 
 def order_rows(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from comparing import normalise, rows_of, tables_root
 from edge_rows import edge_orders
 from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderflow.sources import csv_io
-from orderflow.sources.feed import parse_feed, quarantine_feed
+from orderflow.sources.feed import cell_errors, parse_feed, quarantine_feed
 from orderflow.sources.tables import read_table
 
 NULL_TOKENS = {"", "NA", "N/A", "null"}
@@ -148,6 +148,22 @@ def test_odd_lines(spark):
     assert second.approval_date is None and second.ship_date is None and second.invoice_date is None
     rejected = {r.line_no: (r.reason, r.fields) for r in quarantine_feed(feed).collect()}
     assert rejected == {4: ("empty", 0), 5: ("field_count", 3), 6: ("field_count", 3)}
+    wrong = {(r.line_no, r.column_name, r.value) for r in cell_errors(feed).collect()}
+    assert wrong == {(3, "invoice_date", "bad"), (3, "ship_date", "2025-02-30"), (3, "approval_date", "31/12/2025"),
+                     (3, "unit_price", "x"), (3, "quantity", "2.5")}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_wrong_cells_match_plain_python(spark, scale):
+    feed = read_table(spark, os.path.join(tables_root(), scale), "order_feed")
+    raw = {(r.feed_file, r.line_no): r.line for r in feed.collect()}
+    want = set()
+    for f, n, *values in reference([(f, n, line) for (f, n), line in raw.items()])[0]:
+        names = [t for t, _ in split_line(raw[f, 1].lstrip("\ufeff"))[0]]
+        cells = dict(zip(names, (t for t, _ in split_line(raw[f, n])[0])))
+        want |= {(f, n, c, cells[c]) for c, v in zip(ORDER_COLUMNS, values)
+                 if v is None and cells.get(c, "") not in NULL_TOKENS and ORDER_SCHEMA[c].dataType.simpleString() != "string"}
+    assert {tuple(r) for r in cell_errors(feed).collect()} == want and want
 
 
 def test_csv_round_trip(spark):

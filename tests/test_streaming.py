@@ -19,14 +19,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from comparing import rows_of, tables_root
+from comparing import assert_same_rows, rows_of, tables_root
 from orderflow.operators import changes as ch
 from orderflow.operators import events as ev
 from orderflow.operators import report
 from orderflow.schema import CHANGE_SCHEMA, EVENT_SCHEMA, FEED_SCHEMA
 from orderflow.sources.feed import parse_feed, quarantine_feed
 from orderflow.sources.tables import read_table, stream_files
-from orderflow.streaming import batches, changes_stream, event_streams, feed_stream
+from orderflow.streaming import batches, changes_stream, event_streams, feed_stream, stuck_orders
 
 ARROW = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(),
          "decimal(18,2)": pa.decimal128(18, 2), "timestamp_ntz": pa.timestamp("us")}
@@ -252,3 +252,26 @@ def test_each_final_day_is_emitted_once(spark):
         seen.append(sorted(tuple(r)[:3] for r in days.collect()))
     fifth, late = (dt.date(2025, 1, 5), 1, 4.0), (dt.date(2025, 5, 30), 2, 79.0)  # 148 and 10 days
     assert seen == [[], [fifth], [fifth, late], [fifth, late]]
+
+
+@pytest.mark.parametrize("cuts", [1, 7])
+def test_stuck_orders_are_reported_once_across_restarts(spark, cuts):
+    tables_dir = os.path.join(tables_root(), "odd")
+    pdf = read_table(spark, tables_dir, "milestone_events").toPandas().sort_values("ingest_time", kind="stable")
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    reported = 0
+    for i, part in enumerate(_chunks(pdf, cuts)):
+        _drop(part, land, f"p{i}", EVENT_SCHEMA)
+        if i in (2, cuts - 1):  # stop and restart midway
+            stream = stream_files(spark, land, EVENT_SCHEMA, files_per_batch=1)
+            _run(stuck_orders.stuck_order_stream(stream, f"{work}/alerts", f"{work}/checkpoint"))
+            alerts = spark.read.schema(stuck_orders.ALERT_SCHEMA).parquet(f"{work}/alerts")
+            assert alerts.count() > reported
+            reported = alerts.count()
+    assert_same_rows(alerts, stuck_orders.STUCK_ORDER_ALERTS_SQL, tables_dir, ("milestone_events",))
+
+
+def test_stuck_orders_in_the_whole_table(spark, tmp_path):
+    tables_dir = os.path.join(tables_root(), "sf0.01")
+    alerts = stuck_orders.stuck_order_alerts(spark, tables_dir, str(tmp_path))
+    assert_same_rows(alerts, stuck_orders.STUCK_ORDER_ALERTS_SQL, tables_dir, ("milestone_events",))

@@ -11,9 +11,11 @@ window repeats is settled without ever shuffling all windows:
    the task that gathers that anchor.
 3. That task compares the runs and returns its findings to their blocks.
 
-An anchor may be a phrase of very many documents that differ around it. The runs of such an
-anchor are cut into short pieces and gathered by all that a piece's windows have in
-common instead, which only truly similar texts share.
+An anchor may be a phrase of very many documents that differ around it. The windows of such
+a hot anchor are first counted by their hashes, once for each block. Only runs of windows
+found again are cut out, in short pieces that are gathered by all that a piece's windows have
+in common. What surrounds a passage in each document is thus left out, and its many holders
+send the same few pieces, once for each block.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm import text as tx
+from orderflow.sources.tables import job_dir
 
 BLOCK_BYTES = 8 << 20
 SEGMENT = 1 << 20
@@ -120,8 +123,13 @@ class Windows:
     size: int
     gram: int
 
-    def runs(self, units: Units, wanted: np.ndarray | None = None, hot: np.ndarray | None = None) -> Iterator[Runs]:
-        """The runs of a block, of the ``wanted`` anchors alone if given, those of ``hot`` ones in pieces."""
+    def runs(self, units: Units, wanted: np.ndarray | None = None, hot: np.ndarray | None = None,
+             repeated: np.ndarray | None = None) -> Iterator[Runs]:
+        """The runs of a block, of the ``wanted`` anchors alone if given.
+
+        Those of ``hot`` anchors come as single windows or, given the keys of ``repeated`` windows,
+        as pieces of runs of these.
+        """
         width = self.size - self.gram + 1
         for a in range(0, max(len(units.values) - self.size + 1, 0), SEGMENT):
             values = units.values[a:a + SEGMENT + self.size - 1]
@@ -146,15 +154,31 @@ class Windows:
                 found = np.isin(by, wanted)
                 lo, hi, anchor, by = lo[found], hi[found], anchor[found], by[found]
             if hot is not None and len(hot):
-                lo, hi, anchor, by = self._pieces(hashes, lo, hi, anchor, by, np.isin(by, hot))
-            key = tx.mix(hashes.of(lo, hi + self.size) + (anchor - lo).astype(np.uint64) * np.uint64(BASE) + by)
-            yield Runs(lo + a, hi + a, anchor + a, by, key)
-
-    def _pieces(self, hashes: PrefixHashes, lo: np.ndarray, hi: np.ndarray, anchor: np.ndarray, by: np.ndarray,
-                is_hot: np.ndarray) -> tuple[np.ndarray, ...]:
+                is_hot = np.isin(by, hot)
+                cold = [x[~is_hot] for x in (lo, hi, anchor, by)]
+                parts = self._single(*[x[is_hot] for x in (lo, hi, anchor, by)])
+                if repeated is not None:
+                    again = np.isin(self._keys(hashes, *parts), repeated)
+                    parts = self._pieces(hashes, *[x[again] for x in parts])
+                lo, hi, anchor, by = (np.concatenate(x) for x in zip(cold, parts))
+            yield Runs(lo + a, hi + a, anchor + a, by, self._keys(hashes, lo, hi, anchor, by))
+
+    def _keys(self, hashes: PrefixHashes, lo: np.ndarray, hi: np.ndarray, anchor: np.ndarray, by: np.ndarray) -> np.ndarray:
+        return tx.mix(hashes.of(lo, hi + self.size) + (anchor - lo).astype(np.uint64) * np.uint64(BASE) + by)
+
+    def _single(self, lo: np.ndarray, hi: np.ndarray, anchor: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each window of the runs as a run of its own."""
+        n = hi - lo + 1
+        at = np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return at, at, np.repeat(anchor, n), np.repeat(by, n)
+
+    def _pieces(self, hashes: PrefixHashes, at: np.ndarray, _: np.ndarray, anchor: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Neighbouring windows of an anchor joined again, in pieces by their distance from it."""
         step = -(-(self.size - self.gram + 1) // PIECES)
-        rows = [(lo[~is_hot], hi[~is_hot], anchor[~is_hot], by[~is_hot])]
-        lo, hi, anchor = lo[is_hot], hi[is_hot], anchor[is_hot]
+        joined = (at[1:] == at[:-1] + 1) & (anchor[1:] == anchor[:-1])
+        new = np.flatnonzero(np.append(True, ~joined)[:len(at)])
+        lo, hi, anchor = at[new], at[np.append(new[1:], len(at)) - 1] if len(new) else new, anchor[new]
+        rows = []
         for piece in range(PIECES):
             last = anchor - piece * step
             a, b = np.maximum(lo, last - step + 1), np.minimum(hi, last)
@@ -167,6 +191,15 @@ class Windows:
 RUNS = "block long, key long, gathered_by long, before int, n long, first_doc long, text binary"
 
 
+#: What a block is told: anchors found again, those of them that are hot, their windows found again, and findings.
+ANCHOR, HOT, WINDOW, FOUND = range(4)
+
+
+def _told(table: pa.Table, *kinds: int) -> np.ndarray:
+    """The keys of some kinds in what a block is told."""
+    return table["key"].to_numpy().view(np.uint64)[np.isin(table["kind"].to_numpy(), kinds)]
+
+
 def _longs(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
@@ -193,20 +226,41 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Callable[[pa.Ta
         block = pa.array(np.full(len(anchor), table["block"][0].as_py()))
         return pa.table({"block": block, "anchor": _longs(anchor), "n": pa.array(n)})
 
-    by_block = dealt.groupBy("block")
-    everywhere = F.sum("n").over(Window.partitionBy("anchor"))
-    repeated = by_block.applyInArrow(anchors, "block long, anchor long, n long") \
-        .withColumn("total", everywhere).where("total > 1") \
-        .select("block", "anchor", (F.col("total") > HOT_ANCHOR).alias("hot"))
+    def counted(texts: pa.Table, keys: list[np.ndarray]) -> pa.Table:
+        key, n = np.unique(np.concatenate(keys or [np.zeros(0, np.uint64)]), return_counts=True)
+        block = np.full(len(key), texts["block"][0].as_py() if len(texts) else 0)
+        return pa.table({"block": pa.array(block, pa.int64()), "key": _longs(key), "n": pa.array(n, pa.int64())})
+
+    def anchors(texts: pa.Table) -> pa.Table:
+        return counted(texts, [x.gathered_by for x in windows.runs(windows.read(texts["text"]))])
+
+    def hot_windows(texts: pa.Table, told: pa.Table) -> pa.Table:
+        hot = _told(told, HOT)
+        return counted(texts, [x.key for x in windows.runs(windows.read(texts["text"]), hot, hot)] if len(hot) and len(texts) else [])
 
-    def cut(texts: pa.Table, kept: pa.Table) -> pa.Table:
+    path = job_dir(docs.sparkSession, "repeated_windows")
+
+    def found_again(counts: DataFrame, kind: Column, name: str) -> DataFrame:
+        counts.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total > 1") \
+            .select("block", "key", kind.alias("kind")).write.parquet(f"{path}/{name}")
+        return docs.sparkSession.read.parquet(f"{path}/{name}")
+
+    by_block = dealt.groupBy("block")
+    known = found_again(by_block.applyInArrow(anchors, "block long, key long, n long"),
+                        F.when(F.col("total") > HOT_ANCHOR, HOT).otherwise(ANCHOR), "anchors")
+    hot = known.where(F.col("kind") == HOT)
+    if not hot.isEmpty():
+        counts = by_block.cogroup(hot.groupBy("block")).applyInArrow(hot_windows, "block long, key long, n long")
+        again = found_again(counts, F.lit(WINDOW), "windows")
+        known, hot = known.unionByName(again), hot.unionByName(again)
+
+    def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         names = ["block", "key", "gathered_by", "before", "n", "first_doc", "text"]
         rows: list[list] = [[] for _ in names]
-        if len(texts) and len(kept):
+        if len(texts) and len(told):
             units = windows.read(texts["text"])
             ids = texts["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-            wanted = kept["anchor"].to_numpy().view(np.uint64)
-            runs = list(windows.runs(units, wanted, wanted[kept["hot"].to_numpy()]))
+            runs = list(windows.runs(units, _told(told, ANCHOR, HOT), _told(told, HOT), _told(told, WINDOW)))
             lo, hi, anchor, by, key = (np.concatenate([getattr(r, x) for r in runs]) if runs else np.zeros(0, np.uint64)
                                        for x in ("lo", "hi", "anchor", "gathered_by", "key"))
             owner = ids[np.searchsorted(units.first, lo, "right") - 1] if len(lo) else ids[:0]
@@ -220,23 +274,21 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Callable[[pa.Ta
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
         return pa.table([pa.array(x, k) for x, k in zip(rows, kinds)], names)
 
-    runs = by_block.cogroup(repeated.groupBy("block")).applyInArrow(cut, RUNS)
+    runs = by_block.cogroup(known.groupBy("block")).applyInArrow(cut, RUNS)
     found = runs.groupBy(F.pmod("gathered_by", F.lit(8 * blocks))).applyInArrow(
         compare, "block long, key long, found binary")
-    hot = repeated.where("hot").select("block", F.col("anchor").alias("key"), F.lit(None).cast("binary").alias("found"))
+    told_last = found.withColumn("kind", F.lit(FOUND)).unionByName(hot.withColumn("found", F.lit(None).cast("binary")))
 
-    def apply(texts: pa.Table, results: pa.Table) -> pa.Table:
+    def apply(texts: pa.Table, told: pa.Table) -> pa.Table:
         units = windows.read(texts["text"])
-        is_hot = results["found"].is_null().to_numpy()
-        keys = results["key"].to_numpy().view(np.uint64)
-        hot_keys, keys = keys[is_hot], keys[~is_hot]
-        findings = results["found"].drop_null().to_pylist()
+        keys = _told(told, FOUND)
+        findings = told["found"].drop_null().to_pylist()
         order = np.argsort(keys)
 
         def located() -> Iterator[tuple[int, int, bytes]]:
             if not len(keys):
                 return
-            for runs in windows.runs(units, None, hot_keys):
+            for runs in windows.runs(units, None, _told(told, HOT), _told(told, WINDOW)):
                 at = np.minimum(np.searchsorted(keys, runs.key, sorter=order), len(keys) - 1)
                 hit = keys[order[at]] == runs.key
                 for lo, hi, i in zip(runs.lo[hit].tolist(), runs.hi[hit].tolist(), order[at[hit]].tolist()):
@@ -244,4 +296,4 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Callable[[pa.Ta
 
         return finish(texts, units, located())
 
-    return by_block.cogroup(found.unionByName(hot).groupBy("block")).applyInArrow(apply, schema)
+    return by_block.cogroup(told_last.groupBy("block")).applyInArrow(apply, schema)

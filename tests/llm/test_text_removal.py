@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import brute_force as bf
-from orderflow.llm import passages
+from orderflow.llm import passages, repeated_phrases
 from orderflow.llm.cuckoo import CuckooFilter
 from orderflow.llm.line_index import LineIndex
 from orderflow.llm.repeated_bytes import HashCollision, Suffixes, remove_repeated_bytes
@@ -44,6 +45,29 @@ def test_repeated_phrases(corpus, corpus_rows, size, hot, block, monkeypatch):
     assert rows(left) == Counter(bf.without_repeated_phrases(corpus_rows, size))
 
 
+def test_no_task_gathers_all_holders_of_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(passages, "HOT_ANCHOR", 100)
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 100_000)
+    rng = random.Random(9)
+    shared = bf.sentence(rng, 40)
+    texts = [(i, " ".join([*(f"w{rng.random()}" for _ in range(15)), shared, *(f"w{rng.random()}" for _ in range(15))]))
+             for i in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    blocks = 1 + sum(len(t) for _, t in texts) // 100_000
+    compare = repeated_phrases._compare
+
+    def bounded(size):
+        def check(runs):
+            assert max(Counter(runs["gathered_by"].to_pylist()).values()) <= 2 * blocks
+            return compare(size)(runs)
+        return check
+
+    monkeypatch.setattr(repeated_phrases, "_compare", bounded)
+    left = remove_repeated_phrases(docs)
+    assert {r.n_removed for r in left.where("doc_id > 0").collect()} == {40}
+    assert left.where("doc_id = 0").first().n_removed == 0
+
+
 def test_equal_hashes_of_unlike_bytes_are_found():
     import numpy as np
     suffixes = Suffixes(np.frombuffer(b"abcdabce", np.uint8))

@@ -1,10 +1,11 @@
 """Exact search for the vectors with the highest inner products, in three phases.
 
 Vectors are cut into slices, and each slice of a block of candidates ranks them by its
-part of the score. First, the best few of every such list are scored in full: the k-th
-best of these scores is one that k candidates are known to reach. Second, this safe
-cutoff goes to every block. A candidate can only reach it if one of its m parts is at
-least an m-th of it, so each list gives just the entries from there on. Third, those
+part of the score. First, each query looks at one block only and scores the best few of
+every such list in full: the k-th best of these scores is one that k candidates are known
+to reach. Second, this safe cutoff goes to every block. Candidates too short to reach it in
+any direction are passed over. Of the others, one can only reach it if one of its m parts is
+at least an m-th of it, so each list gives just the entries from there on. Third, those
 entries' scores are resolved in full and the best k kept.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm import text as tx
@@ -45,6 +46,15 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return at[np.lexsort((ids[at], -scores[at]))[:k]]
 
 
+def within_reach(queries: np.ndarray, cutoffs: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Positions of the vectors long enough to reach the cutoff of some query.
+
+    A product is at most that of both lengths; a little is allowed for rounding.
+    """
+    lengths, others = (np.sqrt(np.einsum("ij,ij->i", x, x)) for x in (queries, vectors))
+    return np.flatnonzero(others * (1 + 1e-9) >= np.min(np.maximum(cutoffs, 0) / np.maximum(lengths, 1e-300), initial=np.inf))
+
+
 def _search(k: int, slices: int, choose: Callable) -> Callable:
     """A function over pairs of blocks that scores in full only the candidates chosen from the partial scores."""
 
@@ -53,6 +63,11 @@ def _search(k: int, slices: int, choose: Callable) -> Callable:
             for row in range(len(batch)):
                 ids, queries, cutoffs, searches = _matrix(batch.column(0), row)
                 others, vectors, *_ = _matrix(batch.column(1), row)
+                near = within_reach(queries, cutoffs, vectors)
+                if not len(near):
+                    continue
+                if len(near) < len(others):
+                    others, vectors = others[near], vectors[near]
                 cuts = np.linspace(0, vectors.shape[1], slices + 1).astype(int)
                 parts = np.stack([queries[:, a:b] @ vectors[:, a:b].T for a, b in zip(cuts, cuts[1:])])
                 found: list[tuple[int, int, int, int]] = []
@@ -63,7 +78,9 @@ def _search(k: int, slices: int, choose: Callable) -> Callable:
                     best = _best(totals, others[at], k)
                     found += [(query, int(searches[i]), *x)
                               for x in zip(others[at][best].tolist(), totals[best].astype(int).tolist())]
-                columns = list(zip(*found)) or [(), (), (), ()]
+                if not found:
+                    continue
+                columns = list(zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                  ["query_id", "search", "vec_id", "score"])
 
@@ -78,7 +95,8 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: int
     go to the smaller ``vec_id``. A query with fewer candidates gets them all, and one
     without any gets no row. Queries alike in id and vector are one search; each further
     vector under an id is a search of its own, with its own ranks. Every row of ``vectors``
-    is a candidate. Rows with a null id or vector take no part. ``vectors`` is read more than once, so pass a stored table or a cheap projection of one.
+    is a candidate. Rows with a null id or vector take no part. Scores are exact up to 2^53.
+    ``vectors`` is read more than once, so pass a stored table or a cheap projection of one.
     """
     known = "vec_id is not null and vector is not null"
     vectors, queries = (tx.only(x, "vec_id", "vector").where(known) for x in (vectors, queries))
@@ -94,9 +112,8 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: int
 
     candidates = packed(vectors, blocks, "block")
 
-    def run(asked: DataFrame, choose: Callable) -> DataFrame:
-        # Each block of queries meets each block of candidates once.
-        asked = packed(asked, query_blocks, "query").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    def run(asked: DataFrame, choose: Callable, where: Column) -> DataFrame:
+        asked = packed(asked, query_blocks, "query").withColumn("block", F.explode(where))
         return asked.join(candidates, "block").select("query_rows", "block_rows") \
             .mapInArrow(_search(k, slices, choose), PAIRS)
 
@@ -108,9 +125,11 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: int
         return np.flatnonzero((parts >= cutoff / len(parts)).any(0))
 
     order = Window.partitionBy("query_id", "search").orderBy(F.desc("score"), "vec_id")
-    first = run(queries, leaders).withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k) \
+    one_block = F.array(F.pmod("query", F.lit(blocks)))
+    every_block = F.sequence(F.lit(0), F.lit(blocks - 1))
+    first = run(queries, leaders, one_block).withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k) \
         .select(F.col("query_id").alias("vec_id"), "search", F.col("score").cast("double").alias("cutoff"))
     asked = queries.join(first, ["vec_id", "search"], "left") \
         .withColumn("cutoff", F.coalesce("cutoff", F.lit(float("-inf"))))
-    return run(asked, sufficient).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+    return run(asked, sufficient, every_block).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import brute_force as bf
 from brute_force import sentence
 from orderflow.llm import jobs
+from orderflow.llm import top_vectors as top_vectors_module
 from orderflow.llm.licenses import find_licenses
 from orderflow.llm.line_rules import clean_documents
 from orderflow.llm.mixing import mix_documents
@@ -262,3 +263,19 @@ def test_quality_scorer_takes_odd_rows(corpus, corpus_rows):
     assert judged.where("score is null or score < 0 or score > 1").isEmpty()
     assert {r.score for r in judged.join(corpus.where("text = ''").select("doc_id"), "doc_id").collect()} == {0.0}
     assert score_quality(corpus.limit(0)).isEmpty()
+
+
+def test_cutoffs_found_in_one_block_spare_work_in_others(spark, monkeypatch):
+    monkeypatch.setattr(top_vectors_module, "CANDIDATE_BLOCK", 50)
+    monkeypatch.setattr(top_vectors_module, "QUERY_BLOCK", 3)
+    rng = np.random.default_rng(8)
+    table = np.floor(rng.normal(size=(600, 6)) * 20 ** rng.random((600, 1)) * 5)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(table)], "vec_id long, vector array<double>")
+    scores = table @ table.T
+    best = {q: sorted((i for i in range(600) if i != q), key=lambda i: (-scores[q, i], i))[:5] for q in range(0, 600, 50)}
+    assert rows(top_vectors(vectors, vectors.where("vec_id % 50 = 0"))) == Counter(
+        (q, rank, i, int(scores[q, i])) for q, order in best.items() for rank, i in enumerate(order, 1))
+    for q, order in best.items():
+        cutoff = np.array([scores[q, order[-1]]])
+        near = top_vectors_module.within_reach(table[[q]], cutoff, table)
+        assert set(order) <= set(near.tolist()) and len(near) < 300

@@ -1,8 +1,9 @@
 """A quality classifier that needs no labels.
 
 Simple heuristics vote on every document: good, bad or no opinion. Expectation-maximisation
-over the votes of the whole corpus estimates how often each heuristic is right, from where
-they overlap, and gives every document a probability of being good. Those probabilities
+over the votes of the whole corpus estimates the share of good documents and how often each
+heuristic is right on good and on bad ones, from where they overlap, and gives every document
+a probability of being good. Those probabilities
 then train a linear scorer on hashed features of the text, which also judges documents on
 which the heuristics are silent.
 """
@@ -75,39 +76,45 @@ def votes(stats: dict[str, np.ndarray]) -> np.ndarray:
 
     some = stats["words"] >= 20
     return np.stack([
-        vote(stats["piled"] > 0.2),
-        vote(stats["upper"] > 0.5),
-        vote(stats["again"] > 0.2),
-        vote(stats["seen"] > 0.25),
-        vote(stats["symbols"] > 0.3),
+        vote(stats["piled"] > 0.2, some & (stats["piled"] < 0.05)),
+        vote(stats["upper"] > 0.5, some & (stats["upper"] < 0.2)),
+        vote(stats["again"] > 0.2, some & (stats["again"] < 0.05)),
+        vote(stats["seen"] > 0.25, some & (stats["seen"] < 0.05)),
+        vote(stats["symbols"] > 0.3, some & (stats["symbols"] < 0.05)),
         vote(some & (stats["stops"] < 1 / 200), some & (stats["stops"] > 1 / 60) & (stats["stops"] < 1 / 3)),
     ], axis=1).astype(np.int8)
 
 
-def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """How often each labeller is right when it votes, from the counts of all vote patterns.
+#: How often a labeller is first taken to vote "good", if it votes, on bad and on good documents: a
+#: text free of one fault may have another.
+FIRST_GUESS = np.array([[0.6], [0.95]])
+#: Imagined votes at these rates, so that a labeller that hardly ever votes gets no extreme rate.
+GUESSED_VOTES = 5
 
-    Classes weigh the same and a labeller errs alike on both. Each starts from 0.9, held by
-    pseudo-votes worth a quarter of the corpus, so that one that never meets another keeps it,
-    and none is taken to be worse than chance.
+
+def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 500) -> tuple[float, np.ndarray]:
+    """The share of good documents, and how often each labeller that votes says "good" on bad ones and on good ones.
+
+    ``counts`` tells how many documents have each of the vote ``patterns``. The second result has a
+    row for bad and one for good documents. Labellers are taken to err independently.
     """
-    right = np.full(patterns.shape[1], 0.9)
-    held = counts.sum() / 4
-    voted = np.abs(patterns)
+    share, rates = 0.8, np.repeat(FIRST_GUESS, patterns.shape[1], axis=1)
     for _ in range(rounds):
-        good = posterior(patterns, right)[:, None]
-        agrees = np.where(patterns > 0, good, 1 - good) * voted
-        new = (counts @ agrees + 0.9 * held) / (counts @ voted + held)
-        new = np.clip(new, 0.55, 0.99)
-        if np.abs(new - right).max() < 1e-6:
+        good = posterior(patterns, share, rates)
+        weights = np.stack([1 - good, good]) * counts
+        new = (weights @ (patterns > 0) + GUESSED_VOTES * FIRST_GUESS) / (weights @ (patterns != 0) + GUESSED_VOTES)
+        new = np.clip(new, 1e-9, 1 - 1e-9)
+        moved, rates = np.abs(new - rates).max(), new
+        share = float((weights[1].sum() + 1) / (counts.sum() + 2))
+        if moved < 1e-7:
             break
-        right = new
-    return right
+    return share, rates
 
 
-def posterior(patterns: np.ndarray, right: np.ndarray) -> np.ndarray:
+def posterior(patterns: np.ndarray, share: float, rates: np.ndarray) -> np.ndarray:
     """Probability of being good for each row of votes."""
-    return 1 / (1 + np.exp(-(patterns @ np.log(right / (1 - right)))))
+    said_good, said_bad = np.log(rates[1] / rates[0]), np.log((1 - rates[1]) / (1 - rates[0]))
+    return 1 / (1 + np.exp(-np.log(share / (1 - share)) - (patterns > 0) @ said_good - (patterns < 0) @ said_bad))
 
 
 def features(data: np.ndarray, offsets: np.ndarray, stats: dict[str, np.ndarray]) -> np.ndarray:
@@ -180,13 +187,13 @@ def score_quality(docs: DataFrame, min_score: float = 0.25) -> DataFrame:
     def unpack(codes: np.ndarray) -> np.ndarray:
         return codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3 - 1
 
-    right = fit_accuracies(unpack(counted.votes.to_numpy()), counted["count"].to_numpy(float))
+    fitted_votes = fit_accuracies(unpack(counted.votes.to_numpy()), counted["count"].to_numpy(float))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in _parts(batch):
                 stats = text_stats(data, offsets)
-                rows, good = features(data, offsets, stats), posterior(votes(stats), right)
+                rows, good = features(data, offsets, stats), posterior(votes(stats), *fitted_votes)
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in rows]), pa.array(good)],
                                                  ["features", "good"])
 
@@ -209,7 +216,7 @@ def score_quality(docs: DataFrame, min_score: float = 0.25) -> DataFrame:
                 found = 1 / (1 + np.exp(-(rows @ weights[:-1] + weights[-1]).astype(float)))
                 found[stats["words"] == 0] = 0
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(posterior(votes(stats), right)), pa.array(found), pa.array(found >= min_score)],
+                    [ids, pa.array(posterior(votes(stats), *fitted_votes)), pa.array(found), pa.array(found >= min_score)],
                     ["doc_id", "weak_label", "score", "kept"])
 
     return docs.mapInArrow(score, f"doc_id {id_type}, weak_label double, score double, kept boolean")

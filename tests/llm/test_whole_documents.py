@@ -20,7 +20,7 @@ from orderflow.llm.line_rules import clean_documents
 from orderflow.llm.mixing import mix_documents
 from orderflow.llm.near_duplicates import near_duplicates
 from orderflow.llm.packing import load_tokenizer, pack, plan_sequences
-from orderflow.llm.quality_model import score_quality
+from orderflow.llm.quality_model import fit_accuracies, posterior, score_quality
 from orderflow.llm.top_vectors import top_vectors
 
 
@@ -257,6 +257,18 @@ def test_quality_scorer_on_held_out_labels(spark, data_root):
     assert judged.kept[judged.quality == 1].mean() > 0.97
 
 
+def test_accuracies_of_labellers_come_from_their_votes():
+    rng = np.random.default_rng(1)
+    planted = np.array([[0.3, 0.5, 0.6, 0.2, 0.7, 0.4], [0.9, 0.97, 0.8, 0.95, 0.99, 0.85]])
+    good = (rng.random(40_000) < 0.7).astype(int)
+    voted = rng.random((40_000, 6)) < [0.9, 0.5, 0.05, 0.7, 0.3, 0.8]  # the third hardly ever votes
+    patterns, counts = np.unique(np.where(rng.random((40_000, 6)) < planted[good], 1, -1) * voted, axis=0, return_counts=True)
+    share, rates = fit_accuracies(patterns, counts.astype(float))
+    assert abs(share - 0.7) < 0.02 and np.abs(rates - planted).max() < 0.05
+    silent = posterior(np.zeros((1, 6)), share, rates)
+    assert silent == pytest.approx([share])
+
+
 def test_quality_scorer_takes_odd_rows(corpus, corpus_rows):
     judged = score_quality(corpus)
     assert judged.count() == len(corpus_rows)

@@ -12,10 +12,11 @@ window repeats is settled without ever shuffling all windows:
 3. That task compares the runs and returns its findings to their blocks.
 
 An anchor may be a phrase of very many documents that differ around it. The windows of such
-a hot anchor are first counted by their hashes, once for each block. Only runs of windows
-found again are cut out, in short pieces that are gathered by all that a piece's windows have
-in common. What surrounds a passage in each document is thus left out, and its many holders
-send the same few pieces, once for each block.
+a hot anchor are gathered one by one, so that only equal ones meet, sent once for each block.
+Where an anchor has many windows that would be too much text: they are first counted by their
+hashes, and only runs of windows found again are cut out, in short pieces that are gathered by
+all that a piece's windows have in common. What surrounds a passage in each document is thus
+left out, and its many holders send the same few pieces.
 """
 
 from __future__ import annotations
@@ -123,12 +124,17 @@ class Windows:
     size: int
     gram: int
 
+    @property
+    def crowded(self) -> bool:
+        """Whether an anchor has too many windows to send the text of each."""
+        return self.size - self.gram + 1 > 2 * PIECES
+
     def runs(self, units: Units, wanted: np.ndarray | None = None, hot: np.ndarray | None = None,
              repeated: np.ndarray | None = None) -> Iterator[Runs]:
         """The runs of a block, of the ``wanted`` anchors alone if given.
 
-        Those of ``hot`` anchors come as single windows or, given the keys of ``repeated`` windows,
-        as pieces of runs of these.
+        Those of ``hot`` anchors come as single windows, gathered by what they hold, or, given
+        the ``repeated`` ones, as pieces of runs of these.
         """
         width = self.size - self.gram + 1
         for a in range(0, max(len(units.values) - self.size + 1, 0), SEGMENT):
@@ -156,9 +162,9 @@ class Windows:
             if hot is not None and len(hot):
                 is_hot = np.isin(by, hot)
                 cold = [x[~is_hot] for x in (lo, hi, anchor, by)]
-                parts = self._single(*[x[is_hot] for x in (lo, hi, anchor, by)])
+                parts = self._single(hashes, *[x[is_hot] for x in (lo, hi, anchor, by)])
                 if repeated is not None:
-                    again = np.isin(self._keys(hashes, *parts), repeated)
+                    again = np.isin(parts[-1], repeated)
                     parts = self._pieces(hashes, *[x[again] for x in parts])
                 lo, hi, anchor, by = (np.concatenate(x) for x in zip(cold, parts))
             yield Runs(lo + a, hi + a, anchor + a, by, self._keys(hashes, lo, hi, anchor, by))
@@ -166,11 +172,12 @@ class Windows:
     def _keys(self, hashes: PrefixHashes, lo: np.ndarray, hi: np.ndarray, anchor: np.ndarray, by: np.ndarray) -> np.ndarray:
         return tx.mix(hashes.of(lo, hi + self.size) + (anchor - lo).astype(np.uint64) * np.uint64(BASE) + by)
 
-    def _single(self, lo: np.ndarray, hi: np.ndarray, anchor: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _single(self, hashes: PrefixHashes, lo: np.ndarray, hi: np.ndarray, anchor: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each window of the runs as a run of its own."""
         n = hi - lo + 1
         at = np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return at, at, np.repeat(anchor, n), np.repeat(by, n)
+        anchor = np.repeat(anchor, n)
+        return at, at, anchor, self._keys(hashes, at, at, anchor, np.repeat(by, n))
 
     def _pieces(self, hashes: PrefixHashes, at: np.ndarray, _: np.ndarray, anchor: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, ...]:
         """Neighbouring windows of an anchor joined again, in pieces by their distance from it."""
@@ -236,31 +243,38 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Callable[[pa.Ta
 
     def hot_windows(texts: pa.Table, told: pa.Table) -> pa.Table:
         hot = _told(told, HOT)
-        return counted(texts, [x.key for x in windows.runs(windows.read(texts["text"]), hot, hot)] if len(hot) and len(texts) else [])
+        return counted(texts, [x.gathered_by for x in windows.runs(windows.read(texts["text"]), hot, hot)] if len(hot) and len(texts) else [])
 
-    path = job_dir(docs.sparkSession, "repeated_windows")
+    def found_again(counts: DataFrame, kind: Column) -> DataFrame:
+        return counts.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total > 1") \
+            .select("block", "key", kind.alias("kind"))
 
-    def found_again(counts: DataFrame, kind: Column, name: str) -> DataFrame:
-        counts.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total > 1") \
-            .select("block", "key", kind.alias("kind")).write.parquet(f"{path}/{name}")
-        return docs.sparkSession.read.parquet(f"{path}/{name}")
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return df.sparkSession.read.parquet(f"{path}/{name}")
 
     by_block = dealt.groupBy("block")
     known = found_again(by_block.applyInArrow(anchors, "block long, key long, n long"),
-                        F.when(F.col("total") > HOT_ANCHOR, HOT).otherwise(ANCHOR), "anchors")
+                        F.when(F.col("total") > HOT_ANCHOR, HOT).otherwise(ANCHOR))
+    if windows.crowded:
+        path = job_dir(docs.sparkSession, "repeated_windows")
+        known = stored(known, "anchors")
     hot = known.where(F.col("kind") == HOT)
-    if not hot.isEmpty():
+    if windows.crowded and not hot.isEmpty():
         counts = by_block.cogroup(hot.groupBy("block")).applyInArrow(hot_windows, "block long, key long, n long")
-        again = found_again(counts, F.lit(WINDOW), "windows")
+        again = stored(found_again(counts, F.lit(WINDOW)), "windows")
         known, hot = known.unionByName(again), hot.unionByName(again)
 
+    def repeated(told: pa.Table) -> np.ndarray | None:
+        return _told(told, WINDOW) if windows.crowded else None
+
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         names = ["block", "key", "gathered_by", "before", "n", "first_doc", "text"]
         rows: list[list] = [[] for _ in names]
         if len(texts) and len(told):
             units = windows.read(texts["text"])
             ids = texts["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-            runs = list(windows.runs(units, _told(told, ANCHOR, HOT), _told(told, HOT), _told(told, WINDOW)))
+            runs = list(windows.runs(units, _told(told, ANCHOR, HOT), _told(told, HOT), repeated(told)))
             lo, hi, anchor, by, key = (np.concatenate([getattr(r, x) for r in runs]) if runs else np.zeros(0, np.uint64)
                                        for x in ("lo", "hi", "anchor", "gathered_by", "key"))
             owner = ids[np.searchsorted(units.first, lo, "right") - 1] if len(lo) else ids[:0]
@@ -288,7 +302,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Callable[[pa.Ta
         def located() -> Iterator[tuple[int, int, bytes]]:
             if not len(keys):
                 return
-            for runs in windows.runs(units, None, _told(told, HOT), _told(told, WINDOW)):
+            for runs in windows.runs(units, None, _told(told, HOT), repeated(told)):
                 at = np.minimum(np.searchsorted(keys, runs.key, sorter=order), len(keys) - 1)
                 hit = keys[order[at]] == runs.key
                 for lo, hi, i in zip(runs.lo[hit].tolist(), runs.hi[hit].tolist(), order[at[hit]].tolist()):

@@ -7,6 +7,10 @@ to reach. Second, this safe cutoff goes to every block. Candidates too short to
 any direction are passed over. Of the others, one can only reach it if one of its m parts is
 at least an m-th of it, so each list gives just the entries from there on. Third, those
 entries' scores are resolved in full and the best k kept.
+
+A task meets a block of queries with many blocks of candidates in turn. It keeps the best k
+so far and raises the cutoff with them, so it sends k rows for each query, however many
+candidates it saw.
 """
 
 from __future__ import annotations
@@ -15,35 +19,45 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm import text as tx
 
 SLICES = 2
-QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 4096
-
+QUERY_BLOCK = 4096
+CANDIDATE_BLOCK = 16384
+# Queries and candidates multiplied at once: their scores should fit the processor's cache.
+TILE = (256, 1024)
+# Blocks of candidates that a task holds at most, and tasks for each core if there are blocks enough.
+BLOCKS_HELD = 16
+TASKS_PER_CORE = 4
+
+PACKED = "block long, ids binary, searches binary, cutoffs binary, vectors binary, kind string"
 PAIRS = "query_id long, search long, vec_id long, score long"
 
 
-def _matrix(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors, cutoffs and search keys of one block."""
-    block = column[row].values
-    parts = block.field(1)
-    return (block.field(0).to_numpy(zero_copy_only=False),
-            parts.flatten().to_numpy(zero_copy_only=False).reshape(len(block), -1),
-            block.field(2).to_numpy(zero_copy_only=False), block.field(3).to_numpy(zero_copy_only=False))
+def _pack(rows: pa.Table) -> pa.Table:
+    """One row with a whole block, its numbers in the smallest type that holds them."""
+    rows = rows.combine_chunks()
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    most = np.abs(vectors).max(initial=0)
+    kind = next((k for k in ("int8", "int16", "int32") if most <= np.iinfo(k).max), "float64")
+    ids = rows["vec_id"].to_numpy()
+    return pa.table({
+        "block": rows["block"][:1], "ids": [ids.tobytes()], "searches": [rows["search"].to_numpy().tobytes()],
+        "cutoffs": [np.full(len(ids), -np.inf).tobytes()], "vectors": [vectors.astype(kind).tobytes()], "kind": [kind]})
+
 
+def _unpack(batch: pa.RecordBatch, row: int, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a packed block."""
+    ids, vectors, kind = (batch[f"{prefix}{c}"][row] for c in ("ids", "vectors", "kind"))
+    ids = np.frombuffer(ids.as_buffer(), np.int64)
+    return ids, np.frombuffer(vectors.as_buffer(), kind.as_py()).reshape(len(ids), -1)
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, ties to smaller ids."""
-    if len(scores) > k:
-        floor = np.partition(scores, -k)[-k]
-        at = np.flatnonzero(scores >= floor)
-    else:
-        at = np.arange(len(scores))
-    return at[np.lexsort((ids[at], -scores[at]))[:k]]
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=float))
 
 
 def within_reach(queries: np.ndarray, cutoffs: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -51,38 +65,117 @@ def within_reach(queries: np.ndarray, cutoffs: np.ndarray, vectors: np.ndarray)
 
     A product is at most that of both lengths; a little is allowed for rounding.
     """
-    lengths, others = (np.sqrt(np.einsum("ij,ij->i", x, x)) for x in (queries, vectors))
+    lengths, others = _lengths(queries), _lengths(vectors)
     return np.flatnonzero(others * (1 + 1e-9) >= np.min(np.maximum(cutoffs, 0) / np.maximum(lengths, 1e-300), initial=np.inf))
 
 
-def _search(k: int, slices: int, choose: Callable) -> Callable:
-    """A function over pairs of blocks that scores in full only the candidates chosen from the partial scores."""
+def _comparable(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as floats of a size that holds every sum of their products exactly."""
+    most = _lengths(queries).max(initial=0) * _lengths(vectors).max(initial=0)
+    kind = np.float32 if most < 2 ** 24 else np.float64
+    return queries.astype(kind), vectors.astype(kind)
+
+
+def _parts(queries: np.ndarray, vectors: np.ndarray, slices: int, space: np.ndarray | None = None) -> np.ndarray:
+    """The part of every score that each slice gives; ``space`` is memory to use again."""
+    cuts = np.linspace(0, vectors.shape[1], slices + 1).astype(int)
+    shape = (slices, len(queries), len(vectors))
+    parts = np.empty(shape, vectors.dtype) if space is None else space[:np.prod(shape)].reshape(shape)
+    for part, a, b in zip(parts, cuts, cuts[1:]):
+        np.matmul(queries[:, a:b], vectors[:, a:b].T, out=part)
+    return parts
+
+
+def _safe_cutoffs(k: int, slices: int) -> Callable:
+    """A function that gives each query of a block the k-th best score among the leaders of one block of candidates."""
+
+    def cutoffs(ids: np.ndarray, queries: np.ndarray, others: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        found = np.full(len(ids), -np.inf)
+        most = min(k + 1, len(others))  # one more, as the query itself may be among them
+        queries, vectors = _comparable(queries, vectors)
+        for a in range(0, len(ids), TILE[0]):
+            parts = _parts(queries[a:a + TILE[0]], vectors, slices)
+            leaders = np.sort(np.concatenate(np.argpartition(parts, -most, axis=2)[:, :, -most:], axis=1), axis=1)
+            totals = np.take_along_axis(parts, leaders[None], axis=2).sum(0, dtype=float)
+            totals[others[leaders] == ids[a:a + TILE[0], None]] = -np.inf
+            totals[:, 1:][leaders[:, 1:] == leaders[:, :-1]] = -np.inf
+            if totals.shape[1] >= k:
+                found[a:a + TILE[0]] = np.partition(totals, -k, axis=1)[:, -k]
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [batch["cutoffs"][row].as_py() if batch["other_ids"][row].as_py() is None
+                     else cutoffs(*_unpack(batch, row), *_unpack(batch, row, "other_")).tobytes() for row in range(len(batch))]
+            columns = {c: batch[c] for c in ("block", "ids", "searches", "cutoffs", "vectors", "kind")}
+            yield pa.RecordBatch.from_pydict(columns | {"cutoffs": pa.array(known, pa.binary())})
+
+    return run
+
+
+class _Best:
+    """The best k candidates so far for each query of a block."""
+
+    def __init__(self, k: int, batch: pa.RecordBatch, row: int) -> None:
+        self.k = k
+        self.ids, self.queries = _unpack(batch, row)
+        self.searches = np.frombuffer(batch["searches"][row].as_buffer(), np.int64)
+        self.cutoffs = np.frombuffer(batch["cutoffs"][row].as_buffer(), float).copy()
+        self.last = np.full(len(self.ids), np.iinfo(np.int64).max)  # the greatest id that may still come in at the cutoff
+        self.found = {}  # for each tile of queries: their positions, candidates and scores
+
+    def meet(self, others: np.ndarray, vectors: np.ndarray, slices: int) -> None:
+        near = within_reach(self.queries, self.cutoffs, vectors)
+        others, vectors = others[near], vectors[near]
+        queries, vectors = _comparable(self.queries, vectors)
+        space = np.empty(slices * TILE[0] * TILE[1], vectors.dtype)
+        for a in range(0, len(queries), TILE[0]):
+            for b in range(0, len(others), TILE[1]):
+                self._add(a, _parts(queries[a:a + TILE[0]], vectors[b:b + TILE[1]], slices, space), others[b:b + TILE[1]])
+
+    def _add(self, start: int, parts: np.ndarray, others: np.ndarray) -> None:
+        cutoffs = self.cutoffs[start:start + parts.shape[1]]
+        # Rounding must not lift a share above its true value.
+        least = np.nextafter((cutoffs / len(parts)).astype(parts.dtype), parts.dtype.type(-np.inf))
+        high = parts.max(0) >= least[:, None]
+        at = np.flatnonzero(high)
+        scores = sum(part.ravel().take(at) for part in parts)
+        reach = scores >= cutoffs[at // len(others)].astype(parts.dtype)
+        at, scores = at[reach], scores[reach].astype(float)
+        query, other = at // len(others) + start, others[at % len(others)]
+        new = ((scores > self.cutoffs[query]) | (other <= self.last[query])) & (other != self.ids[query])
+        if not new.any():
+            return
+        query, other, scores = query[new], other[new], scores[new]
+        if start in self.found:
+            query, other, scores = (np.concatenate(x) for x in zip(self.found[start], (query, other, scores)))
+        order = np.lexsort((other, -scores, query))
+        query, other, scores = query[order], other[order], scores[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        full = rank == self.k - 1
+        self.cutoffs[query[full]], self.last[query[full]] = scores[full], other[full]
+        self.found[start] = [x[rank < self.k] for x in (query, other, scores)]
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        for query, other, scores in self.found.values():
+            yield pa.RecordBatch.from_pydict({"query_id": self.ids[query], "search": self.searches[query], "vec_id": other,
+                                              "score": scores.astype(np.int64)})
+
+
+def _search(k: int, slices: int) -> Callable:
+    """A function over pairs of blocks that gives the best k of each query for every run of pairs with its block."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, best = None, None
         for batch in batches:
             for row in range(len(batch)):
-                ids, queries, cutoffs, searches = _matrix(batch.column(0), row)
-                others, vectors, *_ = _matrix(batch.column(1), row)
-                near = within_reach(queries, cutoffs, vectors)
-                if not len(near):
-                    continue
-                if len(near) < len(others):
-                    others, vectors = others[near], vectors[near]
-                cuts = np.linspace(0, vectors.shape[1], slices + 1).astype(int)
-                parts = np.stack([queries[:, a:b] @ vectors[:, a:b].T for a, b in zip(cuts, cuts[1:])])
-                found: list[tuple[int, int, int, int]] = []
-                for i, query in enumerate(ids.tolist()):
-                    at = choose(parts[:, i], cutoffs[i])
-                    at = at[others[at] != query]
-                    totals = parts[:, i, at].sum(0)
-                    best = _best(totals, others[at], k)
-                    found += [(query, int(searches[i]), *x)
-                              for x in zip(others[at][best].tolist(), totals[best].astype(int).tolist())]
-                if not found:
-                    continue
-                columns = list(zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                                 ["query_id", "search", "vec_id", "score"])
+                if best is None or batch["block"][row].as_py() != block:
+                    if best is not None:
+                        yield from best.rows()
+                    block, best = batch["block"][row].as_py(), _Best(k, batch, row)
+                best.meet(*_unpack(batch, row, "other_"), slices)
+        if best is not None:
+            yield from best.rows()
 
     return search
 
@@ -99,37 +192,26 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: int
     ``vectors`` is read more than once, so pass a stored table or a cheap projection of one.
     """
     known = "vec_id is not null and vector is not null"
-    vectors, queries = (tx.only(x, "vec_id", "vector").where(known) for x in (vectors, queries))
+    vectors, queries = (tx.only(x, "vec_id", "vector").where(known).withColumn("vec_id", F.col("vec_id").cast("long"))
+                        for x in (vectors, queries))
     blocks = -(-vectors.count() // CANDIDATE_BLOCK) or 1
     query_blocks = -(-queries.count() // QUERY_BLOCK) or 1
-
-    queries = queries.dropDuplicates(["vec_id", "vector"]).withColumn("search", F.xxhash64("vector"))
-
-    def packed(df: DataFrame, n: int, name: str) -> DataFrame:
-        rows = F.struct("vec_id", "vector", *[c if c in df.columns else F.lit(0).cast(kind).alias(c)
-                                              for c, kind in (("cutoff", "double"), ("search", "long"))])
-        return df.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(name)).agg(F.collect_list(rows).alias(f"{name}_rows"))
-
-    candidates = packed(vectors, blocks, "block")
-
-    def run(asked: DataFrame, choose: Callable, where: Column) -> DataFrame:
-        asked = packed(asked, query_blocks, "query").withColumn("block", F.explode(where))
-        return asked.join(candidates, "block").select("query_rows", "block_rows") \
-            .mapInArrow(_search(k, slices, choose), PAIRS)
-
-    def leaders(parts: np.ndarray, _: float) -> np.ndarray:
-        most = min(k + 1, parts.shape[1])  # one more, as the query itself may be among them
-        return np.unique(np.argpartition(-parts, most - 1, axis=1)[:, :most])
-
-    def sufficient(parts: np.ndarray, cutoff: float) -> np.ndarray:
-        return np.flatnonzero((parts >= cutoff / len(parts)).any(0))
-
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    groups = min(blocks, max(TASKS_PER_CORE * cores, -(-blocks // BLOCKS_HELD)))
+
+    def packed(df: DataFrame, n: int) -> DataFrame:
+        place = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).alias("block")
+        return df.select(place, "vec_id", F.xxhash64("vector").alias("search"), "vector").groupBy("block") \
+            .applyInArrow(_pack, PACKED)
+
+    candidates = packed(vectors, blocks).select(
+        F.col("block").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ("ids", "vectors", "kind")])
+    asked = packed(queries.dropDuplicates(["vec_id", "vector"]), query_blocks)
+    asked = asked.join(candidates, F.pmod("block", F.lit(blocks)) == F.col("other"), "left") \
+        .mapInArrow(_safe_cutoffs(k, slices), PACKED)
+    pairs = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).repartition(groups, "group") \
+        .join(candidates.withColumn("group", F.pmod("other", F.lit(groups)).cast("int")).repartition(groups, "group"), "group")
     order = Window.partitionBy("query_id", "search").orderBy(F.desc("score"), "vec_id")
-    one_block = F.array(F.pmod("query", F.lit(blocks)))
-    every_block = F.sequence(F.lit(0), F.lit(blocks - 1))
-    first = run(queries, leaders, one_block).withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k) \
-        .select(F.col("query_id").alias("vec_id"), "search", F.col("score").cast("double").alias("cutoff"))
-    asked = queries.join(first, ["vec_id", "search"], "left") \
-        .withColumn("cutoff", F.coalesce("cutoff", F.lit(float("-inf"))))
-    return run(asked, sufficient, every_block).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+    return pairs.drop("group", "other").mapInArrow(_search(k, slices), PAIRS) \
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

@@ -291,3 +291,23 @@ def test_cutoffs_found_in_one_block_spare_work_in_others(spark, monkeypatch):
         cutoff = np.array([scores[q, order[-1]]])
         near = top_vectors_module.within_reach(table[[q]], cutoff, table)
         assert set(order) <= set(near.tolist()) and len(near) < 300
+
+
+def test_a_search_sends_k_rows_for_each_query_however_many_blocks_it_meets(spark, monkeypatch):
+    monkeypatch.setattr(top_vectors_module, "CANDIDATE_BLOCK", 20)
+    monkeypatch.setattr(top_vectors_module, "TASKS_PER_CORE", 0)
+    sent = spark.sparkContext.accumulator(0)
+    search = top_vectors_module._search
+
+    def counted(*args):
+        def run(batches):
+            for batch in search(*args)(batches):
+                sent.add(len(batch))
+                yield batch
+        return run
+
+    monkeypatch.setattr(top_vectors_module, "_search", counted)
+    table = np.random.default_rng(2).integers(-9, 9, (320, 8)).astype(float)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(table)], "vec_id long, vector array<double>")
+    assert len(top_vectors(vectors, vectors.where("vec_id % 50 = 0")).collect()) == 7 * 5
+    assert sent.value == 7 * 5  # 16 blocks of candidates

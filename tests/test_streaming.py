@@ -275,3 +275,36 @@ def test_stuck_orders_in_the_whole_table(spark, tmp_path):
     tables_dir = os.path.join(tables_root(), "sf0.01")
     alerts = stuck_orders.stuck_order_alerts(spark, tables_dir, str(tmp_path))
     assert_same_rows(alerts, stuck_orders.STUCK_ORDER_ALERTS_SQL, tables_dir, ("milestone_events",))
+
+
+def test_stuck_orders_are_reported_once_when_a_batch_stops_halfway(spark, tmp_path, monkeypatch):
+    day = dt.datetime(2025, 3, 1)
+    news = [("A", 0), ("B", 0), ("B", 9), ("B", 19), ("C", 0), ("C", 12), ("D", 5)]  # made up
+    rows = [{"event_id": i, "order_id": key, "milestone": "created", "event_time": day, "ingest_time": day + dt.timedelta(days=n),
+             "source_system": "ERP"} for i, (key, n) in enumerate(news)]
+    spark.createDataFrame([tuple(r.get(c) for c in EVENT_SCHEMA.names) for r in rows], EVENT_SCHEMA).coalesce(1) \
+        .write.parquet(f"{tmp_path}/land")
+
+    def start():
+        stream = stream_files(spark, f"{tmp_path}/land", EVENT_SCHEMA)
+        return stuck_orders.stuck_order_stream(stream, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint")
+
+    def stop_at_clock(df, table, batch_id):
+        if table.endswith("_clock"):
+            raise RuntimeError("stopped")
+        batches.append_batch(df, table, batch_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stuck_orders, "append_batch", stop_at_clock)
+        with pytest.raises(Exception, match="stopped"):
+            start().awaitTermination()
+    _run(start())
+    alerts = spark.read.schema(stuck_orders.ALERT_SCHEMA).parquet(f"{tmp_path}/alerts")
+    assert sorted((r.order_id, (r.waiting_since - day).days) for r in alerts.collect()) == [("A", 0), ("C", 0), ("D", 5)]
+
+
+def test_stuck_orders_need_no_python_for_each_order(spark, tmp_path):
+    timers = spark.createDataFrame([], stuck_orders.TIMER_SCHEMA)
+    news = spark.createDataFrame([("A", 5, 0)], "order_id string, at long, stage int")
+    plan = stuck_orders._judged_timers(news, timers, 9, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Arrow" not in plan and "Python" not in plan

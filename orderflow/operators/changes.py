@@ -67,7 +67,7 @@ def apply_histories(orders: DataFrame, histories: DataFrame) -> DataFrame:
         *[F.when(lives(c), F.col(f"{c}.value")).alias(f"_new_{c}") for c in CHANGE_VALUE_COLUMNS])
     updated = orders.join(net, "order_id", "left").where(~F.coalesce("_deleted", F.lit(False))).select(*[
         (F.coalesce(f"_new_{c}", c) if c in CHANGE_VALUE_COLUMNS else F.col(c)).alias(c) for c in ORDER_COLUMNS])
-    present = orders.where(F.col("order_id").isNotNull()).select("order_id", F.lit(True).alias("_present")).distinct()
+    present = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("_present", F.lit(True))
     added = net.where("_written").join(present, "order_id", "left").where("_deleted or _present is null").select(*[
         (F.col(f"_new_{c}") if c in CHANGE_VALUE_COLUMNS
          else F.col(c) if c == "order_id"

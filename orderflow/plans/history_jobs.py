@@ -61,9 +61,9 @@ def trusted_orders_build(spark: SparkSession, tables_dir: str, out_dir: str | No
                    f"{run}/rejected_lines")
     orders = read_table(spark, tables_dir, "erp_orders")
     rows = trusted.judged_rows([orders, feed.order_rows(lines)], read_table(spark, tables_dir, "order_changes"))
-    judged = write_and_read(rows, f"{run}/judged_rows")
+    judged = write_and_read(trusted.kept_rows(rows), f"{run}/judged_rows")
     write_and_read(judged.where(F.size("reasons") > 0), f"{run}/quarantine")
-    out = write_and_read(trusted.one_row_per_order(judged.where(F.size("reasons") == 0)), f"{run}/trusted")
+    out = write_and_read(trusted.lower_categories(judged.where(F.size("reasons") == 0)), f"{run}/trusted")
     mark_done(spark, run)
     return out
 

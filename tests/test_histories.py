@@ -15,7 +15,7 @@ from edge_rows import edge_orders
 from orderflow.operators.changes import merge_changes
 from orderflow.operators.history import STATE_COLUMNS, carry_forward, change_history, state_at
 from orderflow.operators.spelling import standard_names, with_standard_names
-from orderflow.operators.trusted import judged_rows, one_row_per_order
+from orderflow.operators.trusted import judged_rows, kept_rows, lower_categories, one_row_per_order
 from orderflow.plans import history_jobs
 from orderflow.schema import CHANGE_SCHEMA, EVENT_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from orderflow.sources.feed import parse_feed, quarantine_feed
@@ -124,6 +124,23 @@ def test_trusted_rows_are_never_mixed(spark):
     assert one_row_per_order(edge.limit(0)).isEmpty()
 
 
+def test_trusted_rows_are_chosen_where_the_changes_were_applied(spark):
+    tables_dir = os.path.join(tables_root(), "odd")
+    orders, changes = (read_table(spark, tables_dir, t) for t in ("erp_orders", "order_changes"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send whole
+    try:
+        judged = judged_rows([orders.unionByName(orders)], changes)
+        kept = kept_rows(judged)
+        exchanges = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (judged, kept)]
+        assert exchanges[0] == exchanges[1] > 0
+        clean = F.size("reasons") == 0
+        assert rows_of(lower_categories(kept.where(clean))) == rows_of(one_row_per_order(judged.where(clean)))
+        assert rows_of(kept.where(~clean)) == rows_of(judged.where(~clean))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def _close(a: str, b: str) -> bool:
     """One letter added, left out or replaced, or two neighbours swapped."""
     edits = {a[:i] + a[i + 1:] for i in range(len(a))} | {a[:i] + a[i + 1] + a[i] + a[i + 2:] for i in range(len(a) - 1)}

@@ -11,7 +11,10 @@ Documents with equal sets are one node from the start. Of each bucket of nodes t
 share a band key, first every node is compared with one other, the hub. Only nodes that
 this leaves outside the hub's component are then compared with all of the bucket, so a
 large group of near copies costs about one comparison for each copy, yet no link between
-components is missed.
+components is missed. Where many nodes of a bucket are outside, as with documents made from
+one template, comparing all would take the square of their number. Nodes of such a bucket are
+first compared with its most typical one, and then only where their rarest shingles allow the
+wanted similarity.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import text as tx
 from orderflow.llm.components import connected_components
+from orderflow.llm.first_shingles import first_shingles, meetings
 from orderflow.sources.tables import job_dir
 
 SHINGLE_WORDS = 5
@@ -33,6 +37,8 @@ BANDS, BAND_ROWS = 40, 5
 SIGNED = 1024
 #: Five standard errors of the similarity that 1,024 pairs of bits estimate at 0.8.
 MARGIN = 0.075
+#: Nodes outside the hub's component that each node of a bucket is compared with at most.
+CROWD = 32
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -179,11 +185,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
     bits = sets.select(F.col("id").alias("node"), "bits")
     near = percent / 100 - MARGIN
-    to_hub = members.where("node != hub").select("node", "hub").distinct().join(bits, "node") \
-        .join(bits.select(F.col("node").alias("hub"), F.col("bits").alias("hub_bits")), "hub") \
-        .withColumn("like", similarity(F.col("bits"), F.col("hub_bits"))).where(F.col("like") >= near)
-    best = to_hub.groupBy("node").agg(F.max_by("hub", F.struct("like", -F.col("hub"))).alias("b"))
-    links = stored(_confirm(best.select(F.col("node").alias("a"), "b"), sets, percent), "hub_links")
+
+    def hub_links(pairs: DataFrame, name: str) -> DataFrame:
+        """Links of nodes to the likeliest of their hubs."""
+        to_hub = pairs.where("node != hub").select("node", "hub").distinct().join(bits, "node") \
+            .join(bits.select(F.col("node").alias("hub"), F.col("bits").alias("hub_bits")), "hub") \
+            .withColumn("like", similarity(F.col("bits"), F.col("hub_bits"))).where(F.col("like") >= near)
+        best = to_hub.groupBy("node").agg(F.max_by("hub", F.struct("like", -F.col("hub"))).alias("b"))
+        return stored(_confirm(best.select(F.col("node").alias("a"), "b"), sets, percent), name)
+
+    links = hub_links(members, "hub_links")
     groups = connected_components(links)
 
     group = F.coalesce("component", "node")
@@ -192,13 +203,28 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
                     .join(hub_groups, "hub", "left")
                     .select("key", "node", "bits", group.alias("group"),
                             (group != F.coalesce("hub_group", "hub")).alias("outside")), "placed")
-    outside = placed.where("outside") \
+    crowded = stored(placed.where("outside").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD), "crowded")
+    outside = placed.where("outside").join(crowded, "key", "left_anti") \
         .select("key", F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("group").alias("group_a"))
     # Two nodes outside meet once, from the smaller one.
     across = outside.join(placed, "key").where(
         (F.col("group") != F.col("group_a")) & (~F.col("outside") | (F.col("a") < F.col("node")))
         & (similarity(F.col("bits_a"), F.col("bits")) >= near)) \
-        .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+        .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
+    if not crowded.isEmpty():
+        crowd = stored(placed.join(crowded, "key", "left_semi").select("key", "node"), "crowd")
+        held = stored(first_shingles(sets.select(F.col("id").alias("node"), "shingles")
+                                     .join(crowd.select("node").distinct(), "node", "left_semi"), percent), "first_shingles")
+        # The sooner a set comes to a shingle of many, the fewer it has that are its own.
+        typical = held.groupBy("key").agg(F.min_by("node", F.col("pos") / F.col("size")).alias("hub"), F.count(F.lit(1)).alias("n")) \
+            .where(F.col("n") > CROWD).select("key", "hub")
+        links = links.unionByName(hub_links(held.join(typical, "key"), "typical_links"))
+        groups = connected_components(links)
+        met = meetings(held.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")), percent, CROWD)
+        of_a, of_b = (bits.select(F.col("node").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+        across = across.unionByName(met.join(of_a, "a").join(of_b, "b").where(similarity(F.col("bits_a"), F.col("bits_b")) >= near)
+                                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    across = across.distinct()
     links = links.unionByName(stored(_confirm(across, sets, percent), "cross_links"))
     groups = connected_components(links)
 

@@ -18,6 +18,7 @@ from orderflow.llm import top_vectors as top_vectors_module
 from orderflow.llm.licenses import find_licenses
 from orderflow.llm.line_rules import clean_documents
 from orderflow.llm.mixing import mix_documents
+from orderflow.llm import near_duplicates as near_duplicates_module
 from orderflow.llm.near_duplicates import near_duplicates
 from orderflow.llm.packing import load_tokenizer, pack, plan_sequences
 from orderflow.llm.quality_model import fit_accuracies, posterior, score_quality
@@ -71,6 +72,28 @@ def test_chains_and_large_groups_of_near_copies(spark):
     assert rows(near_duplicates(df, words=4).drop("kept")) == Counter(bf.groups(docs, 4))
 
 
+def test_copies_of_a_template_that_are_no_links_are_not_compared_in_pairs(spark, monkeypatch):
+    rng = random.Random(3)
+    template, asked = sentence(rng, 150).split(), []
+    docs = [(1000, " ".join(template))]
+    for i in range(300):  # a third is like the template; the rest is nearly, and shares band keys with it
+        words, at = template.copy(), rng.randrange(5, 25)
+        for place in [at] if i % 3 == 0 else [at, at + 30, at + 60, at + 90, at + 91, at + 92]:
+            words[place] = f"new{i}x{place}"
+        docs.append((i, " ".join(words)))
+    confirm = near_duplicates_module._confirm
+
+    def counted(pairs, sets, percent):
+        asked.append(pairs.count())
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates_module, "_confirm", counted)
+    monkeypatch.setattr(near_duplicates_module, "CROWD", 4, raising=False)
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert rows(near_duplicates(df, words=4).drop("kept")) == Counter(bf.groups(docs, 4))
+    assert sum(asked) < 10 * len(docs)
+
+
 def test_short_texts_at_the_threshold_are_linked(spark):
     docs = []
     for i in range(0, 600, 2):  # four shingles and the same with a fifth

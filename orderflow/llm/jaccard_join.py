@@ -5,19 +5,18 @@ among their first ones in a common order, rare shingles before frequent ones. Tw
 the wanted similarity always share a first shingle, so they meet, while a passage that very
 many documents quote is last in the order and brings none of them together.
 
-Within a tile, documents are sorted by set size and compared band by band, as sets of too
-unlike sizes can't be similar. Each document has a bitmap of its hashed shingles. Counting
+Within a tile, only pairs meet whose sizes and places of the shingle allow the similarity.
+Each document has a bitmap of its hashed shingles, sent only for documents that met. Counting
 the bits that only one of two bitmaps has bounds their overlap from above, and only pairs
 that pass are settled by intersecting the sorted sets.
 
 Only groups are wanted, not pairs. So documents with equal sets are one node from the start,
-each node is first compared with one other of its tiles, and a tile is compared as a whole
-only where its nodes then still belong to several groups.
+each node is first compared with the most typical one of its tiles, and then only nodes of
+different groups meet.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import text as tx
 from orderflow.llm.components import connected_components
+from orderflow.llm.first_shingles import Order, meetings, most_frequent, often_in, portions
 from orderflow.llm.near_duplicates import shingle_sets
 from orderflow.sources.tables import job_dir
 
@@ -34,20 +34,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: A bitmap has at least this many bits for each shingle, and its length is a power of two.
 BITS_EACH = 4
-#: Documents of a tile that one task compares with others at a time.
-TILE = 4096
-#: Shingles known as frequent. Their number decides how many documents meet in vain, not what is found.
-FREQUENT = 1 << 18
-
-
-def _portions(sets: list[np.ndarray], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of sets with about ``most`` members in all."""
-    ends = np.cumsum([len(x) for x in sets])
-    first = 0
-    while first < len(sets):
-        last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + most)) + 1
-        yield first, min(last, len(sets))
-        first = last
+#: Documents of a tile above which it is split by set size.
+TILE = 64
 
 
 def _node(x: np.ndarray) -> int:
@@ -60,16 +48,15 @@ def _profile(words: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(1), words)
-            for lo, hi in _portions(sets):
+            for lo, hi in portions(sets):
                 own = sets[lo:hi]
-                shingle, n = np.unique(np.concatenate(own), return_counts=True)
-                often = n > max(2, (hi - lo) // 1000)
+                shingle, n = often_in(own)
                 rest = [None] * (hi - lo - 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array([len(x) for x in own], pa.int64()),
                      pa.array([_node(x) if len(x) else None for x in own], pa.int64()),
-                     pa.array([shingle[often].view(np.int64), *rest], pa.list_(pa.int64())),
-                     pa.array([n[often], *rest], pa.list_(pa.int64()))],
+                     pa.array([shingle, *rest], pa.list_(pa.int64())),
+                     pa.array([n, *rest], pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "node", "frequent", "times"])
 
     return profile
@@ -77,20 +64,12 @@ def _profile(words: int):
 
 def _signature(words: int, percent: int, frequent: np.ndarray):
     """Bitmap and first shingles of each set. ``frequent`` has the frequent shingles, rarest first."""
-    by_value = np.argsort(frequent)
-    known = frequent[by_value]
+    order = Order(frequent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [x for x in shingle_sets(batch.column(1), words) if len(x)]
-            bits, keys = [], []
-            for x in sets:
-                bits.append(_bitmap(x).tobytes())
-                first = len(x) - -(-percent * len(x) // 100) + 1
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, x), len(known) - 1)
-                    x = x[np.argsort(np.where(known[at] == x, by_value[at], -1), kind="stable")]
-                keys.append(x[:first].view(np.int64))
+            bits, keys = [_bitmap(x).tobytes() for x in sets], [order.first(x, percent) for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_node(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
                  pa.array(bits, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["node", "size", "bits", "keys"])
@@ -142,60 +121,6 @@ def _by_length(*lengths: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(which.ravel()[order])) + 1)
 
 
-def _best_of_groups(pairs: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows of (a, b, group, group) have the greatest bound of their two groups, and whether these have other pairs."""
-    order = np.lexsort((-bound, pairs[:, 3], pairs[:, 2]))
-    pairs = pairs[order]
-    first = np.flatnonzero(np.append(True, (pairs[1:, 2:] != pairs[:-1, 2:]).any(axis=1))[:len(order)])
-    unlike = (pairs[:, :2] != np.repeat(pairs[first, :2], np.diff(np.append(first, len(order))), axis=0)).any(axis=1)
-    return order[first], np.logical_or.reduceat(unlike, first) if len(first) else unlike
-
-
-def _compare_tiles(percent: int, best: bool):
-    """Pairs within tiles that belong to different groups and pass the bound.
-
-    Rows with ``probe`` are compared with all others of their ``key`` and ``part``. With
-    ``best``, only the likeliest pair of each two groups is returned. ``more`` tells whether
-    these have others.
-    """
-    def compare(table: pa.Table) -> pa.Table:
-        key, part, node, group, size = (table[c].to_numpy() for c in ("key", "part", "node", "group", "size"))
-        probe, bits = table["probe"].to_numpy(), Bitmaps(table["bits"])
-        order = np.lexsort((size, probe, part, key))
-        bounds = np.flatnonzero(np.append(True, (np.diff(key[order]) != 0) | (np.diff(part[order]) != 0)))
-        found, reached, others = [np.zeros((0, 4), np.int64)], [np.zeros(0)], [np.zeros(0, bool)]
-        for tile in np.split(order, bounds[1:]):
-            probes, members = tile[probe[tile]], tile[~probe[tile]]
-            sizes = size[members]
-            for band in (own[at:at + 64] for own in (probes[x] for x in _by_length(bits.words[probes]))
-                         for at in range(0, len(own), 64)):
-                lo = np.searchsorted(sizes, -(-percent * size[band[0]] // 100))
-                hi = np.searchsorted(sizes, 100 * size[band[-1]] // percent, "right")
-                for near in (members[lo:hi][x] for x in _by_length(bits.words[members[lo:hi]])):
-                    like = _similarity_bound(size[band][:, None], bits.of(band)[:, None], size[near], bits.of(near))
-                    i, j = np.nonzero((like >= percent - 1e-9) & (group[band][:, None] != group[near]))
-                    swap = group[band[i]] > group[near[j]]
-                    a, b = np.where(swap, near[j], band[i]), np.where(swap, band[i], near[j])
-                    pairs = np.stack([node[a], node[b], group[a], group[b]], axis=1)
-                    kept, more = _best_of_groups(pairs, like[i, j]) if best else (slice(None), np.zeros(len(pairs), bool))
-                    found.append(pairs[kept])
-                    reached.append(like[i, j][kept])
-                    others.append(more)
-        pairs, bound = np.concatenate(found), np.concatenate(reached)
-        several = np.concatenate(others)
-        if best:
-            kept, more = _best_of_groups(pairs, bound)
-            marked = {tuple(x) for x in pairs[several, 2:].tolist()}
-            several = more | np.array([tuple(x) in marked for x in pairs[kept, 2:].tolist()], bool)
-        else:
-            kept = np.unique(pairs, axis=0, return_index=True)[1]
-            several = several[kept]
-        return pa.table([*map(pa.array, pairs[kept].T), pa.array(bound[kept]), pa.array(several)],
-                        ["a", "b", "group_a", "group_b", "bound", "more"])
-
-    return compare
-
-
 def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """The group of similar documents of every row: ``doc_id, n_shingles, component_id``.
 
@@ -215,18 +140,18 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     every = stored(docs.mapInArrow(_profile(words), "doc_id long, n_shingles long, node long, "
                                    "frequent array<long>, times array<long>"), "every")
-    often = every.where("frequent is not null").select(F.explode(F.arrays_zip("frequent", "times")).alias("x")) \
-        .groupBy("x.frequent").agg(F.sum("x.times").alias("n")).orderBy(F.desc("n"), "frequent").limit(FREQUENT).collect()
-    frequent = np.array([r.frequent for r in reversed(often)], np.int64).view(np.uint64)
+    frequent = most_frequent(every)
 
     with_id = docs.where("doc_id is not null")
     nodes = stored(with_id.mapInArrow(_signature(words, percent, frequent), "node long, size long, bits binary, keys array<long>")
                    .dropDuplicates(["node"]), "nodes")
-    spread = nodes.select("node", F.explode("keys").alias("key"))
-    tiles = stored(spread.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"),
-                                             F.bit_xor("node").alias("members")).where("n > 1")
-        .groupBy("hub", "n", "members").agg(F.min("key").alias("key"))  # one of the tiles with the same documents
-        .select("key", "hub", "n"), "tiles")
+    spread = nodes.select("node", "size", F.posexplode("keys").alias("pos", "key"))
+    # The sooner a document comes to a shingle of many, the fewer it has that are its own: the hub is the most typical one.
+    typical = F.expr("1000 * pos div size")
+    tiles = stored(spread.groupBy("key").agg(F.min_by("node", typical).alias("hub"), F.count(F.lit(1)).alias("n"),
+                                             F.bit_xor("node").alias("members"), F.min("pos").alias("at")).where("n > 1")
+        .groupBy("n", "members")  # the first of the tiles with the same documents
+        .agg(F.min_by("key", "at").alias("key"), F.min_by("hub", "at").alias("hub")).select("key", "hub"), "tiles")
     members = stored(spread.join(tiles, "key"), "members")
 
     signed = nodes.select("node", "size", "bits")
@@ -247,44 +172,31 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
 
     # Each document with the likeliest of the hubs that its tiles have.
     a, b = (signed.select(*[F.col(x).alias(y) for x, y in zip(signed.columns, (c, f"size_{c}", f"bits_{c}"))]) for c in "ab")
-    near = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct() \
-        .join(a, "a").join(b, "b").select("a", "b", "size_a", "bits_a", "size_b", "bits_b") \
-        .mapInArrow(_bounded(percent), "a long, b long, bound double")
+
+    def bounded(pairs: DataFrame) -> DataFrame:
+        return pairs.join(a, "a").join(b, "b").select("a", "b", "size_a", "bits_a", "size_b", "bits_b") \
+            .mapInArrow(_bounded(percent), "a long, b long, bound double")
+
+    near = bounded(members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
     links = confirmed(near.groupBy("a").agg(F.max_by("b", F.struct("bound", "b")).alias("b")), "hub_links")
 
-    # Then the likeliest pair of each two groups that still share a tile, and at last all pairs of such groups.
-    buckets = 1 + members.count() // 20_000
-    for best in (True, False):
-        name = "group_links" if best else "other_links"
-        groups = connected_components(links)
-        of_hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
-        placed = stored(members.join(groups, "node", "left").join(of_hub, "hub", "left").select(
-            "key", "node", F.expr(f"n div {TILE}").alias("parts"), F.coalesce("component", "node").alias("group"),
-            (F.coalesce("component", "node") != F.coalesce("hub_group", "hub")).alias("outside")), f"{name}_placed")
-        if not best:
-            of_open = open_groups.join(groups, "node", "left").select(F.coalesce("component", "node").alias("group")).distinct()
-            placed = placed.join(of_open, "group", "left_semi")
-        # Similar sets are at most one band apart; most documents of a tile have nobody to compare with.
-        width = math.log(100 / percent) * (1 + 1e-9) if percent < 100 else 1.0
-        banded = placed.join(nodes.select("node", F.floor(F.log("size") / width).alias("band")), "node")
-        around = banded.groupBy("key", "band").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
-            .select("key", F.explode(F.expr("array(band - 1, band, band + 1)")).alias("band"), "low", "high") \
-            .groupBy("key", "band").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
-        rows = banded.join(around, ["key", "band"], "left_semi").join(signed, "node")
-        held = rows.select("*", F.expr("pmod(xxhash64(node), parts + 1)").alias("part"), F.lit(False).alias("probe"))
-        probes = rows.where("outside").select("*", F.explode(F.expr("sequence(0L, parts)")).alias("part"), F.lit(True).alias("probe"))
-        across = held.unionByName(probes).select("key", "part", "node", "group", "size", "bits", "probe") \
-            .groupBy(F.pmod(F.xxhash64("key", "part"), F.lit(buckets))) \
-            .applyInArrow(_compare_tiles(percent, best), "a long, b long, group_a long, group_b long, bound double, more boolean")
-        if best:
-            pair = F.struct("a", "b")
-            across = stored(across.groupBy("group_a", "group_b").agg(
-                F.max_by(pair, F.struct("bound", "a", "b")).alias("p"), (F.max("more") | (F.min(pair) != F.max(pair))).alias("more")),
-                "group_pairs")
-            # Where a pair was the only one of its groups, these are settled.
-            open_groups = across.where("more").select(F.explode(F.array("p.a", "p.b")).alias("node"))
-            across = across.select("p.*")
-        links = links.unionByName(confirmed(across.select("a", "b").distinct(), name))
+    # Then the likeliest pair of each two groups that can still be linked, and at last all pairs of groups that are still apart.
+    groups = connected_components(links)
+    grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    met = stored(bounded(meetings(grouped, percent, TILE)), "met")
+
+    def apart(groups: DataFrame) -> DataFrame:
+        """The pairs that met and belong to different groups."""
+        of = [groups.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab"]
+        placed = met.join(of[0], "a", "left").join(of[1], "b", "left")
+        return placed.select("a", "b", "bound", F.coalesce("of_a", "a").alias("group_a"), F.coalesce("of_b", "b").alias("group_b")) \
+            .where("group_a != group_b")
+
+    likeliest = stored(apart(groups).groupBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b"))
+                       .agg(F.max_by(F.struct("a", "b"), F.struct("bound", "a", "b")).alias("p")).select("p.*"), "likeliest")
+    links = links.unionByName(confirmed(likeliest, "group_links"))
+    rest = apart(connected_components(links)).select("a", "b").join(likeliest, ["a", "b"], "left_anti")
+    links = links.unionByName(confirmed(rest, "other_links"))
 
     reached = owners.join(connected_components(links), "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("group"))
     first = reached.groupBy("group").agg(F.min("doc_id").alias("first"))
@@ -331,7 +243,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             every = shingle_sets(batch.column(0), words)
-            for lo, hi in _portions(every):
+            for lo, hi in portions(every):
                 sets = [x for x in every[lo:hi] if len(x)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_node(x) for x in sets], pa.int64()),

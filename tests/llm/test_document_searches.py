@@ -15,6 +15,7 @@ from brute_force import sentence
 from comparing import assert_same_rows
 from orderflow.llm import jaccard_join, jobs
 from orderflow.llm.divergence import SOURCE_DIVERGENCE_SQL, source_divergence
+from orderflow.llm.first_shingles import first_shingles, meetings
 from orderflow.llm.jaccard_join import jaccard_groups
 from orderflow.llm.lexical_search import RANKED_DOCUMENTS_SQL, rank_documents
 from orderflow.llm.transducer import Transducer
@@ -52,6 +53,20 @@ def test_join_on_templates_chains_and_large_groups(spark, monkeypatch, tile):
     assert rows(jaccard_groups(df)) == Counter(bf.groups(docs, 5))
 
 
+@pytest.mark.parametrize("tile", [1000, 7])
+def test_documents_of_one_template_meet_only_if_they_can_be_similar(spark, tile):
+    rng = random.Random(6)
+    sets = []
+    for i in range(240):  # 100 shingles of a template, of which some are changed
+        own = set(range(100)) - set(rng.sample(range(100), rng.choice([4, 14, 18, 22])))
+        sets.append((i, sorted(own | {1000 * (i + 1) + k for k in range(100 + rng.randrange(5) - len(own))})))
+    held = first_shingles(spark.createDataFrame(sets, "node long, shingles array<long>"), 80)
+    met = Counter((min(r), max(r)) for r in meetings(held.withColumn("group", held.node), 80, tile).collect())
+    shared = {(a, b): len(set(x) & set(y)) / len(set(x) | set(y)) for a, x in sets for b, y in sets if a < b}
+    assert {pair for pair, like in shared.items() if like >= 0.8} <= set(met)
+    assert not [pair for pair in met if shared[pair] < 0.6] and max(met.values()) == 1
+
+
 def test_bitmaps_never_rule_out_a_link():
     rng = np.random.default_rng(1)
     for size in (1, 4, 40, 900, 6000):

@@ -5,7 +5,8 @@ window repeats is settled without ever shuffling all windows:
 
 1. Documents are dealt into blocks of a few megabytes. Each window picks an anchor: the
    run of ``gram`` units within it whose hash is smallest. Equal windows pick equal anchors,
-   and neighbouring windows mostly share one, so anchors are few.
+   and neighbouring windows mostly share one, so anchors are few. They are counted where the
+   texts lie; only their hashes are shuffled.
 2. Anchors found only once are dropped. Around the others, the run of windows that share
    an anchor is cut out once for each block, however often the block holds it, and sent to
    the task that gathers that anchor.
@@ -221,29 +222,33 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Callable[[pa.Ta
     a table of ``schema``.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + total // BLOCK_BYTES
+    block_bytes = BLOCK_BYTES
+    blocks = 1 + total // block_bytes
     # Rows without an id are dealt by their text.
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(blocks))
                         .alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def anchors(table: pa.Table) -> pa.Table:
-        units = windows.read(table["text"])
-        found = [x.gathered_by for x in windows.runs(units)] or [np.zeros(0, np.uint64)]
-        anchor, n = np.unique(np.concatenate(found), return_counts=True)
-        block = pa.array(np.full(len(anchor), table["block"][0].as_py()))
-        return pa.table({"block": block, "anchor": _longs(anchor), "n": pa.array(n)})
-
-    def counted(texts: pa.Table, keys: list[np.ndarray]) -> pa.Table:
-        key, n = np.unique(np.concatenate(keys or [np.zeros(0, np.uint64)]), return_counts=True)
-        block = np.full(len(key), texts["block"][0].as_py() if len(texts) else 0)
-        return pa.table({"block": pa.array(block, pa.int64()), "key": _longs(key), "n": pa.array(n, pa.int64())})
-
-    def anchors(texts: pa.Table) -> pa.Table:
-        return counted(texts, [x.gathered_by for x in windows.runs(windows.read(texts["text"]))])
-
-    def hot_windows(texts: pa.Table, told: pa.Table) -> pa.Table:
-        hot = _told(told, HOT)
-        return counted(texts, [x.gathered_by for x in windows.runs(windows.read(texts["text"]), hot, hot)] if len(hot) and len(texts) else [])
+    def counted(runs_of: Callable[[Units], Iterator[Runs]]) -> DataFrame:
+        """How often each block has each key. The texts stay where they are."""
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                blocks = batch.column(0).to_numpy()
+                _, offsets = tx.text_buffer(batch.column(1))
+                for lo, hi in tx.chunks(offsets, block_bytes):
+                    units = windows.read(batch.column(1).slice(lo, hi - lo))
+                    found = [(x.gathered_by, np.searchsorted(units.first, x.lo, "right") - 1 + lo) for x in runs_of(units)]
+                    if not found:
+                        continue
+                    key, owner = (np.concatenate(x) for x in zip(*found))
+                    block = blocks[owner]
+                    order = np.lexsort((block, key))
+                    key, block = key[order], block[order]
+                    new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (block[1:] != block[:-1]))[:len(key)])
+                    yield pa.RecordBatch.from_arrays([pa.array(block[new]), _longs(key[new]), pa.array(np.diff(np.append(new, len(key))))],
+                                                     ["block", "key", "n"])
+
+        return dealt.select("block", "text").mapInArrow(count, "block long, key long, n long") \
+            .groupBy("block", "key").agg(F.sum("n").alias("n"))
 
     def found_again(counts: DataFrame, kind: Column) -> DataFrame:
         return counts.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total > 1") \
@@ -254,15 +259,15 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Callable[[pa.Ta
         return df.sparkSession.read.parquet(f"{path}/{name}")
 
     by_block = dealt.groupBy("block")
-    known = found_again(by_block.applyInArrow(anchors, "block long, key long, n long"),
-                        F.when(F.col("total") > HOT_ANCHOR, HOT).otherwise(ANCHOR))
+    known = found_again(counted(windows.runs), F.when(F.col("total") > HOT_ANCHOR, HOT).otherwise(ANCHOR))
     if windows.crowded:
         path = job_dir(docs.sparkSession, "repeated_windows")
         known = stored(known, "anchors")
     hot = known.where(F.col("kind") == HOT)
-    if windows.crowded and not hot.isEmpty():
-        counts = by_block.cogroup(hot.groupBy("block")).applyInArrow(hot_windows, "block long, key long, n long")
-        again = stored(found_again(counts, F.lit(WINDOW)), "windows")
+    # One hot anchor for each HOT_ANCHOR places at most, so the list is short.
+    hot_keys = np.array([r.key for r in hot.select("key").distinct().collect()] if windows.crowded else [], np.int64).view(np.uint64)
+    if len(hot_keys):
+        again = stored(found_again(counted(lambda units: windows.runs(units, hot_keys, hot_keys)), F.lit(WINDOW)), "windows")
         known, hot = known.unionByName(again), hot.unionByName(again)
 
     def repeated(told: pa.Table) -> np.ndarray | None:

@@ -68,6 +68,12 @@ def test_no_task_gathers_all_holders_of_a_passage(spark, monkeypatch):
     assert left.where("doc_id = 0").first().n_removed == 0
 
 
+def test_texts_are_not_shuffled_to_count_their_anchors(corpus):
+    plan = remove_repeated_phrases(corpus)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [x for x in plan.splitlines() if "FlatMapGroupsInArrow" in x]
+    assert len(grouped) == 1 and "compare" in grouped[0]
+
+
 def test_equal_hashes_of_unlike_bytes_are_found():
     import numpy as np
     suffixes = Suffixes(np.frombuffer(b"abcdabce", np.uint8))

@@ -229,7 +229,10 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Callable[[pa.Ta
                         .alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def counted(runs_of: Callable[[Units], Iterator[Runs]]) -> DataFrame:
-        """How often each block has each key. The texts stay where they are."""
+        """How often some texts have each key, and in which blocks: the first, and a list of any others.
+
+        The texts stay where they are. A key comes once from many texts, however many of them have it.
+        """
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 blocks = batch.column(0).to_numpy()
@@ -243,16 +246,21 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Callable[[pa.Ta
                     block = blocks[owner]
                     order = np.lexsort((block, key))
                     key, block = key[order], block[order]
-                    new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (block[1:] != block[:-1]))[:len(key)])
-                    yield pa.RecordBatch.from_arrays([pa.array(block[new]), _longs(key[new]), pa.array(np.diff(np.append(new, len(key))))],
-                                                     ["block", "key", "n"])
+                    first = np.append(True, key[1:] != key[:-1])[:len(key)]
+                    other = ~first & np.append(True, block[1:] != block[:-1])[:len(key)]
+                    new = np.flatnonzero(first)
+                    ends = np.append(0, np.cumsum(np.add.reduceat(other, new, dtype=np.int64))) if len(new) else np.zeros(1, np.int64)
+                    others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(block[other]), mask=pa.array(np.diff(ends) == 0))
+                    yield pa.RecordBatch.from_arrays([pa.array(block[new]), others, _longs(key[new]), pa.array(np.diff(np.append(new, len(key))))],
+                                                     ["block", "others", "key", "n"])
 
-        return dealt.select("block", "text").mapInArrow(count, "block long, key long, n long") \
-            .groupBy("block", "key").agg(F.sum("n").alias("n"))
+        return dealt.select("block", "text").mapInArrow(count, "block long, others array<long>, key long, n long")
 
     def found_again(counts: DataFrame, kind: Column) -> DataFrame:
+        """The keys found more than once, for each block that has them. The counts are shuffled once, by key."""
+        blocks = F.when(F.col("others").isNull(), F.array("block")).otherwise(F.concat(F.array("block"), "others"))
         return counts.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total > 1") \
-            .select("block", "key", kind.alias("kind"))
+            .select("key", kind.alias("kind"), F.explode(blocks).alias("block")).distinct().select("block", "key", "kind")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{path}/{name}")

@@ -20,6 +20,8 @@ from orderflow.llm.repeated_bytes import covered
 
 PHRASE_WORDS = 13
 ANCHOR_WORDS = 4
+#: Passages of an automaton, or those of one anchor. Small automata stay in the processor's cache.
+PASSAGES = 500
 
 
 def first_documents(passages: list[bytes], documents: list[int], size: int) -> list[list[int]]:
@@ -45,11 +47,16 @@ def _compare(size: int):
         n = np.bincount(which, runs["n"].to_numpy(), len(key))
         _, group, members = np.unique(runs["gathered_by"].to_numpy()[at], return_inverse=True, return_counts=True)
         shared = np.flatnonzero((members[group] > 1) | (n > 1))  # others have no phrase in common with any
+        shared = shared[np.argsort(group[shared], kind="stable")]
+        anchors = np.flatnonzero(np.diff(group[shared], prepend=-1))
+        ends = [*anchors[np.unique(anchors // PASSAGES, return_index=True)[1]].tolist(), len(shared)]
         passages = runs["text"].take(pa.array(at[shared])).to_pylist()
         found: list[bytes | None] = [None] * len(key)
-        for i, firsts in zip(shared.tolist(), first_documents(passages, first[shared].tolist(), size)):
-            if n[i] > 1 or min(firsts) < first[i]:
-                found[i] = np.array(firsts, "<i8").tobytes()
+        for lo, hi in zip(ends, ends[1:]):  # passages of different anchors have no phrase in common
+            own = shared[lo:hi]
+            for i, firsts in zip(own.tolist(), first_documents(passages[lo:hi], first[own].tolist(), size)):
+                if n[i] > 1 or min(firsts) < first[i]:
+                    found[i] = np.array(firsts, "<i8").tobytes()
         some = np.flatnonzero(np.array([x is not None for x in found], bool)[which])
         return pa.table({"block": runs["block"].take(pa.array(some)), "key": runs["key"].take(pa.array(some)),
                          "found": pa.array([found[i] for i in which[some].tolist()], pa.binary())})

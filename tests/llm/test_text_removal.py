@@ -41,6 +41,7 @@ def test_repeated_bytes(corpus, corpus_rows, size, hot, monkeypatch):
 def test_repeated_phrases(corpus, corpus_rows, size, hot, block, monkeypatch):
     monkeypatch.setattr(passages, "HOT_ANCHOR", hot)
     monkeypatch.setattr(passages, "BLOCK_BYTES", block)
+    monkeypatch.setattr(repeated_phrases, "PASSAGES", 5 if hot == 3 else 500)
     left = remove_repeated_phrases(corpus, size).select("doc_id", "n_words", "n_removed", text_hash())
     assert rows(left) == Counter(bf.without_repeated_phrases(corpus_rows, size))
 
@@ -74,6 +75,12 @@ def test_texts_are_not_shuffled_to_count_their_anchors(corpus):
     assert len(grouped) == 1 and "compare" in grouped[0]
 
 
+def test_counts_of_anchors_are_shuffled_once(corpus):
+    plan = remove_repeated_phrases(corpus)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(key#") == plan.count("MapInArrow count(") > 0
+    assert not [x for x in plan.splitlines() if "hashpartitioning(block#" in x and "key#" in x]
+
+
 def test_equal_hashes_of_unlike_bytes_are_found():
     import numpy as np
     suffixes = Suffixes(np.frombuffer(b"abcdabce", np.uint8))

@@ -20,9 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm import text as tx
 
 #: Shingles known as frequent. Their number decides how many sets meet in vain, not what is found.
 FREQUENT = 1 << 18
+#: Shingles are counted in ranges by the first 8 bits of their hashes, and known by these and the next 32.
+RANGES, KNOWN_BITS = 1 << 8, 40
+COUNTS = "range int, shingles binary, times binary"
 
 
 def portions(sets: list[np.ndarray], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
@@ -35,18 +39,39 @@ def portions(sets: list[np.ndarray], most: int = 2_000_000) -> Iterator[tuple[in
         first = last
 
 
-def often_in(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles frequent in a portion of sets, and their numbers."""
-    shingle, n = np.unique(np.concatenate(sets), return_counts=True)
-    often = n > max(2, len(sets) // 1000)
-    return shingle[often].view(np.int64), n[often]
+def in_ranges(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """How many of a portion of sets have each shingle, as rows of COUNTS: those of each range of shingles together."""
+    shingle, n = np.unique(tx.mix(np.concatenate(sets)), return_counts=True)
+    ends = np.searchsorted(shingle, np.arange(RANGES, dtype=np.uint64) << np.uint64(56))
+    some = np.flatnonzero(np.diff(ends, append=len(shingle)))
+    kept = (shingle >> np.uint64(64 - KNOWN_BITS)).astype("<u4"), n.astype("<u4")  # the range has the bits that are cut off
+    return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *(pa.array(
+        [own.tobytes() for own in np.split(x, ends[1:]) if len(own)], pa.binary()) for x in kept)], ["range", "shingles", "times"])
 
 
 def most_frequent(counts: DataFrame) -> np.ndarray:
-    """The FREQUENT most frequent shingles of ``counts`` (``frequent``, ``times``: lists), rarest first."""
-    often = counts.where("frequent is not null").select(F.explode(F.arrays_zip("frequent", "times")).alias("x")) \
-        .groupBy("x.frequent").agg(F.sum("x.times").alias("n")).orderBy(F.desc("n"), "frequent").limit(FREQUENT).collect()
-    return np.array([r.frequent for r in reversed(often)], np.int64).view(np.uint64)
+    """The first bits of the hashes of the FREQUENT most frequent shingles, rarest first, told by all rows of COUNTS.
+
+    Every shingle is counted over all sets. Counts of single portions would miss those that are
+    rare in each, the more so the more portions there are.
+    """
+    most = 2 * FREQUENT // RANGES  # as hashes are even, each range has about as many frequent ones
+
+    def add(rows: pa.Table) -> pa.Table:
+        shingles, times = (np.frombuffer(b"".join(rows[x].to_pylist()), "<u4") for x in ("shingles", "times"))
+        order = np.argsort(shingles, kind="stable")
+        shingles = shingles[order]
+        new = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+        n = np.add.reduceat(times[order], new, dtype=np.int64)
+        often = np.flatnonzero(n > 2)
+        often = often[np.argsort(-n[often], kind="stable")[:most]]
+        known = (rows["range"][0].as_py() << 32) + shingles[new[often]].astype(np.int64)
+        return pa.table({"shingle": known, "n": n[often]})
+
+    # As Arrow data, for the list is long.
+    often = counts.groupBy("range").applyInArrow(add, "shingle long, n long") \
+        .orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toArrow()
+    return often["shingle"].to_numpy()[::-1].astype(np.uint64)
 
 
 class Order:
@@ -60,8 +85,9 @@ class Order:
         """The first shingles of a sorted set, one of which it shares with any set similar enough."""
         n = len(x) - -(-percent * len(x) // 100) + 1
         if len(self._known):
-            at = np.minimum(np.searchsorted(self._known, x), len(self._known) - 1)
-            x = x[np.argsort(np.where(self._known[at] == x, self._place[at], -1), kind="stable")]
+            known = tx.mix(x) >> np.uint64(64 - KNOWN_BITS)
+            at = np.minimum(np.searchsorted(self._known, known), len(self._known) - 1)
+            x = x[np.argsort(np.where(self._known[at] == known, self._place[at], -1), kind="stable")]
         return x[:n].view(np.int64)
 
 
@@ -75,9 +101,9 @@ def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             own = read(batch.column(0))
             for lo, hi in portions(own) if len(batch) else ():
-                yield pa.RecordBatch.from_arrays([pa.array([x.tolist()], pa.list_(pa.int64())) for x in often_in(own[lo:hi])], ["frequent", "times"])
+                yield in_ranges(own[lo:hi])
 
-    order = Order(most_frequent(sets.select("shingles").mapInArrow(count, "frequent array<long>, times array<long>")))
+    order = Order(most_frequent(sets.select("shingles").mapInArrow(count, COUNTS)))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

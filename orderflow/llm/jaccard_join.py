@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import text as tx
 from orderflow.llm.components import connected_components
-from orderflow.llm.first_shingles import Order, meetings, most_frequent, often_in, portions
+from orderflow.llm.first_shingles import COUNTS, Order, in_ranges, meetings, most_frequent, portions
 from orderflow.llm.near_duplicates import shingle_sets
 from orderflow.sources.tables import job_dir
 
@@ -44,26 +44,30 @@ def _node(x: np.ndarray) -> int:
 
 
 def _profile(words: int):
-    """Size and number of each document's set; the first row of a portion lists shingles frequent in it."""
+    """Size and number of each document's set."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(1), words)
-            for lo, hi in portions(sets):
-                own = sets[lo:hi]
-                shingle, n = often_in(own)
-                rest = [None] * (hi - lo - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array([len(x) for x in own], pa.int64()),
-                     pa.array([_node(x) if len(x) else None for x in own], pa.int64()),
-                     pa.array([shingle, *rest], pa.list_(pa.int64())),
-                     pa.array([n, *rest], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "node", "frequent", "times"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array([_node(x) if len(x) else None for x in sets], pa.int64())], ["doc_id", "n_shingles", "node"])
 
     return profile
 
 
+def _counts(words: int):
+    """How many documents have each shingle."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column(0), words)
+            for lo, hi in portions(sets):
+                yield in_ranges(sets[lo:hi])
+
+    return count
+
+
 def _signature(words: int, percent: int, frequent: np.ndarray):
-    """Bitmap and first shingles of each set. ``frequent`` has the frequent shingles, rarest first."""
+    """Bitmap and first shingles of each set. ``frequent`` has what is known of the frequent shingles, rarest first."""
     order = Order(frequent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,9 +142,8 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
         return spark.read.parquet(f"{path}/{name}")
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    every = stored(docs.mapInArrow(_profile(words), "doc_id long, n_shingles long, node long, "
-                                   "frequent array<long>, times array<long>"), "every")
-    frequent = most_frequent(every)
+    every = stored(docs.mapInArrow(_profile(words), "doc_id long, n_shingles long, node long"), "every")
+    frequent = most_frequent(docs.select("text").mapInArrow(_counts(words), COUNTS))
 
     with_id = docs.where("doc_id is not null")
     nodes = stored(with_id.mapInArrow(_signature(words, percent, frequent), "node long, size long, bits binary, keys array<long>")

@@ -53,6 +53,13 @@ def test_join_on_templates_chains_and_large_groups(spark, monkeypatch, tile):
     assert rows(jaccard_groups(df)) == Counter(bf.groups(docs, 5))
 
 
+def test_shingles_rare_in_each_partition_are_known_as_frequent(spark):
+    sets = [(i, [*range(10), *range(1000 * (i + 1), 1000 * (i + 1) + 90)]) for i in range(12)]
+    parts = spark.createDataFrame(spark.sparkContext.parallelize(sets, 12), "node long, shingles array<long>")
+    held = first_shingles(parts, 80)
+    assert held.count() == 12 * 21 and held.where("key < 10").isEmpty()
+
+
 @pytest.mark.parametrize("tile", [1000, 7])
 def test_documents_of_one_template_meet_only_if_they_can_be_similar(spark, tile):
     rng = random.Random(6)

@@ -26,25 +26,33 @@ from orderflow.llm import text as tx
 FREQUENT = 1 << 18
 #: Shingles are counted in ranges by the first 8 bits of their hashes, and known by these and the next 32.
 RANGES, KNOWN_BITS = 1 << 8, 40
+#: Shingles that a task counts at a time.
+PORTION = 1_000_000
 COUNTS = "range int, shingles binary, times binary"
 
 
-def portions(sets: list[np.ndarray], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of sets with about ``most`` members in all."""
-    ends = np.cumsum([len(x) for x in sets])
-    first = 0
-    while first < len(sets):
-        last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + most)) + 1
-        yield first, min(last, len(sets))
-        first = last
-
-
-def in_ranges(sets: list[np.ndarray]) -> pa.RecordBatch:
-    """How many of a portion of sets have each shingle, as rows of COUNTS: those of each range of shingles together."""
-    shingle, n = np.unique(tx.mix(np.concatenate(sets)), return_counts=True)
+def counted(shingles: Iterator[np.ndarray], most: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """How many sets have each shingle, as rows of COUNTS for each portion of about ``most``. Each array has the members of some sets."""
+    held, n = [], 0
+    for x in (part for own in shingles for part in np.split(own, range(most, len(own), most))):
+        held.append(x)
+        n += len(x)
+        if n >= most:
+            yield _in_ranges(held)
+            held, n = [], 0
+    if n:
+        yield _in_ranges(held)
+
+
+def _in_ranges(held: list[np.ndarray]) -> pa.RecordBatch:
+    """The counts of one portion, those of each range of shingles together."""
+    shingle = tx.mix(np.concatenate(held))
+    shingle.sort()
+    new = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+    n, shingle = np.diff(new, append=len(shingle)).astype("<u4"), shingle[new]
     ends = np.searchsorted(shingle, np.arange(RANGES, dtype=np.uint64) << np.uint64(56))
     some = np.flatnonzero(np.diff(ends, append=len(shingle)))
-    kept = (shingle >> np.uint64(64 - KNOWN_BITS)).astype("<u4"), n.astype("<u4")  # the range has the bits that are cut off
+    kept = (shingle >> np.uint64(64 - KNOWN_BITS)).astype("<u4"), n  # the range has the bits that are cut off
     return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *(pa.array(
         [own.tobytes() for own in np.split(x, ends[1:]) if len(own)], pa.binary()) for x in kept)], ["range", "shingles", "times"])
 
@@ -98,10 +106,7 @@ def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
         return np.split(column.flatten().to_numpy().view(np.uint64), ends[1:-1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = read(batch.column(0))
-            for lo, hi in portions(own) if len(batch) else ():
-                yield in_ranges(own[lo:hi])
+        yield from counted(batch.column(0).flatten().to_numpy().view(np.uint64) for batch in batches)
 
     order = Order(most_frequent(sets.select("shingles").mapInArrow(count, COUNTS)))
 

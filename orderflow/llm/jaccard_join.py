@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import text as tx
 from orderflow.llm.components import connected_components
-from orderflow.llm.first_shingles import COUNTS, Order, in_ranges, meetings, most_frequent, portions
+from orderflow.llm.first_shingles import COUNTS, Order, counted, meetings, most_frequent
 from orderflow.llm.near_duplicates import shingle_sets
 from orderflow.sources.tables import job_dir
 
@@ -36,6 +36,8 @@ MIN_PERCENT = 80
 BITS_EACH = 4
 #: Documents of a tile above which it is split by set size.
 TILE = 64
+#: Shingles that tiles have are marked in so many numbers of 64 bits. It decides how many rows are shuffled in vain, not what is found.
+MARKS = 1 << 18
 
 
 def _node(x: np.ndarray) -> int:
@@ -43,10 +45,18 @@ def _node(x: np.ndarray) -> int:
     return int((tx.mix(x).sum(dtype=np.uint64) ^ np.uint64(len(x))).view(np.int64))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few texts at a time, as the sets of a whole batch take much memory. The last column has the texts."""
+    for batch in batches:
+        _, offsets = tx.text_buffer(batch.column(batch.num_columns - 1))
+        for lo, hi in tx.chunks(offsets):
+            yield batch.slice(lo, hi - lo)
+
+
 def _profile(words: int):
     """Size and number of each document's set."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = shingle_sets(batch.column(1), words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
@@ -58,10 +68,7 @@ def _profile(words: int):
 def _counts(words: int):
     """How many documents have each shingle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column(0), words)
-            for lo, hi in portions(sets):
-                yield in_ranges(sets[lo:hi])
+        yield from counted(np.concatenate(sets) for batch in _parts(batches) if (sets := shingle_sets(batch.column(0), words)))
 
     return count
 
@@ -71,7 +78,7 @@ def _signature(words: int, percent: int, frequent: np.ndarray):
     order = Order(frequent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = [x for x in shingle_sets(batch.column(1), words) if len(x)]
             bits, keys = [_bitmap(x).tobytes() for x in sets], [order.first(x, percent) for x in sets]
             yield pa.RecordBatch.from_arrays(
@@ -93,12 +100,13 @@ class Bitmaps:
 
     def __init__(self, column: pa.Array):
         data, offsets = tx.text_buffer(column)
-        self.words = np.diff(offsets) // 8
+        data, offsets = data.view(np.uint64), offsets // 8
+        self.words = np.diff(offsets)
         self._at, self._rows = np.zeros(len(self.words), np.int64), {}
         for words in np.unique(self.words).tolist():
             which = np.flatnonzero(self.words == words)
             self._at[which] = np.arange(len(which))
-            self._rows[words] = data[offsets[which][:, None] + np.arange(8 * words)].view(np.uint64)
+            self._rows[words] = data[offsets[which][:, None] + np.arange(words)]
 
     def of(self, rows: np.ndarray) -> np.ndarray:
         """The bitmaps of some rows, which all have the same length."""
@@ -155,7 +163,7 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
                                              F.bit_xor("node").alias("members"), F.min("pos").alias("at")).where("n > 1")
         .groupBy("n", "members")  # the first of the tiles with the same documents
         .agg(F.min_by("key", "at").alias("key"), F.min_by("hub", "at").alias("hub")).select("key", "hub"), "tiles")
-    members = stored(spread.join(tiles, "key"), "members")
+    members = stored(_marked(spread, tiles).join(tiles, "key"), "members")
 
     signed = nodes.select("node", "size", "bits")
     owners = every.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -208,6 +216,13 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
         .join(ids, "node", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
+def _marked(spread: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The rows of ``spread`` whose key ``tiles`` may have. Most shingles are found in one document, and these need not be shuffled again."""
+    number, bit = F.col("key").bitwiseAND(F.lit(MARKS - 1)), F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")
+    marks = tiles.groupBy(number.alias("number")).agg(F.bit_or(bit).alias("marks"))
+    return spread.join(F.broadcast(marks), (number == F.col("number")) & (F.col("marks").bitwiseAND(bit) != 0), "left_semi")
+
+
 def _bounded(percent: int):
     """The pairs that can be similar enough, with the greatest similarity that their bitmaps allow."""
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,12 +259,10 @@ def _intersect(percent: int):
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     """The number and the sorted shingles of each document's set."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            every = shingle_sets(batch.column(0), words)
-            for lo, hi in portions(every):
-                sets = [x for x in every[lo:hi] if len(x)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_node(x) for x in sets], pa.int64()),
-                     pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["node", "shingles"])
+        for batch in _parts(batches):
+            sets = [x for x in shingle_sets(batch.column(0), words) if len(x)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_node(x) for x in sets], pa.int64()),
+                 pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
     return docs.select("text").mapInArrow(build, "node long, shingles array<long>")

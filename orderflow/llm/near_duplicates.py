@@ -48,7 +48,7 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     """
     data, offsets = tx.text_buffer(column)
     sets = []
-    for lo, hi in tx.chunks(offsets):
+    for lo, hi in tx.chunks(offsets, 1 << 18):  # each byte takes some 60 more while words are hashed
         part = tx.LOWER[data[offsets[lo]:offsets[hi]]]
         start, end, first = tx.find_words(part, offsets[lo:hi + 1] - offsets[lo])
         hashes = tx.hash_words(part, start, end)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -53,6 +54,27 @@ def test_join_on_templates_chains_and_large_groups(spark, monkeypatch, tile):
     assert rows(jaccard_groups(df)) == Counter(bf.groups(docs, 5))
 
 
+@pytest.mark.parametrize("task, columns", [
+    (jaccard_join._profile(5), ["doc_id", "text"]), (jaccard_join._counts(5), ["text"]),
+    (jaccard_join._signature(5, 80, np.zeros(0, np.uint64)), ["doc_id", "text"])])
+def test_a_task_never_holds_the_sets_of_a_whole_batch(task, columns):
+    words = np.random.default_rng(1).integers(0, 10**6, (8000, 300)).tolist()
+    batch = pa.table({"doc_id": range(8000), "text": [" ".join(map(str, x)) for x in words]}).combine_chunks().to_batches()[0]
+    tracemalloc.start()
+    try:
+        assert sum(len(x) for x in task(iter([batch.select(columns)]))) > 0
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_shingles_of_one_document_are_left_out_before_they_are_shuffled(spark):
+    keys = np.random.default_rng(2).integers(-2**63, 2**63, 5000).tolist()
+    spread, tiles = (spark.createDataFrame([(x,) for x in own], "key long") for own in (keys, keys[:500]))
+    left = {x.key for x in jaccard_join._marked(spread, tiles).collect()}
+    assert set(keys[:500]) <= left and len(left) < 520
+
+
 def test_shingles_rare_in_each_partition_are_known_as_frequent(spark):
     sets = [(i, [*range(10), *range(1000 * (i + 1), 1000 * (i + 1) + 90)]) for i in range(12)]
     parts = spark.createDataFrame(spark.sparkContext.parallelize(sets, 12), "node long, shingles array<long>")
